@@ -53,8 +53,8 @@ def compare_with_sql(spark_df, sql: str, folder: str, allow_empty: bool = False)
     out = tempfile.mkdtemp(prefix="tagpulse-cmp-")
     spark_df.write.mode("overwrite").parquet(out)
     con = duck_for(folder)
-    con.execute(f"CREATE VIEW got AS SELECT * FROM read_parquet('{out}/*.parquet')")
-    con.execute(f"CREATE VIEW want AS {sql}")
+    con.execute(f"CREATE TABLE got AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    con.execute(f"CREATE TABLE want AS {sql}")
     got_cols = [r[0] for r in con.execute("DESCRIBE got").fetchall()]
     want_cols = [r[0] for r in con.execute("DESCRIBE want").fetchall()]
     assert got_cols == want_cols, (got_cols, want_cols)
