@@ -37,14 +37,12 @@ def sliding_pair_counts(posts: DataFrame, size: int, slide: int, time_col: str =
     windows.check_sizes(size, slide)
     tagged = distinct_tag_arrays(posts.where(F.col(time_col).isNotNull()), [time_col])
     pairs = post_pairs(tagged, [time_col])
-    panes = pairs.groupBy(windows.pane(time_col, slide), "tag_a", "tag_b").agg(
+    panes = pairs.groupBy(windows.pane(time_col, slide, pairs.isStreaming), "tag_a", "tag_b").agg(
         F.count(F.lit(1)).alias("n")
     )
-    counted = panes.groupBy(windows.windows_over_panes(size, slide), "tag_a", "tag_b").agg(
-        F.sum("n").alias("n")
-    )
+    counted = windows.by_window(panes, size, slide, ["tag_a", "tag_b"]).agg(F.sum("n").alias("n"))
     return counted.select(
-        windows.window_end_seconds("win").alias("window_end"), "tag_a", "tag_b",
+        windows.pane_end(counted, "win").alias("window_end"), "tag_a", "tag_b",
         F.col("n").cast("bigint").alias("posts"),
     )
 

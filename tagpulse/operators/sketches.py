@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.timecols import window_end_seconds
-from tagpulse.operators.windows import duration
+from tagpulse.operators.windows import pane, pane_end
 
 
 def heavy_hitters(
@@ -29,14 +28,14 @@ def heavy_hitters(
     candidates = int(4 / (3 * share)) + 1
     per_window = (
         occ.where(F.col(time_col).isNotNull())
-        .groupBy(F.window(F.col(time_col), duration(size)).alias("win"))
+        .groupBy(pane(time_col, size, occ.isStreaming).alias("win"))
         .agg(
             F.count(F.lit(1)).alias("total"),
             F.expr(f"approx_top_k({key}, {candidates}, {max_tracked})").alias("top"),
         )
     )
     items = per_window.select(
-        window_end_seconds("win").alias("window_end"), "total", F.explode("top").alias("item")
+        pane_end(per_window, "win").alias("window_end"), "total", F.explode("top").alias("item")
     )
     return items.where(F.col("item.count") >= F.lit(0.75 * share) * F.col("total")).select(
         "window_end", F.col("item.item").alias(key), F.col("item.count").cast("bigint").alias("est_count")

@@ -12,6 +12,12 @@ with a null time are left out.  Every function here works on a table and on
 a stream with a watermark on the time column; in both cases each level is a
 hash aggregate with a partial (map-side) phase, so hot tags are combined
 before any shuffle.
+
+On a stream, panes and windows are ``window()`` structs, which carry the
+watermark from one stateful aggregation to the next.  On a table they are
+plain epoch-second ends (``BIGINT``): a long key hashes and compares much
+more cheaply than a struct of two timestamps, and each pane is copied to
+its windows with ``explode(sequence(...))``.
 """
 
 from __future__ import annotations
@@ -31,35 +37,71 @@ def check_sizes(size: int, slide: int) -> None:
         raise ValueError(f"window size {size} must be a positive multiple of slide {slide}")
 
 
-def pane(time_col: str, width: int) -> Column:
-    """The tumbling pane ``[P - width, P)`` holding the row, as a window struct."""
-    return F.window(F.col(time_col), duration(width)).alias("pane")
+def end_seconds(time_col: str, width: int) -> Column:
+    """End P of the epoch-aligned interval ``[P - width, P)`` holding the time, in seconds."""
+    micros = F.unix_micros(F.col(time_col))
+    step = F.lit(width * 1_000_000)
+    return ((micros - F.pmod(micros, step)) / step * F.lit(width) + F.lit(width)).cast("bigint")
+
+
+def pane(time_col: str, width: int, streaming: bool = True) -> Column:
+    """The tumbling pane ``[P - width, P)`` holding the row.
+
+    A ``window()`` struct on streams, its end in epoch seconds on tables.
+    """
+    if streaming:
+        return F.window(F.col(time_col), duration(width)).alias("pane")
+    return end_seconds(time_col, width).alias("pane")
 
 
-def windows_over_panes(size: int, slide: int) -> Column:
-    """The sliding windows covering each pane."""
+def windows_over_panes(size: int, slide: int, streaming: bool = True) -> Column:
+    """The sliding windows covering each pane, one output row per window."""
+    if streaming:
+        if size == slide:
+            return F.window(F.col("pane"), duration(size)).alias("win")
+        return F.window(F.col("pane"), duration(size), duration(slide)).alias("win")
     if size == slide:
-        return F.window(F.col("pane"), duration(size)).alias("win")
-    return F.window(F.col("pane"), duration(size), duration(slide)).alias("win")
+        # Panes of width ``slide`` dividing ``size``: the window holding the pane.
+        return (F.ceil(F.col("pane") / F.lit(size)) * F.lit(size)).cast("bigint").alias("win")
+    last = F.col("pane") + F.lit(size - slide)
+    return F.explode(F.sequence(F.col("pane"), last, F.lit(slide).cast("bigint"))).alias("win")
+
+
+def _end(win: str, streaming: bool) -> Column:
+    return window_end_seconds(win) if streaming else F.col(win)
 
 
 def _timed(rows: DataFrame, time_col: str) -> DataFrame:
     return rows.where(F.col(time_col).isNotNull())
 
 
-def _finish(df: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
+def finish(df: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
     return df.select(
-        window_end_seconds("win").alias("window_end"),
+        _end("win", df.isStreaming).alias("window_end"),
         key,
         *[v.cast("bigint").alias(name) for name, v in values.items()],
     )
 
 
+def pane_end(df: DataFrame, col: str = "pane") -> Column:
+    """A pane or window column of ``df`` as its end in epoch seconds."""
+    return _end(col, df.isStreaming)
+
+
+def by_window(panes: DataFrame, size: int, slide: int, keys: list[str]):
+    """Group pane rows by the windows covering them (and ``keys``)."""
+    streaming = panes.isStreaming
+    if streaming:
+        return panes.groupBy(windows_over_panes(size, slide, True), *keys)
+    spread = panes.select("*", windows_over_panes(size, slide, False)).drop("pane")
+    return spread.groupBy("win", *keys)
+
+
 def pane_counts(rows: DataFrame, key: str, width: int, time_col: str = "created_at") -> DataFrame:
     """Rows per (pane, key): columns pane, key, n."""
     return (
         _timed(rows, time_col)
-        .groupBy(pane(time_col, width), key)
+        .groupBy(pane(time_col, width, rows.isStreaming), key)
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -71,20 +113,17 @@ def sliding_count(
     """Rows per key over each window: (window_end, key, score)."""
     check_sizes(size, slide)
     panes = pane_counts(rows, key, slide, time_col)
-    windows = panes.groupBy(windows_over_panes(size, slide), key).agg(F.sum("n").alias("n"))
-    return _finish(windows, key, {score: F.col("n")})
+    windows = by_window(panes, size, slide, [key]).agg(F.sum("n").alias("n"))
+    return finish(windows, key, {score: F.col("n")})
 
 
 def tumbling_count(
     rows: DataFrame, key: str, size: int, time_col: str = "created_at", score: str = "score"
 ) -> DataFrame:
     """Rows per key in tumbling windows of ``size`` seconds: (window_end, key, score)."""
-    counted = (
-        _timed(rows, time_col)
-        .groupBy(F.window(F.col(time_col), duration(size)).alias("win"), key)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return _finish(counted, key, {score: F.col("n")})
+    win = pane(time_col, size, rows.isStreaming).alias("win")
+    counted = _timed(rows, time_col).groupBy(win, key).agg(F.count(F.lit(1)).alias("n"))
+    return finish(counted, key, {score: F.col("n")})
 
 
 def pane_author_metrics(
@@ -99,7 +138,7 @@ def pane_author_metrics(
     """
     by_author = (
         _timed(occ, time_col)
-        .groupBy(pane(time_col, width), key, "screen_name")
+        .groupBy(pane(time_col, width, occ.isStreaming), key, "screen_name")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"))
     )
     return by_author.groupBy("pane", key).agg(
@@ -112,10 +151,8 @@ def pane_author_metrics(
 def sliding_sums(panes: DataFrame, key: str, size: int, slide: int, columns: list[str]) -> DataFrame:
     """Sum pane columns over each sliding window: (window_end, key, *columns)."""
     check_sizes(size, slide)
-    windows = panes.groupBy(windows_over_panes(size, slide), key).agg(
-        *[F.sum(c).alias(c) for c in columns]
-    )
-    return _finish(windows, key, {c: F.col(c) for c in columns})
+    windows = by_window(panes, size, slide, [key]).agg(*[F.sum(c).alias(c) for c in columns])
+    return finish(windows, key, {c: F.col(c) for c in columns})
 
 
 def sliding_author_metrics(occ: DataFrame, size: int, slide: int, time_col: str = "created_at") -> DataFrame:
@@ -139,14 +176,12 @@ def sliding_exact_users(occ: DataFrame, size: int, slide: int, time_col: str = "
     check_sizes(size, slide)
     per_pane = (
         _timed(occ, time_col)
-        .groupBy(pane(time_col, slide), "tag", "screen_name")
+        .groupBy(pane(time_col, slide, occ.isStreaming), "tag", "screen_name")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_window = per_pane.groupBy(windows_over_panes(size, slide), "tag", "screen_name").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    per_window = by_window(per_pane, size, slide, ["tag", "screen_name"]).agg(F.count(F.lit(1)).alias("n"))
     counted = per_window.groupBy("win", "tag").agg(F.count("screen_name").alias("n"))
-    return _finish(counted, "tag", {"score": F.col("n")})
+    return finish(counted, "tag", {"score": F.col("n")})
 
 
 def sliding_approx_distinct(
@@ -163,14 +198,12 @@ def sliding_approx_distinct(
     keys = [key] if key else []
     panes = (
         _timed(rows, time_col)
-        .groupBy(pane(time_col, slide), *keys)
+        .groupBy(pane(time_col, slide, rows.isStreaming), *keys)
         .agg(F.hll_sketch_agg(F.col(value), lg_k).alias("sketch"))
     )
-    windows = panes.groupBy(windows_over_panes(size, slide), *keys).agg(
-        F.hll_union_agg("sketch").alias("sketch")
-    )
+    windows = by_window(panes, size, slide, keys).agg(F.hll_union_agg("sketch").alias("sketch"))
     return windows.select(
-        window_end_seconds("win").alias("window_end"),
+        _end("win", windows.isStreaming).alias("window_end"),
         *keys,
         F.hll_sketch_estimate("sketch").cast("bigint").alias(out),
     )

@@ -81,7 +81,7 @@ def tag_batch_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     occ = _tags(spark, tables_dir, with_author=True, with_weight=True)
     panes = windows.pane_author_metrics(occ, SLIDE)
     return panes.select(
-        windows.window_end_seconds("pane").alias("window_end"), "tag",
+        windows.pane_end(panes).alias("window_end"), "tag",
         F.col("users").cast("bigint").alias("score"),
     )
 

@@ -72,9 +72,18 @@ def scores_job(job: Job, raw: DataFrame, size: int, slide: int, delay: str = DEL
     return job.record(runner.run_available(q))
 
 
-def trending_job(job: Job, raw: DataFrame, delay: str = DELAY) -> runner.RunResult:
-    """Volume, per-pane users and activeness of 30 s windows, appended to ``scores``."""
-    df = scores.trending_metrics(posts_of(raw), job.clock_stream(), 30, 2, delay)
+def trending_job(job: Job, raw: DataFrame, delay: str = DELAY, processing_time: bool = False) -> runner.RunResult:
+    """Volume, per-pane users and activeness of 30 s windows, appended to ``scores``.
+
+    With ``processing_time`` the windows are cut by the engine's micro-batch
+    time instead of the posts' creation time.
+    """
+    posts = posts_of(raw)
+    if processing_time:
+        posts = scores.stamp_processing_time(posts)
+        df = scores.trending_metrics(posts, job.clock_stream(), 30, 2, delay, time_col="processed_at")
+    else:
+        df = scores.trending_metrics(posts, job.clock_stream(), 30, 2, delay)
     q = runner.start_parquet(df, job.path("scores"), job.path("checkpoint"), name=job.name)
     return job.record(runner.run_available(q))
 
@@ -204,6 +213,24 @@ def trending_leaderboards(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return spark.read.parquet(job.path("leaderboards"))
 
 
+def processing_time_trending(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Trending leaderboards over processing-time windows of the feed stream.
+
+    Rows are stamped with their micro-batch's processing time, so each
+    micro-batch falls into one 2 s pane, as the live receiver's batches did;
+    windows close once processing time has moved on.  Results depend on when
+    the job runs.  Report lines go to ``report_lines``.
+    """
+    job = Job(spark, "processing_time_trending")
+    trending_job(job, feed_stream(spark, tables_dir, max_files=1), delay="0 seconds", processing_time=True)
+    job.close_input()
+    trending_job(job, feed_stream(spark, tables_dir, max_files=1), delay="0 seconds", processing_time=True)
+    boards, lines = trending_boards(spark, job.path("scores"), k)
+    boards.write.parquet(job.path("leaderboards"))
+    report.write_lines(lines, job.path("report_lines"))
+    return spark.read.parquet(job.path("leaderboards"))
+
+
 def keyword_top_tags(spark: SparkSession, tables_dir: str, stream: str = "publish", k: int = 3,
                      topic_format: str = "parquet", topic_options: dict | None = None) -> DataFrame:
     """Each second's top ``k`` tags of the keyword-matching feed, sent as topic records.

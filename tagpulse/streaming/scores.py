@@ -41,11 +41,22 @@ def keyword_tag_scores(posts: DataFrame, clock: DataFrame, regex: str | None, si
     return tag_scores(masked, clock, size, size, delay)
 
 
-def trending_metrics(posts: DataFrame, clock: DataFrame, size: int, slide: int, delay: str) -> DataFrame:
+def trending_metrics(posts: DataFrame, clock: DataFrame, size: int, slide: int, delay: str,
+                     time_col: str = "created_at") -> DataFrame:
     """(window_end, tag, volume, users, activeness) on a stream, per completed window."""
-    timed = with_clock(posts.select("created_at", "screen_name", "text"), clock, "created_at", delay)
-    occ = extract.occurrences(timed, ["created_at", "screen_name"], with_weight=True)
-    return windows.sliding_author_metrics(occ, size, slide)
+    timed = with_clock(posts.select(time_col, "screen_name", "text"), clock, time_col, delay)
+    occ = extract.occurrences(timed, [time_col, "screen_name"], with_weight=True)
+    return windows.sliding_author_metrics(occ, size, slide, time_col=time_col)
+
+
+def stamp_processing_time(posts: DataFrame, col: str = "processed_at") -> DataFrame:
+    """Stamp every row with its micro-batch's processing time.
+
+    ``current_timestamp()`` is fixed per micro-batch, so windowing on it cuts
+    the stream exactly where the engine cut its batches, as a receiver that
+    batches rows on arrival would.
+    """
+    return posts.withColumn(col, F.current_timestamp())
 
 
 def _ranked_until(spark: SparkSession, board_path: str) -> int | None:
