@@ -159,3 +159,21 @@ def archive_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive.write_feed_archive(feed, path)
     archive.write_feed_archive(feed, path)
     return archive.read_feed_archive(spark, path)
+
+
+# Queries of this module that run over a folder of tables.
+QUERIES = (
+    "archive_scan",
+    "tag_volume_10min",
+    "archive_backfill_top_tags",
+    "all_time_top_tags",
+    "archive_preview",
+    "archive_start",
+    "posts_by_instant",
+    "replay_ticks",
+    "replay_trending",
+    "replay_tag_volume_60_ticks",
+    "replay_top_authors_60_ticks",
+    "archive_consolidate",
+    "archive_write",
+)

@@ -61,18 +61,22 @@ def tag_volume(spark: SparkSession, tables_dir: str, size: int, slide: int) -> D
 
 
 def tag_volume_30s(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences per tag over 30 s windows every 2 s."""
     return tag_volume(spark, tables_dir, 30, 2)
 
 
 def tag_volume_10s(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences per tag over 10 s windows every second."""
     return tag_volume(spark, tables_dir, 10, 1)
 
 
 def tag_volume_60s(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences per tag over 60 s windows every second."""
     return tag_volume(spark, tables_dir, 60, 1)
 
 
 def tag_volume_1s(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences per tag in tumbling one-second windows."""
     return tag_volume(spark, tables_dir, 1, 1)
 
 
@@ -146,12 +150,42 @@ def _leaderboard(scores: DataFrame, k: int = TOP) -> DataFrame:
 
 
 def unique_user_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 tags per window by per-pane unique authors."""
     return _leaderboard(tag_unique_users_30s(spark, tables_dir))
 
 
 def activeness_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 tags per window by activeness."""
     return _leaderboard(tag_activeness_30s(spark, tables_dir))
 
 
 def exact_user_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 tags per window by true distinct authors."""
     return _leaderboard(tag_exact_users_30s(spark, tables_dir))
+
+
+# Queries of this module that run over a folder of tables.
+QUERIES = (
+    "tag_arrays",
+    "tag_occurrences",
+    "tag_author_pairs",
+    "tag_weights",
+    "post_authors",
+    "tag_volume_30s",
+    "tag_volume_10s",
+    "tag_volume_60s",
+    "tag_volume_1s",
+    "tag_batch_users",
+    "tag_unique_users_30s",
+    "tag_activeness_30s",
+    "tag_exact_users_30s",
+    "tag_approx_users_30s",
+    "author_volume_60s",
+    "window_tag_totals",
+    "approx_window_tag_totals",
+    "window_ranking",
+    "window_top_k",
+    "unique_user_leaderboard",
+    "activeness_leaderboard",
+    "exact_user_leaderboard",
+)

@@ -121,3 +121,23 @@ def ingest_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_post_audit(spark: SparkSession, tables_dir: str, delay_seconds: int = 60) -> DataFrame:
     """Feed rows arriving more than ``delay_seconds`` behind the watermark."""
     return lateness.late_rows(read_feed(spark, tables_dir), delay_seconds)
+
+
+# Queries of this module that run over a folder of tables.
+QUERIES = (
+    "tag_velocity",
+    "trending_risers",
+    "tag_cooccurrence_pairs",
+    "tag_first_degree",
+    "tag_neighbour_volume",
+    "tag_cooccurrence_components",
+    "approx_heavy_hitter_tags",
+    "keyword_filter",
+    "multi_keyword_top_tags",
+    "topic_publish",
+    "leaderboard_report",
+    "arrival_clock_top_tags",
+    "batch_counts",
+    "ingest_rate",
+    "late_post_audit",
+)

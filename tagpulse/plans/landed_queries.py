@@ -16,3 +16,10 @@ def landed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid landed lines flattened into posts (the batch form of the streaming ingest)."""
     return landed.valid_posts(landed.check_lines(read_landed_lines(spark, tables_dir)))
+
+
+# Queries of this module that run over a folder of tables.
+QUERIES = (
+    "landed_line_quarantine",
+    "landed_posts",
+)

@@ -300,3 +300,19 @@ def landed_posts_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_summary(job: Job) -> str:
     return json.dumps([r.__dict__ | {"progress": len(r.progress)} for r in job.runs])
+
+
+# Queries of this module that run over a folder of tables.
+QUERIES = (
+    "post_stream_ingest",
+    "stream_sliding_scores",
+    "stream_tumbling_scores",
+    "stream_leaderboard",
+    "stream_checkpoint_resume",
+    "trending_leaderboards",
+    "processing_time_trending",
+    "keyword_top_tags",
+    "capture_with_rate",
+    "feed_redelivery_dedup",
+    "landed_posts_ingest",
+)
