@@ -22,3 +22,24 @@ def velocity(scores: DataFrame, slide: int, key: str = "tag", score: str = "scor
         .groupBy("window_end", key)
         .agg(F.sum("delta").cast("bigint").alias("velocity"))
     )
+
+
+def sliding_velocity(panes: DataFrame, size: int, slide: int, key: str = "tag") -> DataFrame:
+    """Velocity of a sliding count straight from its panes, in one aggregation.
+
+    From window E - slide to window E the newest pane (ending at E) enters
+    and the oldest (ending at E - size) leaves, so the change is
+    n(pane E) - n(pane E - size).  A key has a row at E when it occurs in
+    window E or E - slide, that is in a pane ending in [E - size, E]: each
+    pane row is copied to the ``size / slide + 1`` window ends from its own
+    end to ``size`` later, adding +n at the first and -n at the last.
+    ``panes`` has integer pane ends (``pane``, epoch seconds), ``key`` and ``n``.
+    Returns (window_end, key, velocity).
+    """
+    ends = F.explode(F.sequence(F.col("pane"), F.col("pane") + F.lit(size), F.lit(slide).cast("bigint")))
+    spread = panes.select(ends.alias("window_end"), "pane", key, "n")
+    delta = (
+        F.when(F.col("window_end") == F.col("pane"), F.col("n")).otherwise(F.lit(0))
+        - F.when(F.col("window_end") == F.col("pane") + F.lit(size), F.col("n")).otherwise(F.lit(0))
+    )
+    return spread.groupBy("window_end", key).agg(F.sum(delta).cast("bigint").alias("velocity"))

@@ -18,7 +18,8 @@ from tagpulse.sources.tables import read_feed, read_keyword_lists
 
 def tag_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each tag's 30 s volume since the previous 2 s slide."""
-    return trends.velocity(tag_volume_30s(spark, tables_dir), SLIDE)
+    occ = extract.occurrences(_posts(spark, tables_dir), ["created_at"])
+    return trends.sliding_velocity(windows.pane_counts(occ, "tag", SLIDE), SIZE, SLIDE)
 
 
 def trending_risers(spark: SparkSession, tables_dir: str, k: int = TOP) -> DataFrame:
@@ -35,7 +36,7 @@ def tag_cooccurrence_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_first_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per window and tag, the sorted distinct other tags sharing a post with it."""
-    return cooccurrence.first_degree(tag_cooccurrence_pairs(spark, tables_dir))
+    return cooccurrence.sliding_first_degree(_posts(spark, tables_dir), SIZE, SLIDE)
 
 
 def tag_neighbour_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,3 +112,25 @@ def test_approx_totals_within_bounds(spark, scale):
     joined = est.join(exact, "window_end", "full_outer")
     assert joined.where(F.col("total_est").isNull() | F.col("total").isNull()).count() == 0
     _check_estimates([(r.total_est, r.total) for r in joined.collect()])
+
+
+def test_velocity_of_scores_equals_velocity_from_panes(spark):
+    from tagpulse.operators import extract, trends, windows
+
+    folder = tables_dir("odd")
+    occ = extract.occurrences(feed_scores._posts(spark, folder), ["created_at"])
+    general = trends.velocity(windows.sliding_count(occ, "tag", 30, 2), 2)
+    direct = trends.sliding_velocity(windows.pane_counts(occ, "tag", 2), 30, 2)
+    assert general.count() == direct.count() > 0
+    assert general.exceptAll(direct).count() == 0
+
+
+def test_first_degree_from_links_equals_from_pair_counts(spark):
+    from tagpulse.operators import cooccurrence
+
+    folder = tables_dir("odd")
+    posts = feed_scores._posts(spark, folder)
+    a = cooccurrence.sliding_first_degree(posts, 30, 2)
+    b = cooccurrence.first_degree(cooccurrence.sliding_pair_counts(posts, 30, 2))
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0
