@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 DAYS = "Mon|Tue|Wed|Thu|Fri|Sat|Sun"
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 TIME_FORM = rf"^({DAYS}) ({MONTHS}) \d{{2}} \d{{2}}:\d{{2}}:\d{{2}} \+0000 \d{{4}}$"
-# The same time without the day name, which Spark patterns cannot parse.
-TIME_PATTERN = "MMM dd HH:mm:ss '+0000' yyyy"
+# The same time without the day name, which Spark patterns cannot parse.  The
+# offset is parsed (Z), so the instant does not depend on the session time zone.
+TIME_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 
 # Reasons a line is rejected, in the order they are tested.
 REASONS = ["blank", "malformed", "notice", "missing_id", "bad_id", "missing_time", "bad_time"]

@@ -31,16 +31,29 @@ def feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = No
 
 
 class Job:
-    """Folders of one job: output table, checkpoint and clock."""
+    """Folders of one job: output table, checkpoint and clock.
 
-    def __init__(self, spark: SparkSession, name: str, root: str | None = None):
+    ``state_partitions`` fixes the number of state-store partitions of the
+    job's stateful operators; it is read once, when the job first starts, and
+    kept in the checkpoint afterwards.  None keeps the session's setting.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, root: str | None = None,
+                 state_partitions: int | None = None):
         self.spark = spark
         self.root = root or new_run_dir(spark, name)
         self.name = name
         self.clock = f"{self.root}/clock"
+        self.state_partitions = state_partitions
         runner.make_clock_dir(spark, self.clock)
         self.runs: list[runner.RunResult] = []
 
+    def settings(self, extra: dict[str, str] | None = None) -> dict[str, str]:
+        out = dict(extra or {})
+        if self.state_partitions:
+            out["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return out
+
     def path(self, part: str) -> str:
         return f"{self.root}/{part}"
 
@@ -68,7 +81,8 @@ def posts_of(raw: DataFrame) -> DataFrame:
 def scores_job(job: Job, raw: DataFrame, size: int, slide: int, delay: str = DELAY) -> runner.RunResult:
     """Tag volume windows of a post stream, appended to ``scores``."""
     df = scores.tag_scores(posts_of(raw), job.clock_stream(), size, slide, delay)
-    q = runner.start_parquet(df, job.path("scores"), job.path("checkpoint"), name=job.name)
+    with runner.session_conf(job.spark, job.settings()):
+        q = runner.start_parquet(df, job.path("scores"), job.path("checkpoint"), name=job.name)
     return job.record(runner.run_available(q))
 
 
@@ -91,7 +105,8 @@ def trending_job(job: Job, raw: DataFrame, delay: str = DELAY, processing_time:
 def keyword_job(job: Job, raw: DataFrame, regex: str | None, delay: str = DELAY) -> runner.RunResult:
     """Per-second tag volume of keyword-matching posts, appended to ``scores``."""
     df = scores.keyword_tag_scores(posts_of(raw), job.clock_stream(), regex, 1, delay)
-    q = runner.start_parquet(df, job.path("scores"), job.path("checkpoint"), name=job.name)
+    with runner.session_conf(job.spark, job.settings()):
+        q = runner.start_parquet(df, job.path("scores"), job.path("checkpoint"), name=job.name)
     return job.record(runner.run_available(q))
 
 
@@ -105,7 +120,7 @@ def capture_job(job: Job, raw: DataFrame, prefix: str = "cap") -> runner.RunResu
 
 def dedup_job(job: Job, raw: DataFrame) -> runner.RunResult:
     """The first arrival of every post id, appended to ``posts``; seen ids live in the checkpoint."""
-    with runner.session_conf(job.spark, runner.ROCKSDB):
+    with runner.session_conf(job.spark, job.settings(runner.ROCKSDB)):
         q = runner.start_parquet(first_arrivals(raw), job.path("posts"), job.path("checkpoint"), name=job.name)
     return job.record(runner.run_available(q))
 
@@ -122,8 +137,12 @@ def landed_job(job: Job, lines: DataFrame) -> runner.RunResult:
 # --- Runs over a table folder ----------------------------------------------
 
 
+def _feed_job(spark: SparkSession, tables_dir: str, name: str) -> Job:
+    return Job(spark, name, state_partitions=runner.partitions_for(spark, f"{tables_dir}/feed_posts.parquet"))
+
+
 def _scores_run(spark: SparkSession, tables_dir: str, name: str, size: int, slide: int) -> Job:
-    job = Job(spark, name)
+    job = _feed_job(spark, tables_dir, name)
     scores_job(job, feed_stream(spark, tables_dir), size, slide)
     job.close_input()
     scores_job(job, feed_stream(spark, tables_dir), size, slide)
@@ -166,7 +185,7 @@ def stream_checkpoint_resume(spark: SparkSession, tables_dir: str, k: int = 10)
     Each run processes what is available and stops; the leaderboard step runs
     after each one.  The union of all runs' output is the leaderboard.
     """
-    job = Job(spark, "stream_checkpoint_resume")
+    job = _feed_job(spark, tables_dir, "stream_checkpoint_resume")
     for close in (False, False, True):
         if close:
             job.close_input()
@@ -203,7 +222,7 @@ def trending_leaderboards(spark: SparkSession, tables_dir: str, k: int = 10) ->
     The scores stream is stopped and restarted from its checkpoint once
     before the input is closed.  Report lines go to ``report_lines``.
     """
-    job = Job(spark, "trending_leaderboards")
+    job = _feed_job(spark, tables_dir, "trending_leaderboards")
     trending_job(job, feed_stream(spark, tables_dir))
     job.close_input()
     trending_job(job, feed_stream(spark, tables_dir))
@@ -221,7 +240,7 @@ def processing_time_trending(spark: SparkSession, tables_dir: str, k: int = 10)
     windows close once processing time has moved on.  Results depend on when
     the job runs.  Report lines go to ``report_lines``.
     """
-    job = Job(spark, "processing_time_trending")
+    job = _feed_job(spark, tables_dir, "processing_time_trending")
     trending_job(job, feed_stream(spark, tables_dir, max_files=1), delay="0 seconds", processing_time=True)
     job.close_input()
     trending_job(job, feed_stream(spark, tables_dir, max_files=1), delay="0 seconds", processing_time=True)
@@ -240,7 +259,7 @@ def keyword_top_tags(spark: SparkSession, tables_dir: str, stream: str = "publis
     with each second's total go to ``report_lines``.
     """
     regex = keywords.stream_patterns(read_keyword_lists(spark, tables_dir)).get(stream)
-    job = Job(spark, "keyword_top_tags")
+    job = _feed_job(spark, tables_dir, "keyword_top_tags")
     keyword_job(job, feed_stream(spark, tables_dir), regex)
     job.close_input()
     keyword_job(job, feed_stream(spark, tables_dir), regex)
@@ -279,7 +298,7 @@ def capture_with_rate(spark: SparkSession, tables_dir: str, prefix: str = "cap")
 
 def feed_redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed stream without redeliveries and repeats: each id's first arrival."""
-    job = Job(spark, "feed_redelivery_dedup")
+    job = _feed_job(spark, tables_dir, "feed_redelivery_dedup")
     dedup_job(job, feed_stream(spark, tables_dir))
     dedup_job(job, feed_stream(spark, tables_dir))
     return spark.read.parquet(job.path("posts")).select(*schemas.FEED_COLUMNS)

@@ -102,6 +102,22 @@ def start_parquet(df: DataFrame, path: str, checkpoint: str, partition_by: list[
     return writer.start()
 
 
+def partitions_for(spark: SparkSession, path: str, bytes_per_partition: int = 64 << 20) -> int:
+    """State partitions for a job over ``path``: one per ``bytes_per_partition`` of input.
+
+    Never fewer than the cluster's default parallelism and never more than
+    the session's shuffle partitions.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(hpath).getLength()
+    wanted = -(-int(size) // bytes_per_partition)
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = spark.sparkContext.defaultParallelism
+    return max(1, min(ceiling, max(floor, wanted)))
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]):
     """Set SQL settings for the queries started inside the block, then restore them."""

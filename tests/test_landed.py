@@ -55,3 +55,22 @@ def test_reasons_on_made_up_lines(spark):
         assert got[i].reason == reason, (i, cases[i], got[i].reason)
     assert got[14].post_id == -9223372036854775808 and got[14].text is None and got[14].screen_name is None
     assert got[15].text == "café 😀"
+
+
+@pytest.mark.parametrize("name", ["landed_posts_ingest", "window_top_k", "late_post_audit", "replay_ticks"])
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    from tagpulse.plans import archive_queries, feed_scores, feed_trends
+
+    query = {
+        "landed_posts_ingest": landed_queries.landed_posts,
+        "window_top_k": feed_scores.window_top_k,
+        "late_post_audit": feed_trends.late_post_audit,
+        "replay_ticks": archive_queries.replay_ticks,
+    }[name]
+    folder = tables_dir("sf0.01")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        compare_with_sql(query(spark, folder), reference.sql(name), folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
