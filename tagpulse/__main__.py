@@ -35,6 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding feed_posts.parquet and the other tables")
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet")
+    run.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append", "overwrite"],
+                     help="what to do when --out exists (default: fail)")
     args = parser.parse_args(argv)
     queries = catalog()
     if args.command == "list":
@@ -45,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.query not in queries:
         parser.error(f"unknown query {args.query}")
     spark = build_session(f"tagpulse-{args.query}")
-    queries[args.query](spark, args.tables).write.mode("overwrite").format(args.format).save(args.out)
+    queries[args.query](spark, args.tables).write.mode(args.mode).format(args.format).save(args.out)
     return 0
 
 

@@ -19,13 +19,23 @@ def batch_start(received: Column | str, seconds: int = BATCH_SECONDS) -> Column:
     return batch_end(received, seconds) - F.lit(seconds)
 
 
-def batch_counts(rows: DataFrame, received_col: str = "received_at", seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Rows per arrival batch: (window_end, n)."""
-    return (
+def batch_counts(rows: DataFrame, received_col: str = "received_at", seconds: int = BATCH_SECONDS,
+                 fill_empty: bool = False) -> DataFrame:
+    """Rows per arrival batch: (window_end, n).
+
+    With ``fill_empty`` every batch between the first and the last gets a
+    row, 0 for batches that received nothing.
+    """
+    counts = (
         rows.where(F.col(received_col).isNotNull())
         .groupBy(batch_end(received_col, seconds).alias("window_end"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     )
+    if fill_empty:
+        from tagpulse.operators.windows import fill_empty_windows
+
+        counts = fill_empty_windows(counts, seconds, ["n"])
+    return counts
 
 
 def ingest_rate(counts: DataFrame, minutes: int = BATCH_SECONDS // 60) -> DataFrame:

@@ -21,7 +21,7 @@ def earliest_copy(rows: DataFrame, key: str = "id", order: list[str] | None = No
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in order + others]).select(*rows.columns)
 
 
-def _versions(spark, table: str) -> list[int]:
+def _versions(spark, table: str, committed_only: bool = True) -> list[int]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(table)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -30,8 +30,11 @@ def _versions(spark, table: str) -> list[int]:
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
+        if not (name.startswith("v=") and name[2:].isdigit()):
+            continue
+        if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        found.append(int(name[2:]))
     return sorted(found)
 
 
@@ -46,11 +49,12 @@ def read_consolidated(spark, table: str) -> DataFrame:
 def upsert_earliest(spark, new_rows: DataFrame, table: str, key: str = "id") -> int:
     """Merge ``new_rows`` into the consolidated ``table`` by ``key``, earliest copy winning.
 
-    Each run writes a new version folder ``v=<n>`` from the previous version
-    and the new rows; a version counts only once its write has committed
-    (``_SUCCESS``), so a failed run leaves the table as it was and can simply
-    be repeated.  Re-running on rows already merged gives the same rows.
-    Returns the new version number.
+    Each run writes a new version folder ``v=<n>`` from the latest committed
+    version and the new rows; a version counts only once its write has
+    committed (``_SUCCESS``), so a failed run leaves the table as it was and
+    can simply be repeated.  Nothing is overwritten or removed: a new number
+    is taken past every folder present, committed or not.  Re-running on
+    rows already merged gives the same rows.  Returns the new version number.
     """
     versions = _versions(spark, table)
     merged = new_rows
@@ -58,6 +62,7 @@ def upsert_earliest(spark, new_rows: DataFrame, table: str, key: str = "id") ->
         current = spark.read.parquet(f"{table}/v={versions[-1]}")
         merged = current.unionByName(new_rows.select(*current.columns))
     result = earliest_copy(merged, key)
-    version = (versions[-1] + 1) if versions else 0
-    result.write.mode("overwrite").parquet(f"{table}/v={version}")
+    present = _versions(spark, table, committed_only=False)
+    version = (present[-1] + 1) if present else 0
+    result.write.mode("errorifexists").parquet(f"{table}/v={version}")
     return version

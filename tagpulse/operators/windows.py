@@ -209,6 +209,30 @@ def sliding_approx_distinct(
     )
 
 
-def window_totals(scores: DataFrame, out: str = "total", partition: str = "window_end") -> DataFrame:
-    """Number of keys per window: the distinct-tag total of a leaderboard."""
-    return scores.groupBy(partition).agg(F.count(F.lit(1)).cast("bigint").alias(out))
+def window_totals(scores: DataFrame, out: str = "total", partition: str = "window_end",
+                  fill_empty: int | None = None) -> DataFrame:
+    """Number of keys per window: the distinct-tag total of a leaderboard.
+
+    With ``fill_empty`` (the slide in seconds), windows between the first
+    and the last that hold no key get a row with total 0, as a live report
+    prints a header for every slide.
+    """
+    totals = scores.groupBy(partition).agg(F.count(F.lit(1)).cast("bigint").alias(out))
+    if fill_empty:
+        totals = fill_empty_windows(totals, fill_empty, [out], partition)
+    return totals
+
+
+def fill_empty_windows(counts: DataFrame, step: int, columns: list[str], partition: str = "window_end") -> DataFrame:
+    """Add a 0 row for every missing window end between the first and the last.
+
+    The ends come from ``spark.range`` over the span, a distributed range
+    whose size is the span divided by ``step``, not the number of rows.
+    """
+    span = counts.agg(F.min(partition).alias("lo"), F.max(partition).alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return counts
+    spark = counts.sparkSession
+    ends = spark.range(int(span["lo"]), int(span["hi"]) + 1, int(step)).select(F.col("id").alias(partition))
+    joined = ends.join(counts, partition, "left")
+    return joined.select(partition, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in columns])

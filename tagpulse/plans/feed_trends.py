@@ -86,7 +86,7 @@ def topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     board = second_top_tags(_posts(spark, tables_dir), 3)
     records = topic.topic_records(board)
     out = new_run_dir(spark, "topic_publish") + "/records"
-    topic.publish(records, fmt="parquet", path=out, mode="overwrite")
+    topic.publish(records, fmt="parquet", path=out, mode="errorifexists")
     return spark.read.parquet(out).select("window_end", "rank", "topic", "key", "value")
 
 

@@ -57,6 +57,6 @@ def report_lines(
     return heads.unionByName(entries)
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store report lines as a Parquet table."""
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store report lines as a new Parquet table (``mode="append"`` adds to one)."""
     lines.write.mode(mode).parquet(path)

@@ -64,10 +64,11 @@ class Job:
         runner.write_clock(self.spark, self.clock)
 
     def record(self, result: runner.RunResult) -> runner.RunResult:
+        """Append one row per run to ``runs``: micro-batches, input rows and rows dropped as late."""
         self.runs.append(result)
-        rows = [(i, r.batches, r.input_rows, r.late_rows) for i, r in enumerate(self.runs)]
-        self.spark.createDataFrame(rows, "run INT, batches INT, input_rows BIGINT, late_rows BIGINT") \
-            .coalesce(1).write.mode("overwrite").json(self.path("runs"))
+        row = [(len(self.runs) - 1, result.batches, result.input_rows, result.late_rows)]
+        self.spark.createDataFrame(row, "run INT, batches INT, input_rows BIGINT, late_rows BIGINT") \
+            .coalesce(1).write.mode("append").json(self.path("runs"))
         return result
 
 

@@ -135,3 +135,13 @@ def test_batch_counts_and_rate(spark, raw):
     assert [(r.n, r.per_minute) for r in rate] == [(10, 1)]
     nine = spark.createDataFrame(raw_rows(POSTS[:9]), schemas.FEED)
     assert [r.per_minute for r in batches.ingest_rate(batches.batch_counts(nine)).collect()] == [0]
+
+
+def test_fill_empty_windows(posts, raw):
+    occ = extract.occurrences(posts, ["created_at"])
+    volume = windows.sliding_count(occ, "tag", 30, 2)
+    filled = {r.window_end - E0: r.total for r in windows.window_totals(volume, fill_empty=2).collect()}
+    assert filled[66] == 0 and filled[30] == 7
+    assert sorted(filled) == list(range(2, 126, 2))
+    counts = batches.batch_counts(raw, fill_empty=True).collect()
+    assert [(r.n) for r in counts] == [10]
