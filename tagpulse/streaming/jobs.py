@@ -49,7 +49,9 @@ class Job:
         self.runs: list[runner.RunResult] = []
 
     def settings(self, extra: dict[str, str] | None = None) -> dict[str, str]:
-        out = dict(extra or {})
+        """Settings for starting the job's stateful queries: RocksDB state, sized partitions."""
+        out = dict(runner.ROCKSDB)
+        out.update(extra or {})
         if self.state_partitions:
             out["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return out
@@ -121,7 +123,7 @@ def capture_job(job: Job, raw: DataFrame, prefix: str = "cap") -> runner.RunResu
 
 def dedup_job(job: Job, raw: DataFrame) -> runner.RunResult:
     """The first arrival of every post id, appended to ``posts``; seen ids live in the checkpoint."""
-    with runner.session_conf(job.spark, job.settings(runner.ROCKSDB)):
+    with runner.session_conf(job.spark, job.settings()):
         q = runner.start_parquet(first_arrivals(raw), job.path("posts"), job.path("checkpoint"), name=job.name)
     return job.record(runner.run_available(q))
 

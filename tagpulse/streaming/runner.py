@@ -134,6 +134,9 @@ def session_conf(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(k, v)
 
 
+# State of windowed jobs spans the watermark delay and dedup state grows with
+# the number of ids, so stateful jobs keep it in RocksDB rather than in
+# executor memory.
 ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -103,3 +103,38 @@ def test_dedup_keeps_first_arrival_within_and_across_batches(spark, tmp_path):
     jobs.dedup_job(job, runner.read_stream(spark, feed, schemas.FEED))
     got = {r.id: r.text for r in spark.read.parquet(job.path("posts")).collect()}
     assert got == {1: "first", 2: "x", 3: "y"}
+
+
+def test_capture_archives_every_row_once_across_restarts(spark, tmp_path):
+    from tagpulse.sources.archive import read_capture
+
+    folder = tables_dir("odd")
+    job = jobs.Job(spark, "test_capture", root=str(tmp_path / "job"))
+    for _ in range(2):
+        jobs.capture_job(job, jobs.feed_stream(spark, folder), prefix="cap")
+    archived = read_capture(spark, job.path("archive"), "cap")
+    feed = spark.read.schema(schemas.FEED).parquet(f"{folder}/feed_posts.parquet")
+    back = archived.select(*schemas.FEED_COLUMNS)
+    assert back.count() == feed.count()
+    assert back.exceptAll(feed).count() == 0 and feed.exceptAll(back).count() == 0
+    names = archived.select(
+        "batch_dir", F.unix_seconds("batch_time").alias("b"),
+        (F.floor(F.unix_micros("received_at") / 600_000_000) * 600 + 600).alias("want"),
+    )
+    assert names.where((F.col("b") != F.col("want")) |
+                       (F.col("batch_dir") != F.concat(F.lit("cap-"), (F.col("want") * 1000).cast("string")))).count() == 0
+
+
+def test_landed_ingest_reads_each_file_once(spark, tmp_path):
+    from tagpulse.operators import landed
+
+    folder = tables_dir("sf0.01")
+    job = jobs.Job(spark, "test_landed", root=str(tmp_path / "job"))
+    first = jobs.landed_job(job, jobs.landed_stream(spark, folder))
+    second = jobs.landed_job(job, jobs.landed_stream(spark, folder))
+    assert first.input_rows > 0 and second.input_rows == 0
+    checked = spark.read.parquet(job.path("checked"))
+    lines = spark.read.parquet(f"{folder}/landed_lines.parquet")
+    assert checked.count() == lines.count()
+    rejected = landed.rejected_lines(checked.where(F.col("outcome") == "quarantine"))
+    assert rejected.count() == checked.where(F.col("reason").isNotNull()).count() > 0
