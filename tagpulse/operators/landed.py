@@ -23,7 +23,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     id_v = J.member(vv, "$.id")
     time_v = J.member(vv, "$.created_at")
     user_v = J.member(vv, "$.user")
-    is_object = J.json_type(vv).startswith("OBJECT")
+    # A JSON text that parses and starts with '{' is an object; this avoids
+    # describing the whole object just to learn its type.
+    is_object = F.col("_body").startswith("{")
     notice = J.member(vv, "$.delete").isNotNull() | J.member(vv, "$.limit").isNotNull()
     post_id = J.typed(id_v, "BIGINT", "bigint")
     created = J.post_time(time_v)
