@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Header and entry formats of the trend reports, as the console reports of
-# the original jobs printed them (%s is replaced by a number or a tag).
+# Header and entry formats of the trend reports (%s is replaced by a number
+# or a tag).  Volume entries say "tweets" although they count occurrences.
 VOLUME_HEADER = "Top Volume Hashtags in past 30 seconds (%s total):"
 USERS_HEADER = "Top Unique User Count Hashtags in past 30 seconds:"
 ACTIVENESS_HEADER = "Top Active (Chain)Hashtags in past 30 seconds:"

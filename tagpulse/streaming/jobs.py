@@ -8,8 +8,6 @@ close the input, and return the job's output table.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -320,10 +318,6 @@ def landed_posts_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.valid_posts(checked.where(F.col("outcome") == "valid"))
 
 
-def run_summary(job: Job) -> str:
-    return json.dumps([r.__dict__ | {"progress": len(r.progress)} for r in job.runs])
-
-
 # Queries of this module that run over a folder of tables.
 QUERIES = (
     "post_stream_ingest",
