@@ -19,27 +19,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
-def _earliest_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches)
-    if table.num_rows == 0:
-        return
-    order = pc.sort_indices(table, sort_keys=[("id", "ascending"), ("received_at", "ascending")], null_placement="at_end")
-    table = table.take(order)
-    ids = table.column("id").combine_chunks()
-    valid = np.asarray(ids.is_valid())
-    values = np.asarray(ids.fill_null(0))
-    first = np.ones(len(values), dtype=bool)
-    same_as_previous = (values[1:] == values[:-1]) & (valid[1:] == valid[:-1])
-    first[1:] = ~same_as_previous
-    yield from table.filter(pa.array(first)).to_batches()
-
-
-def earliest_in_batch(raw: DataFrame, key: str = "id") -> DataFrame:
-    """Per micro-batch (or table), one row per ``key``: the one received first."""
-    return raw.repartition(key).mapInArrow(_earliest_per_id, raw.schema)
+def earliest_in_batch(raw: DataFrame, key: str = "id", order: str = "received_at") -> DataFrame:
+    """Per micro-batch (or table), one row per ``key``: the one with the smallest ``order``.
+
+    The per-partition step is a closure, so Spark ships its code to the
+    Python workers by value and they need not import this package.
+    """
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        if table.num_rows == 0:
+            return
+        ranked = pc.sort_indices(table, sort_keys=[(key, "ascending"), (order, "ascending")], null_placement="at_end")
+        table = table.take(ranked)
+        ids = table.column(key).combine_chunks()
+        valid = np.asarray(ids.is_valid())
+        values = np.asarray(ids.fill_null(0))
+        first = np.ones(len(values), dtype=bool)
+        first[1:] = ~((values[1:] == values[:-1]) & (valid[1:] == valid[:-1]))
+        yield from table.filter(pa.array(first)).to_batches()
+
+    return raw.repartition(key).mapInArrow(earliest, raw.schema)
 
 
 def first_arrivals(raw: DataFrame, key: str = "id") -> DataFrame:

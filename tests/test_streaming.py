@@ -138,3 +138,17 @@ def test_landed_ingest_reads_each_file_once(spark, tmp_path):
     assert checked.count() == lines.count()
     rejected = landed.rejected_lines(checked.where(F.col("outcome") == "quarantine"))
     assert rejected.count() == checked.where(F.col("reason").isNotNull()).count() > 0
+
+
+def test_state_partitions_follow_the_job_setting(spark, tmp_path):
+    folder = tables_dir("sf0.001")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        for run in (jobs.trending_job, lambda j, raw: jobs.scores_job(j, raw, 30, 2)):
+            job = jobs.Job(spark, "test_parts", root=str(tmp_path / f"job{id(run)}"), state_partitions=3)
+            result = run(job, jobs.feed_stream(spark, folder))
+            ops = [op for p in result.progress for op in p.get("stateOperators", [])]
+            assert ops and all(op["numShufflePartitions"] == 3 for op in ops)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
