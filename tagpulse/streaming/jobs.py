@@ -34,11 +34,18 @@ class Job:
     ``state_partitions`` fixes the number of state-store partitions of the
     job's stateful operators; it is read once, when the job first starts, and
     kept in the checkpoint afterwards.  None keeps the session's setting.
+
+    ``trigger`` (the arguments of ``DataStreamWriter.trigger``) makes the
+    job's queries keep running, e.g. ``{"processingTime": "2 seconds"}``;
+    they are then kept in ``queries`` for the caller to monitor and stop.
+    By default each query processes what is available and stops.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str | None = None,
-                 state_partitions: int | None = None):
+                 state_partitions: int | None = None, trigger: dict | None = None):
         self.spark = spark
+        self.trigger = trigger
+        self.queries: list = []
         self.root = root or new_run_dir(spark, name)
         self.name = name
         self.clock = f"{self.root}/clock"
@@ -63,6 +70,18 @@ class Job:
     def close_input(self) -> None:
         runner.write_clock(self.spark, self.clock)
 
+    def start(self, df: DataFrame, part: str, partition_by: list[str] | None = None,
+              stateful: bool = True) -> runner.RunResult:
+        """Start one query writing ``df`` to table ``part``; wait for it unless it keeps running."""
+        settings = self.settings() if stateful else {}
+        with runner.session_conf(self.spark, settings):
+            q = runner.start_parquet(df, self.path(part), self.path("checkpoint"), partition_by=partition_by,
+                                     name=self.name, trigger=self.trigger)
+        if self.trigger:
+            self.queries.append(q)
+            return runner.run_available(q, wait=False)
+        return self.record(runner.run_available(q))
+
     def record(self, result: runner.RunResult) -> runner.RunResult:
         """Append one row per run to ``runs``: micro-batches, input rows and rows dropped as late."""
         self.runs.append(result)
@@ -82,9 +101,7 @@ def posts_of(raw: DataFrame) -> DataFrame:
 def scores_job(job: Job, raw: DataFrame, size: int, slide: int, delay: str = DELAY) -> runner.RunResult:
     """Tag volume windows of a post stream, appended to ``scores``."""
     df = scores.tag_scores(posts_of(raw), job.clock_stream(), size, slide, delay)
-    with runner.session_conf(job.spark, job.settings()):
-        q = runner.start_parquet(df, job.path("scores"), job.path("checkpoint"), name=job.name)
-    return job.record(runner.run_available(q))
+    return job.start(df, "scores")
 
 
 def trending_job(job: Job, raw: DataFrame, delay: str = DELAY, processing_time: bool = False) -> runner.RunResult:
@@ -99,32 +116,25 @@ def trending_job(job: Job, raw: DataFrame, delay: str = DELAY, processing_time:
         df = scores.trending_metrics(posts, job.clock_stream(), 30, 2, delay, time_col="processed_at")
     else:
         df = scores.trending_metrics(posts, job.clock_stream(), 30, 2, delay)
-    with runner.session_conf(job.spark, job.settings()):
-        q = runner.start_parquet(df, job.path("scores"), job.path("checkpoint"), name=job.name)
-    return job.record(runner.run_available(q))
+    return job.start(df, "scores")
 
 
 def keyword_job(job: Job, raw: DataFrame, regex: str | None, delay: str = DELAY) -> runner.RunResult:
     """Per-second tag volume of keyword-matching posts, appended to ``scores``."""
     df = scores.keyword_tag_scores(posts_of(raw), job.clock_stream(), regex, 1, delay)
-    with runner.session_conf(job.spark, job.settings()):
-        q = runner.start_parquet(df, job.path("scores"), job.path("checkpoint"), name=job.name)
-    return job.record(runner.run_available(q))
+    return job.start(df, "scores")
 
 
 def capture_job(job: Job, raw: DataFrame, prefix: str = "cap") -> runner.RunResult:
     """Archive every record whole under ``<prefix>-<batch end ms>``, by arrival batch."""
     end = batch_end("received_at", BATCH_SECONDS)
     df = raw.withColumn("batch_time", F.timestamp_seconds(end)).withColumn("batch_dir", batch_dir_name(prefix, end))
-    q = runner.start_parquet(df, job.path("archive"), job.path("checkpoint"), partition_by=["batch_dir"], name=job.name)
-    return job.record(runner.run_available(q))
+    return job.start(df, "archive", partition_by=["batch_dir"], stateful=False)
 
 
 def dedup_job(job: Job, raw: DataFrame) -> runner.RunResult:
     """The first arrival of every post id, appended to ``posts``; seen ids live in the checkpoint."""
-    with runner.session_conf(job.spark, job.settings()):
-        q = runner.start_parquet(first_arrivals(raw), job.path("posts"), job.path("checkpoint"), name=job.name)
-    return job.record(runner.run_available(q))
+    return job.start(first_arrivals(raw), "posts")
 
 
 def landed_job(job: Job, lines: DataFrame) -> runner.RunResult:
@@ -132,8 +142,7 @@ def landed_job(job: Job, lines: DataFrame) -> runner.RunResult:
     checked = landed.check_lines(lines).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     )
-    q = runner.start_parquet(checked, job.path("checked"), job.path("checkpoint"), partition_by=["outcome"], name=job.name)
-    return job.record(runner.run_available(q))
+    return job.start(checked, "checked", partition_by=["outcome"], stateful=False)
 
 
 # --- Runs over a table folder ----------------------------------------------
@@ -156,7 +165,7 @@ def post_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = Job(spark, "post_stream_ingest")
     raw = feed_stream(spark, tables_dir).withWatermark("created_at", DELAY)
     flat = extract.flatten_posts(raw, ["received_at", "lang", "source"])
-    job.record(runner.run_available(runner.start_parquet(flat, job.path("posts"), job.path("checkpoint"))))
+    job.start(flat, "posts", stateful=False)
     return spark.read.parquet(job.path("posts")).select(
         "post_id", "created_at", "received_at", "screen_name", "text", "lang", "source"
     )

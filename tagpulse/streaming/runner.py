@@ -72,9 +72,14 @@ class RunResult:
     progress: list = field(default_factory=list)
 
 
-def run_available(query: StreamingQuery) -> RunResult:
-    """Wait until a query started with ``availableNow`` has processed all input."""
-    query.awaitTermination()
+def run_available(query: StreamingQuery, wait: bool = True) -> RunResult:
+    """Wait until a query started with ``availableNow`` has processed all input.
+
+    With ``wait=False`` (a query that keeps running) the progress so far is
+    returned at once; the query is left running.
+    """
+    if wait:
+        query.awaitTermination()
     result = RunResult()
     for p in query.recentProgress:
         result.batches += 1
@@ -86,14 +91,19 @@ def run_available(query: StreamingQuery) -> RunResult:
 
 
 def start_parquet(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
-                  name: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table, exactly once through its checkpoint."""
+                  name: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream to a Parquet table, exactly once through its checkpoint.
+
+    ``trigger`` takes the arguments of ``DataStreamWriter.trigger``, such as
+    ``{"processingTime": "2 seconds"}`` for a job that keeps running; the
+    default processes what is available and stops.
+    """
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)

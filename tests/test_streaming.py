@@ -152,3 +152,24 @@ def test_state_partitions_follow_the_job_setting(spark, tmp_path):
             assert ops and all(op["numShufflePartitions"] == 3 for op in ops)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_job_keeps_running_with_a_processing_time_trigger(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    _write(spark, feed, [_post(1, 0, "#a #b"), _post(2, 1, "#a")])
+    job = jobs.Job(spark, "test_trigger", root=str(tmp_path / "job"), trigger={"processingTime": "1 second"})
+    jobs.scores_job(job, runner.read_stream(spark, feed, schemas.FEED), 30, 2, delay="0 seconds")
+    (query,) = job.queries
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        _write(spark, feed, [_post(3, 5000, "quiet")])
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {(r.window_end - E0_FEED, r.tag): r.score for r in spark.read.parquet(job.path("scores")).collect()}
+    assert got[(2, "#a")] == 2 and got[(30, "#b")] == 1
+
+
+E0_FEED = int(T0.timestamp())
