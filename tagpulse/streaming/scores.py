@@ -59,10 +59,25 @@ def stamp_processing_time(posts: DataFrame, col: str = "processed_at") -> DataFr
     return posts.withColumn(col, F.current_timestamp())
 
 
-def _ranked_until(spark: SparkSession, board_path: str) -> int | None:
+def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while it has no data files yet."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
     try:
-        done = spark.read.parquet(board_path)
-    except Exception:
+        return spark.read.parquet(path)
+    except Exception as err:
+        # A sink that has committed no file yet has no schema to read.
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def _ranked_until(spark: SparkSession, board_path: str) -> int | None:
+    done = _table_or_none(spark, board_path)
+    if done is None:
         return None
     return done.agg(F.max("window_end")).first()[0]
 
@@ -71,10 +86,14 @@ def rank_completed(spark: SparkSession, scores_path: str, board_path: str, k: in
                    score: str = "score", key: str = "tag") -> DataFrame:
     """Rank the completed windows of a score table not ranked before; append their top ``k``.
 
-    Returns the rows appended.  Running it again with no new windows appends
-    nothing, so the step can be repeated after any failure.
+    Returns the rows appended (None when the score table has no data yet).
+    Running it again with no new windows appends nothing, so the step can be
+    repeated after any failure.
     """
-    scores = spark.read.parquet(scores_path).select("window_end", key, F.col(score).alias("score"))
+    table = _table_or_none(spark, scores_path)
+    if table is None:
+        return None
+    scores = table.select("window_end", key, F.col(score).alias("score"))
     last = _ranked_until(spark, board_path)
     if last is not None:
         scores = scores.where(F.col("window_end") > F.lit(last))

@@ -173,3 +173,18 @@ def test_job_keeps_running_with_a_processing_time_trigger(spark, tmp_path):
 
 
 E0_FEED = int(T0.timestamp())
+
+
+def test_ranking_waits_for_the_first_completed_window(spark, tmp_path):
+    from tagpulse.streaming import scores
+
+    feed = str(tmp_path / "feed")
+    _write(spark, feed, [_post(1, 0, "#a")])
+    job = jobs.Job(spark, "test_empty", root=str(tmp_path / "job"))
+    jobs.scores_job(job, runner.read_stream(spark, feed, schemas.FEED), 30, 2, delay="1 hour")
+    first = scores.rank_completed(spark, job.path("scores"), job.path("board"), 10)
+    assert first is None or first.count() == 0
+    job.close_input()
+    jobs.scores_job(job, runner.read_stream(spark, feed, schemas.FEED), 30, 2, delay="1 hour")
+    assert scores.rank_completed(spark, job.path("scores"), job.path("board"), 10).count() == 15
+    assert scores.rank_completed(spark, job.path("scores"), job.path("board"), 10).count() == 0
