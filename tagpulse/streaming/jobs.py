@@ -213,15 +213,22 @@ METRICS = [
 
 
 def trending_boards(spark: SparkSession, scores_path: str, k: int = 10) -> tuple[DataFrame, DataFrame]:
-    """Leaderboards of the three metrics with totals, and their report lines."""
+    """Leaderboards of the three metrics with totals, and their report lines.
+
+    The distinct-tag total of a window is the same for every metric, so it
+    is counted once and joined to each metric's top ``k``.
+    """
+    from tagpulse.operators.windows import window_totals
+
     metrics = spark.read.parquet(scores_path)
+    totals = window_totals(metrics)
     boards, lines = [], []
     for metric, header, entry in METRICS:
         s = metrics.select("window_end", "tag", F.col(metric).alias("score"))
-        board = ranking.top_k_with_totals(s, k).withColumn("metric", F.lit(metric))
+        board = ranking.rank_within(s, ["window_end"], k=k).join(totals, "window_end").withColumn("metric", F.lit(metric))
         boards.append(board.select("metric", "window_end", "rank", "tag", "score", "total"))
-        totals = board.select("metric", "window_end", "total").distinct()
-        lines.append(report.report_lines(board, totals, header, entry, extra=["metric"]))
+        metric_totals = totals.withColumn("metric", F.lit(metric))
+        lines.append(report.report_lines(board, metric_totals, header, entry, extra=["metric"]))
     union = boards[0].unionByName(boards[1]).unionByName(boards[2])
     all_lines = lines[0].unionByName(lines[1]).unionByName(lines[2])
     return union, all_lines

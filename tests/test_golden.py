@@ -116,6 +116,7 @@ def test_all_time_top(posts):
 
 
 def test_keyword_and_publish(spark, raw, posts):
+    # A made-up keyword list: one padded keyword, one empty, one null.
     lists = spark.createDataFrame(
         [(1, "publish", " launch ", T0, None), (2, "publish", "", T0, None), (3, "publish", None, T0, None)],
         schemas.KEYWORD_LIST,
