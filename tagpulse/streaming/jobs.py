@@ -25,7 +25,7 @@ DELAY = "5 hours"
 
 def feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """``feed_posts`` of a table folder read as a stream with the declared feed schema."""
-    return runner.read_stream(spark, tables_dir, schemas.FEED, "feed_posts.parquet", max_files)
+    return runner.table_stream(spark, tables_dir, "feed_posts", schemas.FEED, max_files)
 
 
 class Job:
@@ -323,7 +323,7 @@ def feed_redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    return runner.read_stream(spark, tables_dir, schemas.LANDED_LINE, "landed_lines.parquet", max_files)
+    return runner.table_stream(spark, tables_dir, "landed_lines", schemas.LANDED_LINE, max_files)
 
 
 def landed_posts_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,24 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, file_glob:
     return reader.parquet(path)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
+                 max_files: int | None = None) -> DataFrame:
+    """Table ``name`` of a table folder as a file stream.
+
+    A table stored as a folder of part files (the usual layout on a cluster)
+    is streamed from that folder; a table stored as a single file is
+    streamed from the table folder with a file-name filter, because a file
+    stream reads folders, not files.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return read_stream(spark, path, schema, None, max_files)
+    return read_stream(spark, tables_dir, schema, f"{name}.parquet", max_files)
+
+
 def clock_stream(spark: SparkSession, clock_dir: str) -> DataFrame:
     return spark.readStream.schema(CLOCK_SCHEMA).parquet(clock_dir)
 

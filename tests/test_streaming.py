@@ -188,3 +188,14 @@ def test_ranking_waits_for_the_first_completed_window(spark, tmp_path):
     jobs.scores_job(job, runner.read_stream(spark, feed, schemas.FEED), 30, 2, delay="1 hour")
     assert scores.rank_completed(spark, job.path("scores"), job.path("board"), 10).count() == 15
     assert scores.rank_completed(spark, job.path("scores"), job.path("board"), 10).count() == 0
+
+
+def test_tables_stored_as_folders_stream_whole(spark, tmp_path):
+    source = tables_dir("sf0.001")
+    folder = str(tmp_path / "tables")
+    feed = spark.read.parquet(f"{source}/feed_posts.parquet")
+    feed.repartition(4).write.parquet(f"{folder}/feed_posts.parquet")
+    got = jobs.stream_sliding_scores(spark, folder)
+    want = jobs.stream_sliding_scores(spark, source)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
