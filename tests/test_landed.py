@@ -13,7 +13,7 @@ def test_quarantine_matches_reference_sql(spark, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_valid_posts_match_reference_sql(spark, scale):
     folder = tables_dir(scale)
-    compare_with_sql(landed_queries.landed_posts(spark, folder), reference.sql("landed_posts_ingest"), folder)
+    compare_with_sql(landed_queries.landed_posts(spark, folder), reference.sql("landed_posts"), folder)
 
 
 def test_valid_and_rejected_cover_every_line(spark):
