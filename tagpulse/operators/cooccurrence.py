@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.operators import windows
+from tagpulse.operators.components import connected_components
 from tagpulse.operators.extract import distinct_tag_arrays
 
 
@@ -113,54 +114,6 @@ def neighbour_volume(posts: DataFrame, volume: DataFrame, slide: int, time_col:
     )
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its connected component.
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then jumps to its label's
-    label.  Labels only decrease and the loop stops when none changes, so
-    the result is exact; pointer jumping makes the rounds grow with the log
-    of the component's diameter in practice.  Every step is a join or a min
-    aggregate with map-side combining, so a hub node of huge degree is
-    combined before the shuffle.  Each round is checkpointed to cut lineage.
-
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``.
-    Returns (node, component).
-    """
-    both = _undirected(edges).where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        merged = (
-            labels.select("node", F.col("label").alias("offer"))
-            .unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("offer").alias("label"))
-        )
-        jumped = (
-            merged.alias("m")
-            .join(merged.alias("p"), F.col("m.label") == F.col("p.node"), "left")
-            .select(
-                F.col("m.node").alias("node"),
-                F.least(F.col("m.label"), F.coalesce(F.col("p.label"), F.col("m.label"))).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def tag_components(posts: DataFrame) -> DataFrame:
     """Connected clusters of the graph linking tags used in one post.
 
@@ -174,6 +127,9 @@ def tag_components(posts: DataFrame) -> DataFrame:
     edges = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).select("src", "dst")
     nodes = tagged.select(F.explode("tags").alias("node"))
     nodes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).select("node")
-    labelled = connected_components(nodes, edges)
+    linked = connected_components(edges)
+    labelled = nodes.join(linked, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
     return labelled.join(sizes, "component").select(F.col("node").alias("tag"), "component", "size")

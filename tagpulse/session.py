@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -32,9 +33,10 @@ def build_session(app_name: str = "tagpulse", master: str | None = None) -> Spar
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
-    The folder comes from ``spark.checkpoint.dir``.  Only when the session has
-    none (a local run) is a fresh local folder created and set, so that
-    ``DataFrame.checkpoint`` and streaming checkpoints have somewhere to go.
+    The folder comes from ``spark.checkpoint.dir``.  Only a local run that has
+    none gets a fresh local folder, so that ``DataFrame.checkpoint`` and
+    streaming checkpoints have somewhere to go.  On a cluster each machine
+    would write to its own disk, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +44,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return _parent_of_context_dir(current)
     configured = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of {sc.master} share")
         configured = tempfile.mkdtemp(prefix="tagpulse-ckpt-")
     sc.setCheckpointDir(configured)
     return configured
@@ -61,12 +65,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path:
-        return path
-    return None
