@@ -140,7 +140,7 @@ def pack_documents(docs: DataFrame, encoder: WordEncoder, end_id: int, capacity:
             tails.clear()
 
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
+            texts = (text.as_py() for text in batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), shared.value.encode(texts)):
                 ids += end
                 total = len(ids) // 4
@@ -154,7 +154,7 @@ def pack_documents(docs: DataFrame, encoder: WordEncoder, end_id: int, capacity:
                 if tail_ids >= SEQUENCES_PER_RUN * capacity:
                     pack_tails()
                     tail_ids = 0
-                if len(rows) >= 2000:
+                if len(rows) >= 500:
                     yield emit()
         pack_tails()
         yield emit()

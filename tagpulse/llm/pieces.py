@@ -27,8 +27,8 @@ SPACE, LITERAL = "▁", "\udfff"
 #: A text's words are cut in one of so many ways, chosen by its id, which lets a worker remember them.
 WAYS = 2
 
-#: Words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Words that a worker remembers: the first it meets, which include the common ones.
+REMEMBERED_WORDS = 300_000
 
 
 class PieceModel:
@@ -105,13 +105,13 @@ class PieceModel:
             return np.empty(0, np.int32)
         if self._pieces is None:
             self._load()
-        if len(self._words[way]) > REMEMBERED_WORDS // WAYS:
-            self._words[way].clear()
         known, found = self._words[way], []
         for word in re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE)):
             ids = known.get(word)
             if ids is None:
-                ids = known[word] = self._merge(word, way)
+                ids = self._merge(word, way)
+                if len(known) < REMEMBERED_WORDS // WAYS:
+                    known[word] = ids
             found.append(ids)
         return np.frombuffer(b"".join(found), "<i4")
 

@@ -75,7 +75,7 @@ def write_token_file(docs: DataFrame, encoder: WordEncoder, end_id: int, vocabul
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names=names)
 
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
+            texts = (text.as_py() for text in batch.column("text"))
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), shared.value.encode(texts)):
                 doc_ids.append(doc_id)
                 held += (ids, end)

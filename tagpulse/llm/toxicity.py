@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,8 @@ MARGINS = 8
 #: A word that takes at most so many bytes is one that the toxic dictionary knows whole.
 KNOWN_BYTES = 4
 
-#: Words whose margin a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose margin a worker remembers: the first it meets, which include the common ones.
+REMEMBERED_WORDS = 400_000
 
 
 def _words(text: str) -> set[bytes]:
@@ -100,16 +101,16 @@ class CompressionClassifier:
             found = min(max(ordinary - toxic, 0), MARGINS - 1)
             if found and toxic - self._least <= KNOWN_BYTES:
                 found += MARGINS
-            self._margins[word] = found
+            if len(self._margins) < REMEMBERED_WORDS:
+                self._margins[word] = found
         return found
 
-    def _features(self, texts: list[str]) -> np.ndarray:
-        counts = np.zeros((len(texts), 2 * MARGINS))
-        for row, text in zip(counts, texts):
-            if len(self._margins) > REMEMBERED_WORDS:
-                self._margins.clear()
-            for margin, times in Counter(map(self.margin, _words(text))).items():
-                row[margin] = times
+    def _features(self, texts: Iterable[str | None]) -> np.ndarray:
+        counts = []
+        for text in texts:
+            margins = Counter(map(self.margin, _words(text or "")))
+            counts.append([margins[margin] for margin in range(2 * MARGINS)])
+        counts = np.array(counts, float).reshape(-1, 2 * MARGINS)
         words = counts.sum(axis=1, keepdims=True)
         saved = counts[:, 1:]
         return np.hstack([np.log1p(saved), 100 * saved / (words + 20), np.log1p(words)])
@@ -133,10 +134,10 @@ class CompressionClassifier:
             weights += step * towards
         self.weights = weights
 
-    def score(self, texts: list[str]) -> np.ndarray:
-        """The probability that each text is toxic."""
-        if self.weights is None or not texts:
-            return np.zeros(len(texts))
+    def score(self, texts: Iterable[str | None]) -> np.ndarray:
+        """The probability that each text is toxic; a null text counts as empty."""
+        if self.weights is None:
+            return np.array([0.0 for _ in texts])
         known = (self._features(texts) - self.centre) / self.scale
         return 1 / (1 + np.exp(-np.clip(known @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
@@ -168,7 +169,7 @@ def toxicity(docs: DataFrame, classifier: CompressionClassifier, text: str = "te
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score([t or "" for t in texts.to_pylist()]), pa.float64())
+        return pa.array(shared.value.score(text.as_py() for text in texts), pa.float64())
 
     return score(text)
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 #: Texts are split into words in groups of about so many characters, which bounds the words in memory.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 500_000
 
-#: Words that a worker remembers before it starts afresh (about 0.2 GB).
-REMEMBERED_WORDS = 1_000_000
+#: Words that a worker remembers: the first it meets, which include the common ones (about 50 MB).
+REMEMBERED_WORDS = 250_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -56,23 +57,27 @@ class WordEncoder:
             return [first, *rest]
         return text.split(" ")
 
-    def _learn(self, words: set[str], known: dict[str, bytes], prefix: str) -> None:
+    def _learn(self, words: set[str], known: dict[str, bytes], prefix: str) -> list[str]:
+        """Adds the ids of ``words`` to ``known`` and returns those that were new."""
         import numpy as np
 
         new = [w for w in words if w not in known]
         encoded = self._model.encode_batch_fast([prefix + w for w in new], add_special_tokens=False)
         for word, found in zip(new, encoded):
             known[word] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        found, start, chars = [], 0, 0
-        for stop, text in enumerate(texts, 1):
-            chars += len(text)
-            if chars >= GROUP_CHARS or stop == len(texts):
-                found += self._encode_group(texts[start:stop])
-                start, chars = stop, 0
-        return found
+        return new
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text in turn; a null text counts as empty."""
+        group, chars = [], 0
+        for text in texts:
+            group.append(text or "")
+            chars += len(group[-1])
+            if chars >= GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, chars = [], 0
+        if group:
+            yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         if self._model is None:
@@ -81,10 +86,14 @@ class WordEncoder:
 
             self._model = Tokenizer.from_str(self.definition)
             self._model.encode_special_tokens = True
-        if self._later is None or len(self._later) + len(self._first) > self.remembered:
             self._first, self._later = {}, {}
         split = [self._split(text) for text in texts]
-        self._learn({words[0] for words in split}, self._first, "")
-        self._learn(set(chain.from_iterable(split)), self._later, "" if self.drops_spaces else " ")
+        begun = self._learn({text[0] for text in split}, self._first, "")
+        new = self._learn(set(chain.from_iterable(split)), self._later, "" if self.drops_spaces else " ")
         get = self._later.__getitem__
-        return [self._first[words[0]] + b"".join(map(get, words[1:])) for words in split]
+        found = [self._first[text[0]] + b"".join(map(get, text[1:])) for text in split]
+        for known, added in ((self._first, begun), (self._later, new)):
+            if len(known) > self.remembered:
+                for word in added:
+                    del known[word]
+        return found
