@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -59,12 +60,10 @@ class WordEncoder:
 
     def _learn(self, words: set[str], known: dict[str, bytes], prefix: str) -> list[str]:
         """Adds the ids of ``words`` to ``known`` and returns those that were new."""
-        import numpy as np
-
         new = [w for w in words if w not in known]
         encoded = self._model.encode_batch_fast([prefix + w for w in new], add_special_tokens=False)
         for word, found in zip(new, encoded):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+            known[word] = array("I", found.ids).tobytes()
         return new
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
