@@ -6,6 +6,7 @@ Python code.  A line is a valid post when, with white space around it
 ignored, it is a JSON object without a ``delete`` or ``limit`` member, its
 ``id`` is a JSON integer within signed 64 bits and its ``created_at`` is a
 string of the form ``EEE MMM dd HH:mm:ss +0000 yyyy`` (English names, UTC).
+The day's name need not fit the date: the date alone fixes the time.
 """
 
 from __future__ import annotations
@@ -30,6 +31,17 @@ def trimmed(line: Column) -> Column:
     return F.regexp_replace(line, r"^\s+|\s+$", "")
 
 
+def only_value(text: Column) -> Column:
+    """The variant that ``text`` holds, or null if it isn't one complete JSON value and nothing else.
+
+    The parser stops after the first value.  Whatever follows it breaks
+    either a list or an object that is put around the text.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_list.isNotNull(), F.variant_get(in_object, "$.v", "variant"))
+
+
 def member(v: Column, path: str) -> Column:
     """A member of a variant as a variant; SQL null when missing."""
     return F.variant_get(v, path, "variant")

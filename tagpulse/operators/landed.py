@@ -15,9 +15,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Columns: file_name, line_no, line, reason, post_id, created_at,
     screen_name, text, followers_count.  Each line is judged on its own, so
     this is a narrow transformation that streams as well as it batches.
+    An object may repeat a member name; its last value counts.  The session
+    is set to allow that, as the setting is read when the result runs.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = J.trimmed(F.col("line"))
-    v = F.try_parse_json(body)
+    v = J.only_value(body)
     parsed = lines.select("file_name", "line_no", "line", body.alias("_body"), v.alias("_v"))
     vv = F.col("_v")
     id_v = J.member(vv, "$.id")

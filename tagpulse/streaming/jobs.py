@@ -57,6 +57,9 @@ class Job:
         """Settings for starting the job's stateful queries: RocksDB state, sized partitions."""
         out = dict(runner.ROCKSDB)
         out.update(extra or {})
+        if not self.trigger:
+            # A run that ends reports on all of its micro-batches, not only the latest.
+            out["spark.sql.streaming.numRecentProgressUpdates"] = str(2**31 - 1)
         if self.state_partitions:
             out["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return out
@@ -73,7 +76,7 @@ class Job:
     def start(self, df: DataFrame, part: str, partition_by: list[str] | None = None,
               stateful: bool = True) -> runner.RunResult:
         """Start one query writing ``df`` to table ``part``; wait for it unless it keeps running."""
-        settings = self.settings() if stateful else {}
+        settings = self.settings()
         with runner.session_conf(self.spark, settings):
             q = runner.start_parquet(df, self.path(part), self.path("checkpoint"), partition_by=partition_by,
                                      name=self.name, trigger=self.trigger)
@@ -187,7 +190,7 @@ def stream_leaderboard(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     """Top ``k`` of each completed 30 s window of the feed stream, with totals."""
     job = _scores_run(spark, tables_dir, "stream_leaderboard", 30, 2)
     scores.rank_completed(spark, job.path("scores"), job.path("leaderboard"), k)
-    return spark.read.parquet(job.path("leaderboard")).select("window_end", "rank", "tag", "score", "total")
+    return scores.read_board(spark, job.path("leaderboard")).select("window_end", "rank", "tag", "score", "total")
 
 
 def stream_checkpoint_resume(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -202,7 +205,7 @@ def stream_checkpoint_resume(spark: SparkSession, tables_dir: str, k: int = 10)
             job.close_input()
         scores_job(job, feed_stream(spark, tables_dir, max_files=1), 30, 2)
         scores.rank_completed(spark, job.path("scores"), job.path("leaderboard"), k)
-    return spark.read.parquet(job.path("leaderboard")).select("window_end", "rank", "tag", "score", "total")
+    return scores.read_board(spark, job.path("leaderboard")).select("window_end", "rank", "tag", "score", "total")
 
 
 METRICS = [
@@ -282,7 +285,7 @@ def keyword_top_tags(spark: SparkSession, tables_dir: str, stream: str = "publis
     job.close_input()
     keyword_job(job, feed_stream(spark, tables_dir), regex)
     scores.rank_completed(spark, job.path("scores"), job.path("leaderboard"), k)
-    board = spark.read.parquet(job.path("leaderboard"))
+    board = scores.read_board(spark, job.path("leaderboard"))
     records = topic.topic_records(board).join(board.select("window_end", "rank", "total"), ["window_end", "rank"])
     if topic_format == "kafka":
         topic.publish(records, "kafka", options=topic_options)

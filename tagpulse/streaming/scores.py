@@ -5,7 +5,7 @@ Scores are computed by a stateful streaming query in append mode: each
 end, to a Parquet table whose commit log makes the write exactly once.
 Ranking needs every row of a window, which append mode delivers together,
 so the leaderboard step ranks the windows of that table that it has not
-ranked yet and appends them, each window in one write.  Completed windows
+ranked yet and adds them in a step that counts once complete.  Completed windows
 arrive in window order (the watermark only moves forward), so "not ranked
 yet" is simply "later than the last ranked window".
 """
@@ -75,28 +75,44 @@ def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _ranked_until(spark: SparkSession, board_path: str) -> int | None:
-    done = _table_or_none(spark, board_path)
-    if done is None:
-        return None
-    return done.agg(F.max("window_end")).first()[0]
+def _steps(spark: SparkSession, board_path: str) -> dict[int, bool]:
+    """The numbered steps of a board, and whether each was written to its end."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(board_path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return {}
+    steps = [status.getPath() for status in fs.listStatus(folder) if status.getPath().getName().startswith("step-")]
+    return {int(path.getName()[5:]): fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) for path in steps}
+
+
+def read_board(spark: SparkSession, board_path: str) -> DataFrame | None:
+    """All ranked windows of a board, each once; None before the first step.
+
+    A step that a crash left half-written is passed over.
+    """
+    whole = [f"{board_path}/step-{number}" for number, done in sorted(_steps(spark, board_path).items()) if done]
+    return spark.read.parquet(*whole) if whole else None
 
 
 def rank_completed(spark: SparkSession, scores_path: str, board_path: str, k: int,
-                   score: str = "score", key: str = "tag") -> DataFrame:
-    """Rank the completed windows of a score table not ranked before; append their top ``k``.
+                   score: str = "score", key: str = "tag") -> DataFrame | None:
+    """Rank the completed windows of a score table not ranked before; add their top ``k`` to the board.
 
-    Returns the rows appended (None when the score table has no data yet).
-    Running it again with no new windows appends nothing, so the step can be
-    repeated after any failure.
+    Returns the rows added (None when the score table has no data yet).  Each
+    call writes a step of its own, which counts only once it is complete: a
+    call after a crash ranks the same windows again, and one without new
+    windows adds none.
     """
     table = _table_or_none(spark, scores_path)
     if table is None:
         return None
     scores = table.select("window_end", key, F.col(score).alias("score"))
-    last = _ranked_until(spark, board_path)
+    ranked = read_board(spark, board_path)
+    last = ranked.agg(F.max("window_end")).first()[0] if ranked is not None else None
     if last is not None:
         scores = scores.where(F.col("window_end") > F.lit(last))
+    step = f"{board_path}/step-{max(_steps(spark, board_path), default=-1) + 1}"
     board = ranking.top_k_with_totals(scores, k, key=key).select("window_end", "rank", key, "score", "total")
-    board.write.mode("append").parquet(board_path)
-    return board
+    board.write.parquet(step)
+    return spark.read.parquet(step)

@@ -34,6 +34,7 @@ def test_reasons_on_made_up_lines(spark):
         ("  \r", "blank"),
         ('{"id": 1, "created_at": "' + ok_time, "malformed"),
         ("[1, 2]", "malformed"),
+        *((f'{{"id": 7, "created_at": "{ok_time}"}}{rest}', "malformed") for rest in (" x", "{}", "]", "}", ', {}', ', "x": 2', ",")),
         ('{"delete": {"status": {"id": 1}}}', "notice"),
         ('{"limit": {"track": 3}, "id": 1, "created_at": "' + ok_time + '"}', "notice"),
         ('{"created_at": "' + ok_time + '"}', "missing_id"),
@@ -45,16 +46,18 @@ def test_reasons_on_made_up_lines(spark):
         ('{"id": 7, "created_at": "2024-03-04T00:00:05Z"}', "bad_time"),
         ('{"id": 7, "created_at": 1709510405}', "bad_time"),
         ('{"id": 7, "created_at": "Mon Mar 04 00:00:05 +0100 2024"}', "bad_time"),
+        ('{"id": 6, "id": 7, "x": 1, "x": 2, "created_at": "Tue' + ok_time[3:] + '"}', None),
         ('{"id": -9223372036854775808, "created_at": "' + ok_time + '", "text": 5, "user": null}', None),
         ('  {"id": 7, "created_at": "' + ok_time + '", "text": "caf\\u00e9 \\ud83d\\ude00"}\r', None),
     ]
     df = spark.createDataFrame([("f", i, None, line) for i, (line, _) in enumerate(cases)],
                                "file_name string, line_no long, landed_at timestamp, line string")
     got = {r.line_no: r for r in landed.check_lines(df).collect()}
+    last = len(cases) - 1
     for i, (_, reason) in enumerate(cases):
         assert got[i].reason == reason, (i, cases[i], got[i].reason)
-    assert got[14].post_id == -9223372036854775808 and got[14].text is None and got[14].screen_name is None
-    assert got[15].text == "café 😀"
+    assert got[last - 1].post_id == -9223372036854775808 and got[last - 1].text is None and got[last - 1].screen_name is None
+    assert got[last].text == "café 😀"
 
 
 @pytest.mark.parametrize("name", ["landed_posts_ingest", "window_top_k", "late_post_audit", "replay_ticks"])
