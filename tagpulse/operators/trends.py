@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,20 @@ def sliding_velocity(panes: DataFrame, size: int, slide: int, key: str = "tag")
         - F.when(F.col("window_end") == F.col("pane") + F.lit(size), F.col("n")).otherwise(F.lit(0))
     )
     return spread.groupBy("window_end", key).agg(F.sum(delta).cast("bigint").alias("velocity"))
+
+
+def episodes(board: DataFrame, slide: int) -> DataFrame:
+    """Unbroken stretches of each tag on a leaderboard (window_end, rank, tag, score), windows ``slide`` s apart.
+
+    Within a stretch, the window's end less ``slide`` times the entry's
+    number is constant, which tells stretches apart.
+    """
+    number = F.row_number().over(Window.partitionBy("tag").orderBy("window_end"))
+    stretches = board.withColumn("_stretch", F.col("window_end") - number * slide)
+    return stretches.groupBy("tag", "_stretch").agg(
+        F.min("window_end").alias("first_window_end"),
+        F.max("window_end").alias("last_window_end"),
+        F.count(F.lit(1)).alias("windows"),
+        F.min("rank").alias("best_rank"),
+        F.max("score").alias("peak_score"),
+    ).drop("_stretch")

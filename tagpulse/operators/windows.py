@@ -184,6 +184,22 @@ def sliding_exact_users(occ: DataFrame, size: int, slide: int, time_col: str = "
     return finish(counted, "tag", {"score": F.col("n")})
 
 
+def sliding_reach(occ: DataFrame, size: int, slide: int, time_col: str = "created_at") -> DataFrame:
+    """Summed followers of the distinct authors per (window, tag): (window_end, tag, score).
+
+    An author counts once per window, with the most followers seen on the
+    window's posts.  Authors are reduced per pane first, and every level but
+    the last is keyed by the author, so a hot tag is spread over many tasks.
+    """
+    check_sizes(size, slide)
+    most = F.max("followers_count").alias("followers_count")
+    keys = ["tag", "screen_name"]
+    per_pane = _timed(occ, time_col).groupBy(pane(time_col, slide, occ.isStreaming), *keys).agg(most)
+    per_author = by_window(per_pane, size, slide, keys).agg(most)
+    reach = F.sum(F.when(F.col("screen_name").isNotNull(), F.coalesce("followers_count", F.lit(0))).otherwise(0))
+    return finish(per_author.groupBy("win", "tag").agg(reach.alias("n")), "tag", {"score": F.col("n")})
+
+
 def sliding_approx_distinct(
     rows: DataFrame, key: str | None, value: str, size: int, slide: int,
     time_col: str = "created_at", out: str = "estimate", lg_k: int = 12,

@@ -164,6 +164,15 @@ def exact_user_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _leaderboard(tag_exact_users_30s(spark, tables_dir))
 
 
+def author_reach_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 tags per window by reach: the summed followers of their distinct authors."""
+    posts = extract.flatten_posts(
+        read_feed(spark, tables_dir).withColumn("followers_count", F.col("user.followers_count")), ["followers_count"]
+    )
+    occ = extract.occurrences(posts, ["created_at", "screen_name", "followers_count"])
+    return _leaderboard(windows.sliding_reach(occ, SIZE, SLIDE))
+
+
 # Queries of this module that run over a folder of tables.
 QUERIES = (
     "tag_arrays",
@@ -188,4 +197,5 @@ QUERIES = (
     "unique_user_leaderboard",
     "activeness_leaderboard",
     "exact_user_leaderboard",
+    "author_reach_leaderboard",
 )

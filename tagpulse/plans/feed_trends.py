@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators import (
-    batches, cooccurrence, extract, keywords, lateness, ranking, sketches, trends, windows,
+    batches, cooccurrence, extract, keywords, lateness, ranking, sketches, threads, trends, windows,
 )
-from tagpulse.plans.feed_scores import SIZE, SLIDE, TOP, _posts, tag_volume_30s
+from tagpulse.plans.feed_scores import SIZE, SLIDE, TOP, _posts, tag_volume_30s, window_top_k
 from tagpulse.session import new_run_dir
 from tagpulse.sources import report, topic
 from tagpulse.sources.tables import read_feed, read_keyword_lists
@@ -124,6 +124,16 @@ def late_post_audit(spark: SparkSession, tables_dir: str, delay_seconds: int = 6
     return lateness.late_rows(read_feed(spark, tables_dir), delay_seconds)
 
 
+def trending_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each tag stayed on the top-10 volume board without a break."""
+    return trends.episodes(window_top_k(spark, tables_dir), SLIDE)
+
+
+def reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's replies gathered into conversation threads."""
+    return threads.reply_threads(read_feed(spark, tables_dir))
+
+
 # Queries of this module that run over a folder of tables.
 QUERIES = (
     "tag_velocity",
@@ -141,4 +151,6 @@ QUERIES = (
     "batch_counts",
     "ingest_rate",
     "late_post_audit",
+    "trending_episodes",
+    "reply_threads",
 )

@@ -8,6 +8,7 @@ EXACT = [
     "tag_velocity", "trending_risers", "tag_cooccurrence_pairs", "tag_first_degree",
     "tag_neighbour_volume", "keyword_filter", "multi_keyword_top_tags", "topic_publish",
     "leaderboard_report", "arrival_clock_top_tags", "batch_counts", "ingest_rate", "late_post_audit",
+    "trending_episodes",
 ]
 
 
@@ -134,3 +135,33 @@ def test_first_degree_from_links_equals_from_pair_counts(spark):
     b = cooccurrence.first_degree(cooccurrence.sliding_pair_counts(posts, 30, 2))
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reply_threads_match_union_find(spark, scale):
+    folder = tables_dir(scale)
+    rows = duck_for(folder).execute(
+        'SELECT id, in_reply_to_status_id, "user".screen_name, epoch_us(created_at) FROM feed_posts'
+    ).fetchall()
+    links = [(a, b) for a, b, _, _ in rows if b is not None]
+    parent = {node: node for link in links for node in link}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        low, high = sorted((find(a), find(b)))
+        parent[high] = low
+    want = {}
+    for post, _, author, at in rows:
+        if post in parent:
+            posts, authors, times = want.setdefault(find(post), (set(), set(), set()))
+            posts.add(post)
+            authors.update({author} - {None})
+            times.update({at} - {None})
+    want = {t: (len(p), len(a), min(s, default=None), max(s, default=None)) for t, (p, a, s) in want.items()}
+    found = feed_trends.reply_threads(spark, folder).withColumns({c: F.unix_micros(c) for c in ("first_at", "last_at")})
+    assert {r.thread_id: tuple(r)[1:] for r in found.collect()} == want
