@@ -10,6 +10,7 @@ one, also when a task is repeated.  Every segmentation decodes to the text.
 from __future__ import annotations
 
 import re
+from array import array
 from heapq import heapify, heappop, heappush
 from zlib import crc32
 
@@ -28,7 +29,7 @@ SPACE, LITERAL = "▁", "\udfff"
 WAYS = 2
 
 #: Words that a worker remembers: the first it meets, which include the common ones.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 
 
 class PieceModel:
@@ -67,37 +68,37 @@ class PieceModel:
             self._written[i] = bytes([byte])
         self._words = [{} for _ in range(WAYS)]
 
-    def _skipped(self, merged: str, at: int, way: int) -> bool:
-        return crc32(merged.encode("utf-8", "surrogatepass"), self.seed * 1_000_003 + at * WAYS + way) < self.dropout * 2**32
-
     def _merge(self, word: str, way: int) -> bytes:
         """The ids of a word: the agenda has all pairs that may merge, best first, then from the left."""
-        pieces, n = self._pieces, len(word)
+        find, n = self._pieces.get, len(word)
+        key = crc32(word.encode("utf-8", "surrogatepass"), self.seed * WAYS + way)
+        skipped = int(self.dropout * 2**32)
         end = list(range(1, n + 1))
         begin = list(range(n))  # of the piece that ends before a position
-        agenda = [(found[0], i, i + 1, i + 2) for i in range(n - 1) if (found := pieces.get(word[i : i + 2]))]
+        agenda = [(found[0], i, i + 1, i + 2) for i in range(n - 1) if (found := find(word[i : i + 2]))]
         heapify(agenda)
         while agenda:
             _, left, middle, right = heappop(agenda)
             if end[left] != middle or middle >= n or end[middle] != right:
                 continue
-            if self.dropout and self._skipped(word[left:right], left, way):
+            # A hash of the word, the seed and the place decides whether this merge is skipped.
+            if ((key ^ left * 0x9E3779B1 ^ right * 0x85EBCA6B) * 0xC2B2AE35 >> 13) & 0xFFFFFFFF < skipped:
                 continue
             end[left], end[middle] = right, 0
             begin[right - 1] = left
-            if left and (found := pieces.get(word[(before := begin[left - 1]) : right])):
+            if left and (found := find(word[(before := begin[left - 1]) : right])):
                 heappush(agenda, (found[0], before, left, right))
-            if right < n and (found := pieces.get(word[left : (after := end[right])])):
+            if right < n and (found := find(word[left : (after := end[right])])):
                 heappush(agenda, (found[0], left, right, after))
         ids, at = [], 0
         while at < n:
             piece = word[at : end[at]]
-            if piece in pieces:
-                ids.append(pieces[piece][1])
+            if found := find(piece):
+                ids.append(found[1])
             else:
                 ids += map(self._bytes.__getitem__, piece.replace(LITERAL, SPACE).encode())
             at = end[at]
-        return np.array(ids, "<i4").tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str, way: int = 0) -> np.ndarray:
         """The ids of a whole text; none for an empty one."""
