@@ -2,16 +2,15 @@
 
 A byte-pair model merges the best-scored pair of neighbouring pieces until
 none is left.  Here each candidate merge that comes up is skipped with some
-probability, decided by a keyed hash, so that a model sees a text in varied
-pieces: another seed gives another segmentation, and the same seed the same
-one, also when a task is repeated.  Every segmentation decodes to the text.
+probability, so that a model sees a word in varied pieces, also within one
+text.  The draws come from a generator seeded by the seed and the row's id:
+another seed gives another segmentation, and the same seed the same one, also
+when a task is repeated.  Every segmentation decodes to the text.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
-from heapq import heapify, heappop, heappush
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -22,25 +21,37 @@ from pyspark.sql import functions as F
 from tagpulse.llm import tables
 from tagpulse.llm.wordcache import tokenizer_path
 
-#: How the model writes a space, and what stands for that character if the text itself has it.
-SPACE, LITERAL = "▁", "\udfff"
+#: How the model writes a space.
+SPACE = "▁"
 
-#: A text's words are cut in one of so many ways, chosen by its id, which lets a worker remember them.
-WAYS = 2
+#: Texts are handed to the model in parts of about so many characters, which keeps its agenda of merges short.
+PART_CHARS = 100
 
-#: Words that a worker remembers: the first it meets, which include the common ones.
-REMEMBERED_WORDS = 600_000
+
+def _parts(text: str) -> list[str]:
+    """``text`` cut at single spaces after a word; the model puts the space that is left out before each part."""
+    found, start = [], 0
+    while (cut := text.find(" ", start + PART_CHARS)) >= 0:
+        while text[cut - 1] == " ":
+            cut = text.find(" ", cut + 1)
+            if cut < 0:
+                return [*found, text[start:]]
+        if cut + 1 == len(text):
+            break
+        found.append(text[start:cut])
+        start = cut + 1
+    return [*found, text[start:]]
 
 
 class PieceModel:
     """Encodes and decodes with a byte-pair SentencePiece model that has a piece for every byte.
 
-    Broadcast an instance: a worker then keeps its words from task to task.
+    Broadcast an instance: a worker then loads the model once.
     """
 
     def __init__(self, model: bytes, dropout: float, seed: int):
         self.model, self.dropout, self.seed = model, dropout, seed
-        self._pieces = None
+        self._library = None
         self._load()
 
     @classmethod
@@ -49,7 +60,7 @@ class PieceModel:
             return cls(file.read(), dropout, seed)
 
     def __getstate__(self):
-        return {"model": self.model, "dropout": self.dropout, "seed": self.seed, "_pieces": None}
+        return {"model": self.model, "dropout": self.dropout, "seed": self.seed, "_library": None}
 
     def _load(self) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -57,70 +68,50 @@ class PieceModel:
         read = SentencePieceProcessor(model_proto=self.model)
         ids = range(read.get_piece_size())
         plain = [i for i in ids if not (read.is_control(i) or read.is_unknown(i) or read.is_byte(i) or read.is_unused(i))]
-        self._pieces = {read.id_to_piece(i): (-read.get_score(i), i) for i in plain}
+        self._pieces = {read.id_to_piece(i) for i in plain}
         if any(SPACE in piece.lstrip(SPACE) for piece in self._pieces):
             raise ValueError("pieces of this model run over the end of a word")
         self._bytes = {int(read.id_to_piece(i)[3:-1], 16): i for i in ids if read.is_byte(i)}
-        self._written = [b""] * len(ids)
-        for piece, (_, i) in self._pieces.items():
-            self._written[i] = piece.replace(SPACE, " ").encode()
+        written = [b""] * len(ids)
+        for i in plain:
+            written[i] = read.id_to_piece(i).replace(SPACE, " ").encode()
         for byte, i in self._bytes.items():
-            self._written[i] = bytes([byte])
-        self._words = [{} for _ in range(WAYS)]
-
-    def _merge(self, word: str, way: int) -> bytes:
-        """The ids of a word: the agenda has all pairs that may merge, best first, then from the left."""
-        find, n = self._pieces.get, len(word)
-        key = crc32(word.encode("utf-8", "surrogatepass"), self.seed * WAYS + way)
-        skipped = int(self.dropout * 2**32)
-        end = list(range(1, n + 1))
-        begin = list(range(n))  # of the piece that ends before a position
-        agenda = [(found[0], i, i + 1, i + 2) for i in range(n - 1) if (found := find(word[i : i + 2]))]
-        heapify(agenda)
-        while agenda:
-            _, left, middle, right = heappop(agenda)
-            if end[left] != middle or middle >= n or end[middle] != right:
-                continue
-            # A hash of the word, the seed and the place decides whether this merge is skipped.
-            if ((key ^ left * 0x9E3779B1 ^ right * 0x85EBCA6B) * 0xC2B2AE35 >> 13) & 0xFFFFFFFF < skipped:
-                continue
-            end[left], end[middle] = right, 0
-            begin[right - 1] = left
-            if left and (found := find(word[(before := begin[left - 1]) : right])):
-                heappush(agenda, (found[0], before, left, right))
-            if right < n and (found := find(word[left : (after := end[right])])):
-                heappush(agenda, (found[0], left, right, after))
-        ids, at = [], 0
-        while at < n:
-            piece = word[at : end[at]]
-            if found := find(piece):
-                ids.append(found[1])
-            else:
-                ids += map(self._bytes.__getitem__, piece.replace(LITERAL, SPACE).encode())
-            at = end[at]
-        return array("i", ids).tobytes()
-
-    def encode(self, text: str, way: int = 0) -> np.ndarray:
-        """The ids of a whole text; none for an empty one."""
-        if not text:
-            return np.empty(0, np.int32)
-        if self._pieces is None:
+            written[i] = bytes([byte])
+        self._written = pa.array(written, pa.binary())
+        self._library = read
+
+    def _byte_ids(self, text: str) -> str:
+        return "".join(chr(self._bytes[byte]) for byte in text.encode())
+
+    def encode(self, text: str, key: int = 0) -> np.ndarray:
+        """The ids of a whole text; none for an empty one.  Texts with different keys get draws of their own."""
+        from sentencepiece import set_random_generator_seed
+
+        if self._library is None:
             self._load()
-        known, found = self._words[way], []
-        for word in re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE)):
-            ids = known.get(word)
-            if ids is None:
-                ids = self._merge(word, way)
-                if len(known) < REMEMBERED_WORDS // WAYS:
-                    known[word] = ids
-            found.append(ids)
-        return np.frombuffer(b"".join(found), "<i4")
+        literal = None
+        if SPACE in text:
+            # The model would read this character as a space: another that neither the text nor the model has stands for it.
+            literal = next(c for c in map(chr, range(0x10FFFD, 0xF0000, -1)) if c not in text and c not in self._pieces)
+            text = text.replace(SPACE, literal)
+        # The library encodes a list in a new thread, whose generator starts from this seed; the largest number means none.
+        set_random_generator_seed(min(crc32(key.to_bytes(8, "little", signed=True), self.seed), 2**32 - 2))
+        found = self._library.encode(_parts(text), num_threads=1, enable_sampling=True, nbest_size=-1, alpha=self.dropout)
+        ids = chain.from_iterable(found)
+        if literal:
+            ids = map(ord, "".join(map(chr, ids)).replace(self._byte_ids(literal), self._byte_ids(SPACE)))
+        return np.fromiter(ids, np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` were made of."""
-        if self._pieces is None:
+        if self._library is None:
             self._load()
-        return b"".join(map(self._written.__getitem__, ids.tolist())).decode()[1:]
+        if not len(ids):
+            return ""
+        # Taken one after the other, the pieces' bytes are the text, with a space before it.
+        taken = self._written.take(pa.array(ids))
+        ends = np.frombuffer(taken.buffers()[1], np.int32, len(ids) + 1)
+        return str(memoryview(taken.buffers()[2])[1 : ends[-1]], "utf-8")
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, doc_id: str = "doc_id", text: str = "text") -> Column:
@@ -128,12 +119,12 @@ def encode_pieces(docs: DataFrame, model: PieceModel, doc_id: str = "doc_id", te
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<int>")
-    def encode(ways: pa.Array, texts: pa.Array) -> pa.Array:
-        found = [shared.value.encode(t.as_py() or "", way) for way, t in zip(ways.to_pylist(), texts)]
+    def encode(keys: pa.Array, texts: pa.Array) -> pa.Array:
+        found = [shared.value.encode(t.as_py() or "", key) for key, t in zip(keys.to_pylist(), texts)]
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
 
-    return encode(F.pmod(F.xxhash64(doc_id), F.lit(WAYS)).cast("int"), text)
+    return encode(F.xxhash64(doc_id), text)
 
 
 def decode_pieces(docs: DataFrame, model: PieceModel, ids: str = "ids") -> Column:

@@ -98,3 +98,27 @@ def test_merge_dropout_varies_pieces_but_not_the_text(spark):
     encoded = table.select("doc_id", pieces.encode_pieces(table, one).alias("ids"))
     decoded = {r.doc_id: r.text for r in encoded.select("doc_id", pieces.decode_pieces(encoded, one).alias("text")).collect()}
     assert decoded == {i: text or "" for i, text in enumerate(ODD_TEXTS)}
+
+
+def test_merge_dropout_cuts_a_word_in_many_ways():
+    model = pieces.PieceModel.from_file(tokenizer_path("piece_bpe_32k.model"), dropout=0.1, seed=1)
+    text = " ".join(["international"] * 300)
+
+    def ways(ids):
+        words = "".join(f" {i}" if model.decode(np.array([i, i])).count(" ") else f",{i}" for i in ids.tolist()).split()
+        assert len(words) == 300
+        return set(words)
+
+    found = [model.encode(text, key) for key in (0, 1, -5)]
+    assert all(len(ways(ids)) > 5 for ids in found)
+    assert len({ids.tobytes() for ids in found}) == 3
+    assert [model.encode(text, key).tobytes() for key in (0, 1, -5)] == [ids.tobytes() for ids in found]
+
+
+def test_pieces_of_any_text_decode_to_it():
+    rng = random.Random(3)
+    characters = [" ", " ", "  ", "a", "the", "▁", "\n", "\0", "é", "́", "\ufeff", "\ufffd", "\U0010fffd", "中", "<s>", "<0x41>", "\u3000", "ﬁ"]
+    model = pieces.PieceModel.from_file(tokenizer_path("piece_bpe_32k.model"), dropout=0.2, seed=1)
+    for size in [*range(40), *[400] * 200]:
+        text = "".join(rng.choices(characters, k=size))
+        assert model.decode(model.encode(text)) == text
