@@ -5,9 +5,11 @@ a shingle with weight w, gamma and uniform variates drawn from its hash give
 a level of the weight and a rank; of all shingles in a slot, the one with
 the least rank is the slot's sample.  Two texts have the same sample in a
 slot about as often as their bags overlap (generalised Jaccard similarity:
-the sum of smaller weights over the sum of larger ones).  Shingles are dealt
-to slots by hash, so each is sampled once and not once for every slot.  All
-of it is column expressions inside the row: nothing is shuffled.
+the sum of smaller weights over the sum of larger ones).  A shingle's
+occurrences are dealt to slots in turn, from one picked by its hash, and weigh
+there as many as the slot got: a shingle counts in as many slots as it has
+occurrences, and most are sampled once and not once for every slot.  All of
+it is column expressions inside the row: nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -53,21 +55,34 @@ def shingle_hashes(text: Column) -> Column:
     return _let(words, shingles)
 
 
-def _candidate(shingle: Column, weight: Column) -> Column:
-    """Slot, rank and sample of a weighted shingle in one number that sorts by slot, then rank."""
+def _candidate(shingle: Column, slot: Column, weight: Column) -> Column:
+    """Slot, rank and sample of a shingle weighted for a slot in one number that sorts by slot, then rank."""
+    # Each slot has draws of its own.
+    drawn_from = shingle.bitwiseXOR(F.shiftleft(slot, 57))
+
     def place(r: Column) -> Column:
-        beta = _uniform(F.xxhash64(shingle, F.lit(3)), 0)
+        beta = _uniform(F.xxhash64(drawn_from, F.lit(3)), 0)
 
         def at(level: Column) -> Column:
-            rank = F.ln(_gamma(shingle, 2)) - r * (level - beta + 1)
+            rank = F.ln(_gamma(drawn_from, 2)) - r * (level - beta + 1)
             kept = ((F.greatest(F.least(rank, F.lit(RANK_RANGE)), F.lit(-RANK_RANGE)) + RANK_RANGE) * float(1 << 30))
             sample = F.xxhash64(shingle, level.cast("bigint")).bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1))
-            slot = F.shiftleft(shingle.bitwiseAND(F.lit(SLOTS - 1)), 40 + SAMPLE_BITS)
-            return slot + F.shiftleft(kept.cast("bigint"), SAMPLE_BITS) + sample
+            return F.shiftleft(slot, 40 + SAMPLE_BITS) + F.shiftleft(kept.cast("bigint"), SAMPLE_BITS) + sample
 
         return _let(F.floor(F.ln(weight) / r + beta).cast("double"), at)
 
-    return _let(_gamma(shingle, 1), place)
+    return _let(_gamma(drawn_from, 1), place)
+
+
+def _candidates(shingle: Column, count: Column) -> Column:
+    """The candidates of a shingle that occurs ``count`` times, one for each slot that its occurrences are dealt to."""
+    first = shingle.bitwiseAND(F.lit(SLOTS - 1))
+
+    def dealt(turn: Column) -> Column:
+        weight = F.ceil((count - turn) / SLOTS).cast("double")
+        return _let((first + turn).bitwiseAND(F.lit(SLOTS - 1)), lambda slot: _candidate(shingle, slot, weight))
+
+    return F.transform(F.sequence(F.lit(0), F.least(count, F.lit(SLOTS)) - 1), dealt)
 
 
 def samples(text: Column) -> Column:
@@ -78,9 +93,9 @@ def samples(text: Column) -> Column:
     def weighted(h: Column) -> Column:
         indices = F.sequence(F.lit(0), F.size(h) - 1)
         starts = F.filter(indices, lambda i: (i == 0) | (F.get(h, i) != F.get(h, i - 1)))
-        return _let(starts, lambda s: F.transform(
-            s, lambda i, k: _candidate(F.get(h, i), (F.coalesce(F.get(s, k + 1), F.size(h)) - i).cast("double"))
-        ))
+        return _let(starts, lambda s: F.flatten(F.transform(
+            s, lambda i, k: _candidates(F.get(h, i), F.coalesce(F.get(s, k + 1), F.size(h)) - i)
+        )))
 
     def slot(candidate: Column) -> Column:
         return F.shiftright(candidate, 40 + SAMPLE_BITS)

@@ -159,3 +159,14 @@ def test_fingerprints_estimate_the_overlap_of_shingles(spark):
         assert abs(found[i] - exact) < 0.2
     marks = {r.doc_id: tuple(r.a) for r in rows.collect()}
     assert all((marks[i] == marks[j]) == (bag(texts[i]) == bag(texts[j])) for i, j in combinations(range(7, len(texts)), 2))
+
+
+def test_fingerprints_weigh_repeated_lines(spark):
+    line, *others = (text.split() for text in [sentences(1, words=10)[0], *sentences(2, words=300, seed=8)])
+    texts = [" ".join(line * 50 + other) for other in others] + [" ".join(line * n + others[0]) for n in (10, 500)]
+    bags = [Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4)) for words in map(str.split, texts)]
+    marks = documents(spark, texts).select("doc_id", fingerprints.samples(F.col("text")).alias("a"))
+    first = marks.where("doc_id = 0").select(F.col("a").alias("b"))
+    for row in marks.crossJoin(first).select("doc_id", fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect():
+        exact = sum((bags[0] & bags[row.doc_id]).values()) / sum((bags[0] | bags[row.doc_id]).values())
+        assert abs(row.near - exact) < 0.15
