@@ -22,8 +22,14 @@ from pyspark.sql.types import StringType
 
 from tagpulse.llm import tables
 
-#: Elements whose content is no text of the page.
-HIDDEN = "script|style|template|noscript|iframe|object|svg|math|canvas|select|textarea|head|title|video|audio"
+#: Elements without text of the page that browsers read as raw text, up to their end tag or the end of the page.
+RAW = set("script style noscript iframe textarea title noembed noframes xmp".split())
+
+#: Elements with markup inside that is no text of the page either.  They hide it only if they have an end tag.
+HIDDEN = set("template object svg math canvas select video audio".split())
+
+#: Elements that are empty if their tag ends in a slash, as are those inside them.
+FOREIGN = {"svg", "math"}
 
 #: Elements that do not end a block of text.
 INLINE = set(
@@ -56,9 +62,9 @@ FRAME_SHARE = 0.6
 CONTENT_WORDS = set("article body content entry main post story text".split())
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>",
-    re.S | re.I,
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S
 )
+_RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in RAW}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _UNSEEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
@@ -140,28 +146,57 @@ class _Reader:
         self.open.append(element)
 
 
+def _markup(html: str) -> tuple[list[tuple[int, int, str, str, str]], dict[int, int]]:
+    """All markup of a page as (start, end, slash of an end tag, name, attributes), and which of it hides what follows.
+
+    Raw text belongs to its start tag, which has no name then.  The numbers,
+    from 1, of start tags of hidden elements lead to those of their end tags.
+    """
+    found, ends, at, foreign = [], {}, 0, 0
+    unclosed: dict[str, list[int]] = {tag: [] for tag in HIDDEN}
+    while token := _TOKEN.search(html, at):
+        at, slash, tag, attributes = token.end(), token[1], (token[2] or "").lower(), token[3]
+        if tag in HIDDEN:
+            if slash:
+                if unclosed[tag]:
+                    ends[unclosed[tag].pop()] = len(found) + 1
+                    foreign -= tag in FOREIGN
+            elif not (tag in FOREIGN and attributes.endswith("/")):
+                unclosed[tag].append(len(found) + 1)
+                foreign += tag in FOREIGN
+        elif tag in RAW and not slash and not (foreign and attributes.endswith("/")):
+            end = _RAW_ENDS[tag].search(html, at)
+            at, tag = end.end() if end else len(html), ""
+        found.append((token.start(), at, slash, tag, attributes))
+    return found, ends
+
+
 def read_blocks(html: str) -> list[Block]:
     """The blocks of visible text of a page, in order.  Broken markup is read as far as it can be."""
-    reader, at = _Reader(), 0
-    for number, token in enumerate(_TOKEN.finditer(html), 1):
-        text = html[at : token.start()]
+    reader, at, hidden_to = _Reader(), 0, 0
+    markup, ends = _markup(html)
+    for number, (start, end, slash, tag, attributes) in enumerate(markup, 1):
+        if number <= hidden_to:
+            at = end
+            continue
+        text = html[at:start]
         if text:
             reader.parts.append(text)
             if any(e.tag == "a" for e in reader.open[-4:]):
                 reader.linked += len(text)
-        at = token.end()
-        tag = (token[3] or "").lower()
-        if not tag:
+        at, hidden_to = end, ends.get(number, 0)
+        # All that a head may hold is hidden or empty; other text belongs to the body, with or without the head's end tag.
+        if not tag or tag in HIDDEN or tag in RAW or tag == "head":
             continue
         if tag in INLINE:
             if tag == "br":
                 reader.parts.append("\n")
         else:
             reader.end_block()
-        if token[2]:
+        if slash:
             reader.close(tag)
         else:
-            reader.start(tag, token[4], number)
+            reader.start(tag, attributes, number)
     reader.parts.append(html[at:])
     reader.end_block()
     seen, inside = 0, Counter()

@@ -32,6 +32,17 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert found[2] == ""
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<head><title>T</title><meta charset=utf-8><body>", ""), ("<head><title>T</title>", ""),
+    ("<svg class=icon />", ""), ("<svg><title/><path d='M0'/></svg>", ""), ("<svg><svg></svg>no</svg>", ""),
+    ("<video-js>", "</video-js>"), ("<object-list>", ""), ("<video src=a>", ""), ("<canvas>", "<canvas>no</canvas>"),
+    ("<select><option>no</select>", "<script>no"), ("<noscript><iframe></noscript>", "<template><p>no</p></template>"),
+])
+def test_hidden_elements_leave_the_article(before, after):
+    article = "This article has enough words in its only paragraph to be taken for the main text."
+    assert pages.main_text(f"{before}<article><p>{article}</p></article>{after}") == article
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(60):
