@@ -56,34 +56,49 @@ def fingerprint(text: str | None) -> int:
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, fingerprint) of every row; a null text has no words."""
+    """(doc_id, text_hash, fingerprint) of every row; a null text has no words."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(found, pa.int64())], names=["doc_id", "fingerprint"]
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(found, pa.int64())],
+                names=["doc_id", "text_hash", "fingerprint"],
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(of_batches, "doc_id BIGINT, fingerprint BIGINT")
+    hashed = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
+    return hashed.mapInArrow(of_batches, "doc_id BIGINT, text_hash BIGINT, fingerprint BIGINT")
 
 
 def _links(distinct: DataFrame) -> DataFrame:
-    """Links (src, dst) between the documents of different fingerprints that differ in at most two bits."""
+    """Links (src, dst) between the nodes of different fingerprints that differ in at most two bits."""
     one = F.lit(1).cast("bigint")
     balls = [
         F.col("fingerprint").bitwiseXOR(F.shiftleft(one, segment * SEGMENT_BITS + bit))
         for segment in range(SEGMENTS)
         for bit in range(SEGMENT_BITS)
     ]
-    filed = distinct.select("doc_id", "fingerprint", F.explode(F.array("fingerprint", *balls)).alias("key"))
+    filed = distinct.select("node", "fingerprint", F.explode(F.array("fingerprint", *balls)).alias("key"))
     at_key = Window.partitionBy("key").orderBy("fingerprint")
     met = filed.select(
-        "doc_id", "fingerprint",
-        F.lag("doc_id").over(at_key).alias("other_id"), F.lag("fingerprint").over(at_key).alias("other"),
+        "node", "fingerprint",
+        F.lag("node").over(at_key).alias("other_node"), F.lag("fingerprint").over(at_key).alias("other"),
     )
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= MAX_DISTANCE
-    return met.where(near).select(F.col("doc_id").alias("src"), F.col("other_id").alias("dst"))
+    return met.where(near).select(F.col("node").alias("src"), F.col("other_node").alias("dst"))
+
+
+def _groups(marked: DataFrame) -> DataFrame:
+    """(fingerprint, node, first) of every fingerprint: its smallest row, and the smallest of its group.
+
+    Rows are known by id and text hash, as different texts may have one id.
+    """
+    row = F.struct("doc_id", "text_hash")
+    distinct = marked.where(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min(row).alias("node"))
+    components = connected_components(_links(distinct))
+    return distinct.join(components, "node", "left").select(
+        "fingerprint", "node", F.coalesce("component", "node").alias("first")
+    )
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -94,11 +109,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     null component; rows that repeat an id are documents of their own.
     """
     marked = fingerprints(docs).checkpoint()
-    distinct = marked.where(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    components = connected_components(_links(distinct)).withColumnRenamed("node", "doc_id")
-    labels = distinct.join(components, "doc_id", "left").select(
-        "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    labels = _groups(marked).select("fingerprint", F.col("first.doc_id").alias("component_id"))
     found = marked.join(labels, "fingerprint", "left")
     return found.select(
         "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
@@ -106,10 +117,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their group; rows without an id all stay."""
-    found = near_duplicates(docs)
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One row of ``docs`` for each group, with its smallest id; rows without an id all stay."""
+    kept = _groups(fingerprints(docs).checkpoint()).where(F.col("node") == F.col("first"))
+    rows = kept.select("node.doc_id", F.col("node.text_hash").alias("_text_hash"))
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    first = hashed.join(rows, ["doc_id", "_text_hash"], "left_semi").dropDuplicates(["doc_id", "_text_hash"])
     return first.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
 
 

@@ -120,6 +120,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert simhash.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_are_kept(spark):
+    texts = sentences(6)
+    rows = [(7, text) for text in [*texts, *texts[:3]]] + [(8, texts[0]), (9, texts[5]), (None, texts[1])]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    assert Counter(map(tuple, kept.collect())) == Counter([*((7, text) for text in texts), (None, texts[1])])
+
+
 def test_quality_measures_match_brute_force():
     for text in [*ODD_TEXTS, "a b c a b c a b\nx y\nx y\n \n# 1|2", "a a a a a", *sentences(3)]:
         words = (text or "").encode().split()
