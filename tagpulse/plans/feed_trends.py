@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators import (
-    batches, cooccurrence, extract, keywords, lateness, ranking, sketches, threads, trends, windows,
+    batches, cooccurrence, extract, keyword_index, keywords, lateness, ranking, sketches, threads, trends, windows,
 )
 from tagpulse.plans.feed_scores import SIZE, SLIDE, TOP, _posts, tag_volume_30s, window_top_k
 from tagpulse.session import new_run_dir
@@ -60,6 +60,11 @@ def keyword_filter(spark: SparkSession, tables_dir: str, stream: str = "publish"
     return keywords.keyword_filter(read_feed(spark, tables_dir), read_keyword_lists(spark, tables_dir), stream)
 
 
+def keyword_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each tracked keyword brings in: posts, authors, and posts that only it catches."""
+    return keyword_index.keyword_yield(_posts(spark, tables_dir), read_keyword_lists(spark, tables_dir))
+
+
 def multi_keyword_top_tags(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """For every keyword stream, each second's top ``k`` tags of its matching posts."""
     matched = keywords.match_streams(_posts(spark, tables_dir), read_keyword_lists(spark, tables_dir))
@@ -144,6 +149,7 @@ QUERIES = (
     "tag_cooccurrence_components",
     "approx_heavy_hitter_tags",
     "keyword_filter",
+    "keyword_yield",
     "multi_keyword_top_tags",
     "topic_publish",
     "leaderboard_report",

@@ -6,7 +6,7 @@ from tests.conftest import compare_with_sql, duck_for, tables_dir
 
 EXACT = [
     "tag_velocity", "trending_risers", "tag_cooccurrence_pairs", "tag_first_degree",
-    "tag_neighbour_volume", "keyword_filter", "multi_keyword_top_tags", "topic_publish",
+    "tag_neighbour_volume", "keyword_filter", "keyword_yield", "multi_keyword_top_tags", "topic_publish",
     "leaderboard_report", "arrival_clock_top_tags", "batch_counts", "ingest_rate", "late_post_audit",
     "trending_episodes",
 ]
