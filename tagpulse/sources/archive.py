@@ -86,13 +86,15 @@ def batch_dir_name(prefix: str, batch_end_seconds: Column) -> Column:
 
 
 def read_capture(spark: SparkSession, path: str, prefix: str = "cap",
-                 start: int | None = None, end: int | None = None) -> DataFrame:
+                 start: int | None = None, end: int | None = None, extra: str = "") -> DataFrame:
     """Read capture batches of ``prefix`` from a ``batch_dir``-partitioned archive.
 
+    ``extra`` names further columns to read, such as ``landed_file STRING``.
+
     The prefix and the range are both conditions on the partition column, so
     only matching batch folders are listed and read.
     """
-    schema = T.StructType(schemas.ARCHIVED.fields)
+    schema = T.StructType(schemas.ARCHIVED.fields + (T.StructType.fromDDL(extra).fields if extra else []))
     df = spark.read.schema(schema).parquet(path).where(F.col("batch_dir").startswith(f"{prefix}-"))
     end_ms = F.substring_index(F.col("batch_dir"), "-", -1).cast("bigint")
     if start is not None:

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 # Header and entry formats of the trend reports (%s is replaced by a number
 # or a tag).  Volume entries say "tweets" although they count occurrences.
+# An author counts once in each 2 s pane in which they use the tag, and an
+# active tag is one used together with many others.
 VOLUME_HEADER = "Top Volume Hashtags in past 30 seconds (%s total):"
-USERS_HEADER = "Top Unique User Count Hashtags in past 30 seconds:"
-ACTIVENESS_HEADER = "Top Active (Chain)Hashtags in past 30 seconds:"
+USERS_HEADER = "Tags with the most authors over the last 30 seconds, counted every 2 seconds:"
+ACTIVENESS_HEADER = "Tags used with the most others over the last 30 seconds:"
 REPLAY_HEADER = "Popular topics in last 10 seconds (%s total):"
 PUBLISH_HEADER = "Popular Hash Votes in last 1 seconds (%s total):"
-RATE_LINE = "Receiving: %s tweets per minutes"
+RATE_LINE = "%s posts a minute received"
 TWEETS_ENTRY = "%s (%s tweets)"
-USERS_ENTRY = "%s (%s Unique Users)"
+USERS_ENTRY = "%s (%s authors)"
+ACTIVENESS_ENTRY = "%s (%s tags in its posts)"
 
 
 def report_lines(
@@ -57,6 +60,12 @@ def report_lines(
     return heads.unionByName(entries)
 
 
+def rate_lines(rates: DataFrame) -> DataFrame:
+    """One line per capture batch with its posts per minute: (window_end, line_no, line)."""
+    line = F.format_string(RATE_LINE, F.col("per_minute").cast("string"))
+    return rates.select("window_end", F.lit(0).alias("line_no"), line.alias("line"))
+
+
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store report lines as a new Parquet table (``mode="append"`` adds to one)."""
     lines.write.mode(mode).parquet(path)

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators import extract, keywords, landed, ranking
-from tagpulse.operators.batches import BATCH_SECONDS, batch_end
+from tagpulse.operators.batches import BATCH_SECONDS, batch_counts, batch_end, ingest_rate
 from tagpulse.session import new_run_dir
 from tagpulse.sources import report, schemas, topic
 from tagpulse.sources.archive import batch_dir_name, read_capture
 from tagpulse.sources.tables import read_keyword_lists
 from tagpulse.streaming import runner, scores
 from tagpulse.streaming.dedup import first_arrivals
+from tagpulse.streaming.delivery import Ledger
 
 DELAY = "5 hours"
 
@@ -129,9 +130,11 @@ def keyword_job(job: Job, raw: DataFrame, regex: str | None, delay: str = DELAY)
 
 
 def capture_job(job: Job, raw: DataFrame, prefix: str = "cap") -> runner.RunResult:
-    """Archive every record whole under ``<prefix>-<batch end ms>``, by arrival batch."""
+    """Archive every record whole under ``<prefix>-<batch end ms>``, by arrival batch, with the file it came from."""
     end = batch_end("received_at", BATCH_SECONDS)
-    df = raw.withColumn("batch_time", F.timestamp_seconds(end)).withColumn("batch_dir", batch_dir_name(prefix, end))
+    df = raw.withColumns({
+        "landed_file": F.input_file_name(), "batch_time": F.timestamp_seconds(end), "batch_dir": batch_dir_name(prefix, end),
+    })
     return job.start(df, "archive", partition_by=["batch_dir"], stateful=False)
 
 
@@ -211,19 +214,18 @@ def stream_checkpoint_resume(spark: SparkSession, tables_dir: str, k: int = 10)
 METRICS = [
     ("volume", report.VOLUME_HEADER, report.TWEETS_ENTRY),
     ("users", report.USERS_HEADER, report.USERS_ENTRY),
-    ("activeness", report.ACTIVENESS_HEADER, report.TWEETS_ENTRY),
+    ("activeness", report.ACTIVENESS_HEADER, report.ACTIVENESS_ENTRY),
 ]
 
 
-def trending_boards(spark: SparkSession, scores_path: str, k: int = 10) -> tuple[DataFrame, DataFrame]:
-    """Leaderboards of the three metrics with totals, and their report lines.
+def trending_boards(metrics: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Leaderboards of the three metrics of whole windows with totals, and their report lines.
 
     The distinct-tag total of a window is the same for every metric, so it
     is counted once and joined to each metric's top ``k``.
     """
     from tagpulse.operators.windows import window_totals
 
-    metrics = spark.read.parquet(scores_path)
     totals = window_totals(metrics)
     boards, lines = [], []
     for metric, header, entry in METRICS:
@@ -237,20 +239,37 @@ def trending_boards(spark: SparkSession, scores_path: str, k: int = 10) -> tuple
     return union, all_lines
 
 
-def trending_leaderboards(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Trending job on the feed stream: three leaderboards, totals and report lines.
+def deliver_trending(job: Job, k: int = 10) -> Ledger:
+    """Writes boards and report lines of the windows that the trending job completed since the last call.
 
-    The scores stream is stopped and restarted from its checkpoint once
-    before the input is closed.  Report lines go to ``report_lines``.
+    The job may be running.  Each window is delivered once; see ``delivery``.
     """
-    job = _feed_job(spark, tables_dir, "trending_leaderboards")
-    trending_job(job, feed_stream(spark, tables_dir))
-    job.close_input()
-    trending_job(job, feed_stream(spark, tables_dir))
-    boards, lines = trending_boards(spark, job.path("scores"), k)
-    boards.write.parquet(job.path("leaderboards"))
-    report.write_lines(lines, job.path("report_lines"))
-    return spark.read.parquet(job.path("leaderboards"))
+    ledger = Ledger(job.spark, job.path("delivered"))
+    last = ledger.last()
+    new = scores.new_windows(job.spark, job.path("scores"), last.upto if last else None)
+    if new:
+        metrics, upto = new
+        boards, lines = trending_boards(metrics, k)
+        step = ledger.new_step()
+        step.write("leaderboards", boards)
+        step.write("report_lines", lines)
+        step.finish(upto)
+    return ledger
+
+
+def _trending_run(job: Job, tables_dir: str, k: int, **how) -> DataFrame:
+    """Runs the job over the feed, restarts it once to close the input, and delivers after each run."""
+    for close in (False, True):
+        if close:
+            job.close_input()
+        trending_job(job, feed_stream(job.spark, tables_dir, max_files=1), **how)
+        ledger = deliver_trending(job, k)
+    return ledger.read("leaderboards")
+
+
+def trending_leaderboards(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Trending job on the feed stream: three leaderboards, totals and report lines, each window when complete."""
+    return _trending_run(_feed_job(spark, tables_dir, "trending_leaderboards"), tables_dir, k)
 
 
 def processing_time_trending(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -259,41 +278,48 @@ def processing_time_trending(spark: SparkSession, tables_dir: str, k: int = 10)
     Rows are stamped with their micro-batch's processing time, so each
     micro-batch falls into one 2 s pane, as the live receiver's batches did;
     windows close once processing time has moved on.  Results depend on when
-    the job runs.  Report lines go to ``report_lines``.
+    the job runs.
     """
     job = _feed_job(spark, tables_dir, "processing_time_trending")
-    trending_job(job, feed_stream(spark, tables_dir, max_files=1), delay="0 seconds", processing_time=True)
-    job.close_input()
-    trending_job(job, feed_stream(spark, tables_dir, max_files=1), delay="0 seconds", processing_time=True)
-    boards, lines = trending_boards(spark, job.path("scores"), k)
-    boards.write.parquet(job.path("leaderboards"))
-    report.write_lines(lines, job.path("report_lines"))
-    return spark.read.parquet(job.path("leaderboards"))
+    return _trending_run(job, tables_dir, k, delay="0 seconds", processing_time=True)
 
 
-def keyword_top_tags(spark: SparkSession, tables_dir: str, stream: str = "publish", k: int = 3,
-                     topic_format: str = "parquet", topic_options: dict | None = None) -> DataFrame:
-    """Each second's top ``k`` tags of the keyword-matching feed, sent as topic records.
+def deliver_topic(job: Job, k: int = 3, topic_format: str = "parquet", topic_options: dict | None = None) -> Ledger:
+    """Sends the top ``k`` tags of the seconds that the keyword job completed since the last call.
 
-    Records go to ``topic_format`` (an audit Parquet copy by default; Kafka
-    on a cluster with the connector) in rank order per window; header lines
-    with each second's total go to ``report_lines``.
+    Records go out in rank order.  A Parquet copy of them and a header line
+    per second are kept; another ``topic_format``, such as Kafka, gets them
+    too, again if the process stops before the step is entered.
     """
+    ledger = Ledger(job.spark, job.path("delivered"))
+    last = ledger.last()
+    new = scores.new_windows(job.spark, job.path("scores"), last.upto if last else None)
+    if new:
+        volume, upto = new
+        step = ledger.new_step()
+        board = step.write("board", ranking.top_k_with_totals(volume, k))
+        records = topic.topic_records(board)
+        topic.publish(records, "parquet", step.path("topic"), mode="errorifexists")
+        if topic_format != "parquet":
+            topic.publish(records, topic_format, options=topic_options)
+        totals = board.select("window_end", "total").distinct()
+        step.write("report_lines", report.report_lines(board, totals, report.PUBLISH_HEADER, None))
+        step.finish(upto)
+    return ledger
+
+
+def keyword_top_tags(spark: SparkSession, tables_dir: str, stream: str = "publish", k: int = 3,
+                     topic_format: str = "parquet", topic_options: dict | None = None) -> DataFrame:
+    """Each second's top ``k`` tags of the keyword-matching feed, sent as topic records once the second is complete."""
     regex = keywords.stream_patterns(read_keyword_lists(spark, tables_dir)).get(stream)
     job = _feed_job(spark, tables_dir, "keyword_top_tags")
-    keyword_job(job, feed_stream(spark, tables_dir), regex)
-    job.close_input()
-    keyword_job(job, feed_stream(spark, tables_dir), regex)
-    scores.rank_completed(spark, job.path("scores"), job.path("leaderboard"), k)
-    board = scores.read_board(spark, job.path("leaderboard"))
-    records = topic.topic_records(board).join(board.select("window_end", "rank", "total"), ["window_end", "rank"])
-    if topic_format == "kafka":
-        topic.publish(records, "kafka", options=topic_options)
-    else:
-        topic.publish(records.drop("total"), topic_format, path=job.path("topic"), options=topic_options)
-    totals = board.select("window_end", "total").distinct()
-    report.write_lines(report.report_lines(board, totals, report.PUBLISH_HEADER, None), job.path("report_lines"))
-    return records.select("window_end", "rank", "topic", "key", "value", "total")
+    for close in (False, True):
+        if close:
+            job.close_input()
+        keyword_job(job, feed_stream(spark, tables_dir), regex)
+        ledger = deliver_topic(job, k, topic_format, topic_options)
+    totals = ledger.read("board").select("window_end", "rank", "total")
+    return ledger.read("topic").join(totals, ["window_end", "rank"])
 
 
 def capture_with_rate(spark: SparkSession, tables_dir: str, prefix: str = "cap") -> DataFrame:
@@ -306,14 +332,8 @@ def capture_with_rate(spark: SparkSession, tables_dir: str, prefix: str = "cap")
     job = Job(spark, "capture_with_rate")
     capture_job(job, feed_stream(spark, tables_dir), prefix)
     capture_job(job, feed_stream(spark, tables_dir), prefix)
-    archived = read_capture(spark, job.path("archive"), prefix)
-    counts = archived.groupBy(F.unix_seconds("batch_time").alias("window_end")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n")
-    )
-    rate = counts.select("window_end", "n", F.floor(F.col("n") / 10).cast("bigint").alias("per_minute"))
-    lines = rate.select("window_end", F.lit(0).alias("line_no"),
-                        F.format_string(report.RATE_LINE, F.col("per_minute").cast("string")).alias("line"))
-    report.write_lines(lines, job.path("report_lines"))
+    rate = ingest_rate(batch_counts(read_capture(spark, job.path("archive"), prefix)))
+    report.write_lines(report.rate_lines(rate), job.path("report_lines"))
     return rate
 
 

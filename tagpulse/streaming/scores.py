@@ -75,6 +75,16 @@ def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def new_windows(spark: SparkSession, scores_path: str, after: int | None) -> tuple[DataFrame, int] | None:
+    """The windows of a score table that end after ``after``, and the last of them; None if there are none."""
+    table = _table_or_none(spark, scores_path)
+    if table is None:
+        return None
+    rows = table if after is None else table.where(F.col("window_end") > after)
+    last = rows.agg(F.max("window_end")).first()[0]
+    return None if last is None else (rows.where(F.col("window_end") <= last), last)
+
+
 def _steps(spark: SparkSession, board_path: str) -> dict[int, bool]:
     """The numbered steps of a board, and whether each was written to its end."""
     jvm = spark.sparkContext._jvm
