@@ -42,13 +42,22 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(created.isNull(), "bad_time")
     )
     user_is_object = F.coalesce(J.json_type(user_v).startswith("OBJECT"), F.lit(False))
-    return parsed.select(
-        "file_name", "line_no", "line", reason.alias("reason"),
-        post_id.alias("post_id"), created.alias("created_at"),
+    found = F.struct(
+        reason.alias("reason"), post_id.alias("post_id"), created.alias("created_at"),
         F.when(user_is_object, J.typed(J.member(vv, "$.user.screen_name"), "STRING", "string")).alias("screen_name"),
         J.typed(J.member(vv, "$.text"), "STRING", "string").alias("text"),
         F.when(user_is_object, J.typed(J.member(vv, "$.user.followers_count"), "BIGINT", "bigint")).alias("followers_count"),
     )
+    # A filter on a generated column isn't moved before its generator, so no filter parses the lines again.
+    checked = parsed.select("file_name", "line_no", "line", F.array(found).alias("_found"))
+    return checked.select("file_name", "line_no", "line", F.inline_outer("_found"))
+
+
+def file_progress(checked: DataFrame) -> DataFrame:
+    """Checked lines per landed file: (file_name, lines, valid, rejected), also for files without a valid line."""
+    valid = F.count_if(F.col("reason").isNull())
+    counts = checked.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), valid.alias("valid"))
+    return counts.select("file_name", "lines", "valid", (F.col("lines") - F.col("valid")).alias("rejected"))
 
 
 def valid_posts(checked: DataFrame) -> DataFrame:

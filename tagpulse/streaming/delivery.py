@@ -78,6 +78,11 @@ class Ledger:
         last = self.last()
         return Step(self, last.number + 1 if last else 0)
 
+    def newest(self, table: str) -> DataFrame | None:
+        """A table of the last finished step; None before the first one."""
+        last = self.last()
+        return self.spark.read.parquet(f"{self.root}/steps/{last.folder}/{table}") if last else None
+
     def read(self, table: str) -> DataFrame | None:
         """A table over all finished steps; None before the first one."""
         paths = [f"{self.root}/steps/{entry.folder}/{table}" for entry in self.entries()]

@@ -151,6 +151,24 @@ def landed_job(job: Job, lines: DataFrame) -> runner.RunResult:
     return job.start(checked, "checked", partition_by=["outcome"], stateful=False)
 
 
+def deliver_progress(job: Job) -> Ledger:
+    """Writes how many lines of each landed file the ingest has checked so far, and how many of them are valid.
+
+    The counts come from what the ingest wrote, which holds each line that it
+    read exactly once, so they are right wherever the job was stopped.  Only
+    the column of file names is read.  The newest ``files`` table counts.
+    """
+    ledger = Ledger(job.spark, job.path("progress"))
+    checked = scores.table_or_none(job.spark, job.path("checked"))
+    if checked is not None:
+        # Valid lines are in a partition of their own, so the reason needn't be read.
+        outcome = F.when(F.col("outcome") != "valid", F.lit("rejected"))
+        step = ledger.new_step()
+        files = step.write("files", landed.file_progress(checked.select("file_name", outcome.alias("reason"))))
+        step.finish(files.agg(F.sum("lines")).first()[0] or 0)
+    return ledger
+
+
 # --- Runs over a table folder ----------------------------------------------
 
 

@@ -59,7 +59,7 @@ def stamp_processing_time(posts: DataFrame, col: str = "processed_at") -> DataFr
     return posts.withColumn(col, F.current_timestamp())
 
 
-def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None while it has no data files yet."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -77,7 +77,7 @@ def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def new_windows(spark: SparkSession, scores_path: str, after: int | None) -> tuple[DataFrame, int] | None:
     """The windows of a score table that end after ``after``, and the last of them; None if there are none."""
-    table = _table_or_none(spark, scores_path)
+    table = table_or_none(spark, scores_path)
     if table is None:
         return None
     rows = table if after is None else table.where(F.col("window_end") > after)
@@ -114,7 +114,7 @@ def rank_completed(spark: SparkSession, scores_path: str, board_path: str, k: in
     call after a crash ranks the same windows again, and one without new
     windows adds none.
     """
-    table = _table_or_none(spark, scores_path)
+    table = table_or_none(spark, scores_path)
     if table is None:
         return None
     scores = table.select("window_end", key, F.col(score).alias("score"))

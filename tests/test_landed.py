@@ -77,3 +77,11 @@ def test_results_do_not_depend_on_session_time_zone(spark, name):
         compare_with_sql(query(spark, folder), reference.sql(name), folder)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_lines_are_parsed_once(spark):
+    folder = tables_dir("sf0.001")
+    for query in (landed_queries.landed_line_quarantine, landed_queries.landed_posts):
+        plan = query(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        # The text is parsed inside a list and inside an object, to find what follows it.
+        assert 0 < plan.count("parseJson") <= 2, plan

@@ -140,6 +140,24 @@ def test_landed_ingest_reads_each_file_once(spark, tmp_path):
     assert rejected.count() == checked.where(F.col("reason").isNotNull()).count() > 0
 
 
+def test_progress_counts_every_line_that_was_read(spark, tmp_path):
+    # Made-up lines.
+    good, bad = '{"id": 1, "created_at": "Mon Mar 04 00:00:05 +0000 2024"}', "{"
+    files = {"a": [good, bad, ""], "b": [bad], "c": [good, good], "d": [good]}
+    job = jobs.Job(spark, "test_progress", root=str(tmp_path / "job"))
+    assert jobs.deliver_progress(job).newest("files") is None
+    for count, (name, lines) in enumerate(files.items(), 1):
+        rows = [(name, number, T0, line) for number, line in enumerate(lines)]
+        # A file whose lines land in two parts counts whole.
+        spark.createDataFrame(rows, schemas.LANDED_LINE).repartition(2).write.mode("append").parquet(f"{tmp_path}/lines")
+        if name != "b":
+            for _ in range(2):
+                jobs.landed_job(job, runner.read_stream(spark, f"{tmp_path}/lines", schemas.LANDED_LINE, max_files=1))
+        found = {tuple(row) for row in jobs.deliver_progress(job).newest("files").collect()}
+        read = [name for name in list(files)[:count] if name != "b" or count > 2]
+        assert found == {(n, len(files[n]), files[n].count(good), len(files[n]) - files[n].count(good)) for n in read}
+
+
 def test_state_partitions_follow_the_job_setting(spark, tmp_path):
     folder = tables_dir("sf0.001")
     old = spark.conf.get("spark.sql.shuffle.partitions")
