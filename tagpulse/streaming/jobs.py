@@ -38,8 +38,9 @@ class Job:
 
     ``trigger`` (the arguments of ``DataStreamWriter.trigger``) makes the
     job's queries keep running, e.g. ``{"processingTime": "2 seconds"}``;
-    they are then kept in ``queries`` for the caller to monitor and stop.
-    By default each query processes what is available and stops.
+    they are then kept in ``queries`` for the caller to monitor and stop, and
+    ``report`` records what they did.  By default each query processes what is
+    available and stops.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str | None = None,
@@ -47,6 +48,7 @@ class Job:
         self.spark = spark
         self.trigger = trigger
         self.queries: list = []
+        self.reported: dict = {}
         self.root = root or new_run_dir(spark, name)
         self.name = name
         self.clock = f"{self.root}/clock"
@@ -58,9 +60,8 @@ class Job:
         """Settings for starting the job's stateful queries: RocksDB state, sized partitions."""
         out = dict(runner.ROCKSDB)
         out.update(extra or {})
-        if not self.trigger:
-            # A run that ends reports on all of its micro-batches, not only the latest.
-            out["spark.sql.streaming.numRecentProgressUpdates"] = str(2**31 - 1)
+        # A run that ends reports on all of its micro-batches, one that keeps running on those since the last report.
+        out["spark.sql.streaming.numRecentProgressUpdates"] = str(10_000 if self.trigger else 2**31 - 1)
         if self.state_partitions:
             out["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         return out
@@ -75,7 +76,7 @@ class Job:
         runner.write_clock(self.spark, self.clock)
 
     def start(self, df: DataFrame, part: str, partition_by: list[str] | None = None,
-              stateful: bool = True) -> runner.RunResult:
+              metered: bool = False) -> runner.RunResult:
         """Start one query writing ``df`` to table ``part``; wait for it unless it keeps running."""
         settings = self.settings()
         with runner.session_conf(self.spark, settings):
@@ -83,8 +84,22 @@ class Job:
                                      name=self.name, trigger=self.trigger)
         if self.trigger:
             self.queries.append(q)
-            return runner.run_available(q, wait=False)
-        return self.record(runner.run_available(q))
+            self.reported[q.runId] = (metered, -1)
+            return runner.run_available(q, wait=False, metered=metered)
+        return self.record(runner.run_available(q, metered=metered))
+
+    def report(self) -> list[runner.RunResult]:
+        """Records what each running query did since the last report, late posts included.
+
+        Call it at least every 10,000 micro-batches: Spark keeps no more of them.
+        """
+        found = []
+        for q in self.queries:
+            metered, after = self.reported[q.runId]
+            result = runner.run_available(q, wait=False, metered=metered, after=after)
+            self.reported[q.runId] = (metered, max([after, *(p["batchId"] for p in result.progress)]))
+            found.append(self.record(result))
+        return found
 
     def record(self, result: runner.RunResult) -> runner.RunResult:
         """Append one row per run to ``runs``: micro-batches, input rows and rows dropped as late."""
@@ -105,7 +120,7 @@ def posts_of(raw: DataFrame) -> DataFrame:
 def scores_job(job: Job, raw: DataFrame, size: int, slide: int, delay: str = DELAY) -> runner.RunResult:
     """Tag volume windows of a post stream, appended to ``scores``."""
     df = scores.tag_scores(posts_of(raw), job.clock_stream(), size, slide, delay)
-    return job.start(df, "scores")
+    return job.start(df, "scores", metered=True)
 
 
 def trending_job(job: Job, raw: DataFrame, delay: str = DELAY, processing_time: bool = False) -> runner.RunResult:
@@ -120,13 +135,13 @@ def trending_job(job: Job, raw: DataFrame, delay: str = DELAY, processing_time:
         df = scores.trending_metrics(posts, job.clock_stream(), 30, 2, delay, time_col="processed_at")
     else:
         df = scores.trending_metrics(posts, job.clock_stream(), 30, 2, delay)
-    return job.start(df, "scores")
+    return job.start(df, "scores", metered=True)
 
 
 def keyword_job(job: Job, raw: DataFrame, regex: str | None, delay: str = DELAY) -> runner.RunResult:
     """Per-second tag volume of keyword-matching posts, appended to ``scores``."""
     df = scores.keyword_tag_scores(posts_of(raw), job.clock_stream(), regex, 1, delay)
-    return job.start(df, "scores")
+    return job.start(df, "scores", metered=True)
 
 
 def capture_job(job: Job, raw: DataFrame, prefix: str = "cap") -> runner.RunResult:
@@ -135,7 +150,7 @@ def capture_job(job: Job, raw: DataFrame, prefix: str = "cap") -> runner.RunResu
     df = raw.withColumns({
         "landed_file": F.input_file_name(), "batch_time": F.timestamp_seconds(end), "batch_dir": batch_dir_name(prefix, end),
     })
-    return job.start(df, "archive", partition_by=["batch_dir"], stateful=False)
+    return job.start(df, "archive", partition_by=["batch_dir"])
 
 
 def dedup_job(job: Job, raw: DataFrame) -> runner.RunResult:
@@ -148,7 +163,7 @@ def landed_job(job: Job, lines: DataFrame) -> runner.RunResult:
     checked = landed.check_lines(lines).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     )
-    return job.start(checked, "checked", partition_by=["outcome"], stateful=False)
+    return job.start(checked, "checked", partition_by=["outcome"])
 
 
 def deliver_progress(job: Job) -> Ledger:
@@ -189,7 +204,7 @@ def post_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = Job(spark, "post_stream_ingest")
     raw = feed_stream(spark, tables_dir).withWatermark("created_at", DELAY)
     flat = extract.flatten_posts(raw, ["received_at", "lang", "source"])
-    job.start(flat, "posts", stateful=False)
+    job.start(flat, "posts")
     return spark.read.parquet(job.path("posts")).select(
         "post_id", "created_at", "received_at", "screen_name", "text", "lang", "source"
     )

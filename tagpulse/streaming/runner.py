@@ -82,7 +82,7 @@ def with_clock(posts: DataFrame, clock: DataFrame, time_col: str, delay: str) ->
 
 @dataclass
 class RunResult:
-    """What one run of a streaming query did."""
+    """What one run of a streaming query did; ``late_rows`` are the input rows that came after their windows closed."""
 
     batches: int = 0
     input_rows: int = 0
@@ -90,20 +90,27 @@ class RunResult:
     progress: list = field(default_factory=list)
 
 
-def run_available(query: StreamingQuery, wait: bool = True) -> RunResult:
+def run_available(query: StreamingQuery, wait: bool = True, metered: bool = False, after: int = -1) -> RunResult:
     """Wait until a query started with ``availableNow`` has processed all input.
 
     With ``wait=False`` (a query that keeps running) the progress so far is
-    returned at once; the query is left running.
+    returned at once; the query is left running.  ``after`` leaves out
+    micro-batches up to that number.  ``metered`` queries have a branch that
+    counts late posts (see ``scores.with_late_meter``) and reads each a second
+    time.
     """
     if wait:
         query.awaitTermination()
     result = RunResult()
     for p in query.recentProgress:
+        # An idle query reports too, under the number of the batch to come.
+        if p["batchId"] <= after or "addBatch" not in p["durationMs"]:
+            continue
         result.batches += 1
-        result.input_rows += int(p.get("numInputRows", 0) or 0)
+        result.input_rows += int(p.get("numInputRows", 0) or 0) // (2 if metered else 1)
         for op in p.get("stateOperators", []) or []:
-            result.late_rows += int(op.get("numRowsDroppedByWatermark", 0) or 0)
+            if not metered or op["operatorName"] == "dedupe":
+                result.late_rows += int(op.get("numRowsDroppedByWatermark", 0) or 0)
         result.progress.append(p)
     return result
 

@@ -20,14 +20,30 @@ from tagpulse.operators import extract, ranking, windows
 from tagpulse.streaming.runner import with_clock
 
 
+def with_late_meter(windowed: DataFrame, timed: DataFrame, slide: int, time_col: str) -> DataFrame:
+    """``windowed`` with a branch that makes Spark count every late post of ``timed``, and adds no row.
+
+    Aggregations count late rows after they have been combined by tag.  The
+    branch looks at the posts themselves: it drops repeated panes, and before
+    that every post whose pane is closed, which is what the progress reports.
+    Its state is one row for each open pane.
+    """
+    panes = timed.where(F.col(time_col).isNotNull()).select(F.window(time_col, windows.duration(slide)).alias("pane"))
+    # Never true, but only known when it runs: a plain false would remove the branch.
+    none = panes.dropDuplicates(["pane"]).where(F.rand() > 1)
+    return windowed.unionByName(none.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in windowed.schema)))
+
+
 def tag_scores(posts: DataFrame, clock: DataFrame, size: int, slide: int, delay: str,
                time_col: str = "created_at") -> DataFrame:
     """(window_end, tag, score) of tag volume on a stream, one row per completed window and tag."""
     timed = with_clock(posts.select(time_col, "text"), clock, time_col, delay)
     occ = extract.occurrences(timed, [time_col])
     if size == slide:
-        return windows.tumbling_count(occ, "tag", size, time_col=time_col)
-    return windows.sliding_count(occ, "tag", size, slide, time_col=time_col)
+        counts = windows.tumbling_count(occ, "tag", size, time_col=time_col)
+    else:
+        counts = windows.sliding_count(occ, "tag", size, slide, time_col=time_col)
+    return with_late_meter(counts, timed, slide, time_col)
 
 
 def keyword_tag_scores(posts: DataFrame, clock: DataFrame, regex: str | None, size: int, delay: str) -> DataFrame:
@@ -46,7 +62,7 @@ def trending_metrics(posts: DataFrame, clock: DataFrame, size: int, slide: int,
     """(window_end, tag, volume, users, activeness) on a stream, per completed window."""
     timed = with_clock(posts.select(time_col, "screen_name", "text"), clock, time_col, delay)
     occ = extract.occurrences(timed, [time_col, "screen_name"], with_weight=True)
-    return windows.sliding_author_metrics(occ, size, slide, time_col=time_col)
+    return with_late_meter(windows.sliding_author_metrics(occ, size, slide, time_col=time_col), timed, slide, time_col)
 
 
 def stamp_processing_time(posts: DataFrame, col: str = "processed_at") -> DataFrame:

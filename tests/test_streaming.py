@@ -190,6 +190,33 @@ def test_job_keeps_running_with_a_processing_time_trigger(spark, tmp_path):
     assert got[(2, "#a")] == 2 and got[(30, "#b")] == 1
 
 
+@pytest.mark.parametrize("trigger", [None, {"processingTime": "1 second"}])
+def test_late_posts_count_once_each_whatever_their_tags(spark, tmp_path, trigger):
+    feed = str(tmp_path / "feed")
+    batches = [
+        [_post(1, 0, "#a"), _post(2, 100, "#b"), _post(3, None, "#a")],
+        [_post(4, 10, "#a"), _post(5, 10, "#a"), _post(6, 11, "#a"), _post(7, 200, "x")],
+        [_post(8, 10, "#a #b #c"), _post(9, 20, "no tags"), _post(10, 300, "x")],
+    ]
+    job = jobs.Job(spark, "test_late", root=str(tmp_path / "job"), trigger=trigger)
+    counts = []
+    try:
+        for rows in batches:
+            _write(spark, feed, rows)
+            if not job.queries:
+                result = jobs.scores_job(job, runner.read_stream(spark, feed, schemas.FEED, max_files=1), 30, 2, "0 seconds")
+            if job.queries:
+                job.queries[0].processAllAvailable()
+                (result,) = job.report()
+            counts.append((result.input_rows, result.late_rows))
+    finally:
+        for query in job.queries:
+            query.stop()
+    assert counts == [(3, 0), (4, 3), (3, 2)]
+    recorded = spark.read.json(job.path("runs"))
+    assert recorded.agg(F.sum("late_rows")).first()[0] == 5
+
+
 E0_FEED = int(T0.timestamp())
 
 
