@@ -6,6 +6,11 @@ and only the pane aggregates are copied into the ``size / slide`` windows
 that cover them.  ``window()`` on the raw rows would copy every row that many
 times; Catalyst does not share panes on its own.
 
+On a table no pane is copied at all.  Its count enters the score at the
+first window that covers it and leaves it after the last one, so two changes
+for each pane, and their running sum, give the scores of all windows
+(``sums_of_spans``).
+
 A window ending at ``E`` covers ``[E - size, E)`` of the time column, aligned
 to the epoch, and a row is produced for every window holding data.  Rows
 with a null time are left out.  Every function here works on a table and on
@@ -16,14 +21,16 @@ before any shuffle.
 On a stream, panes and windows are ``window()`` structs, which carry the
 watermark from one stateful aggregation to the next.  On a table they are
 plain epoch-second ends (``BIGINT``): a long key hashes and compares much
-more cheaply than a struct of two timestamps, and each pane is copied to
-its windows with ``explode(sequence(...))``.
+more cheaply than a struct of two timestamps.  Only what doesn't add up over
+panes, such as the largest value, is copied to its windows there, with
+``explode(sequence(...))``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tagpulse.functions.timecols import window_end_seconds
 
@@ -97,6 +104,43 @@ def by_window(panes: DataFrame, size: int, slide: int, keys: list[str]):
     return spread.groupBy("win", *keys)
 
 
+# Window ends whose scores one task sums up for a key: a key used all the time is split into stretches of so many.
+STRETCH_ENDS = 3600
+
+
+def sums_of_spans(spans: DataFrame, key: str, slide: int, columns: list[str]) -> DataFrame:
+    """Sums of ``columns`` over the spans that hold each window end: (win, key, *columns).
+
+    A span is a row of ``key`` with the window ends from ``first`` to
+    ``last``, both multiples of ``slide``.  Each is shuffled as two changes,
+    or as four if it reaches into the next stretch.
+    """
+    stretch, step = F.lit(STRETCH_ENDS * slide), F.lit(slide)
+    part = F.explode(F.sequence(F.floor(F.col("first") / stretch), F.floor(F.col("last") / stretch)))
+    parted = spans.select(key, "first", "last", *columns, part.alias("part"))
+    enters = F.greatest("first", F.col("part") * stretch)
+    leaves = F.least(F.col("last") + step, (F.col("part") + 1) * stretch)
+    changes = parted.select(
+        key, "part", *columns,
+        F.explode(F.array(
+            F.struct(enters.alias("at"), F.lit(1).alias("sign")), F.struct(leaves.alias("at"), F.lit(-1).alias("sign"))
+        )).alias("change"),
+    ).select(key, "part", *columns, "change.*")
+    # All changes at one end are peers, and the last of them has the time until the next change.
+    in_order = Window.partitionBy(key, "part").orderBy("at")
+    running = changes.select(
+        key, "at", F.lead("at").over(in_order).alias("until"), F.sum("sign").over(in_order).alias("_open"),
+        *(F.sum(F.col(c) * F.col("sign")).over(in_order).alias(c) for c in columns),
+    ).where((F.col("_open") > 0) & (F.col("until") > F.col("at")))
+    ends = F.explode(F.sequence(F.col("at"), F.col("until") - step, step.cast("bigint")))
+    return running.select(ends.alias("win"), key, *columns)
+
+
+def _covering(size: int, slide: int) -> list[Column]:
+    """The first and the last end of the windows that cover a pane."""
+    return [F.col("pane").alias("first"), (F.col("pane") + F.lit(size - slide)).alias("last")]
+
+
 def pane_counts(rows: DataFrame, key: str, width: int, time_col: str = "created_at") -> DataFrame:
     """Rows per (pane, key): columns pane, key, n."""
     return (
@@ -113,8 +157,7 @@ def sliding_count(
     """Rows per key over each window: (window_end, key, score)."""
     check_sizes(size, slide)
     panes = pane_counts(rows, key, slide, time_col)
-    windows = by_window(panes, size, slide, [key]).agg(F.sum("n").alias("n"))
-    return finish(windows, key, {score: F.col("n")})
+    return sliding_sums(panes.withColumnRenamed("n", score), key, size, slide, [score])
 
 
 def tumbling_count(
@@ -151,7 +194,10 @@ def pane_author_metrics(
 def sliding_sums(panes: DataFrame, key: str, size: int, slide: int, columns: list[str]) -> DataFrame:
     """Sum pane columns over each sliding window: (window_end, key, *columns)."""
     check_sizes(size, slide)
-    windows = by_window(panes, size, slide, [key]).agg(*[F.sum(c).alias(c) for c in columns])
+    if panes.isStreaming or size == slide:
+        windows = by_window(panes, size, slide, [key]).agg(*[F.sum(c).alias(c) for c in columns])
+    else:
+        windows = sums_of_spans(panes.select(key, *_covering(size, slide), *columns), key, slide, columns)
     return finish(windows, key, {c: F.col(c) for c in columns})
 
 
@@ -168,9 +214,11 @@ def sliding_author_metrics(occ: DataFrame, size: int, slide: int, time_col: str
 def sliding_exact_users(occ: DataFrame, size: int, slide: int, time_col: str = "created_at") -> DataFrame:
     """True distinct non-null authors per (window, tag): (window_end, tag, score).
 
-    Distinct counts do not add up over panes, so (pane, tag, author) triples
-    are deduplicated first, copied into their windows, deduplicated again and
-    counted.  Every level is keyed by the author too, so a hot tag is spread
+    Distinct counts do not add up over panes.  On a table each pane of an
+    author therefore counts only for the windows that the author's next pane
+    doesn't cover, so every window holds an author once.  On a stream
+    (pane, tag, author) triples are copied into their windows and
+    deduplicated there.  Both are keyed by the author, so a hot tag is spread
     over many tasks.
     """
     check_sizes(size, slide)
@@ -179,6 +227,13 @@ def sliding_exact_users(occ: DataFrame, size: int, slide: int, time_col: str = "
         .groupBy(pane(time_col, slide, occ.isStreaming), "tag", "screen_name")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    if not occ.isStreaming:
+        by_author = Window.partitionBy("tag", "screen_name").orderBy("pane")
+        first, last = _covering(size, slide)
+        until = F.least(last, F.lead("pane").over(by_author) - F.lit(slide))
+        spans = per_pane.select("tag", "screen_name", first, until.alias("last")).groupBy("tag", "first", "last")
+        users = sums_of_spans(spans.agg(F.count("screen_name").alias("n")), "tag", slide, ["n"])
+        return finish(users, "tag", {"score": F.col("n")})
     per_window = by_window(per_pane, size, slide, ["tag", "screen_name"]).agg(F.count(F.lit(1)).alias("n"))
     counted = per_window.groupBy("win", "tag").agg(F.count("screen_name").alias("n"))
     return finish(counted, "tag", {"score": F.col("n")})

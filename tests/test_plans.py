@@ -35,7 +35,14 @@ def test_scores_read_only_the_columns_they_need(spark):
 
 def test_pane_aggregates_are_combined_map_side(spark):
     text = plan(feed_scores.tag_volume_30s(spark, tables_dir("sf0.01")))
-    assert "partial_count" in text and "partial_sum" in text
+    assert "partial_count" in text
+
+
+@pytest.mark.parametrize("query", [feed_scores.tag_volume_60s, feed_scores.author_volume_60s, feed_scores.tag_exact_users_30s])
+def test_nothing_is_shuffled_after_it_is_copied_to_windows(spark, query):
+    # The plan is written from its last step to its first.
+    after, copy, before = plan(query(spark, tables_dir("sf0.01"))).partition("Generate explode(sequence(at")
+    assert copy and "Exchange" not in after and "Exchange" in before
 
 
 def test_archive_batches_pushed_to_scan(spark):
