@@ -41,7 +41,11 @@ def sliding_pair_counts(posts: DataFrame, size: int, slide: int, time_col: str =
     panes = pairs.groupBy(windows.pane(time_col, slide, pairs.isStreaming), "tag_a", "tag_b").agg(
         F.count(F.lit(1)).alias("n")
     )
-    counted = windows.by_window(panes, size, slide, ["tag_a", "tag_b"]).agg(F.sum("n").alias("n"))
+    if panes.isStreaming or size == slide:
+        counted = windows.by_window(panes, size, slide, ["tag_a", "tag_b"]).agg(F.sum("n").alias("n"))
+    else:
+        spans = panes.select("tag_a", "tag_b", *windows.covering(size, slide), "n")
+        counted = windows.sums_of_spans(spans, ["tag_a", "tag_b"], slide, ["n"])
     return counted.select(
         windows.pane_end(counted, "win").alias("window_end"), "tag_a", "tag_b",
         F.col("n").cast("bigint").alias("posts"),
@@ -51,30 +55,10 @@ def sliding_pair_counts(posts: DataFrame, size: int, slide: int, time_col: str =
 def sliding_first_degree(posts: DataFrame, size: int, slide: int, time_col: str = "created_at") -> DataFrame:
     """Per (window, tag): the sorted distinct tags sharing a post with it, and their number.
 
-    Each post's pairs are turned into both directed links inside the row,
-    deduplicated per pane, copied to their windows and deduplicated again,
-    then collected: three shuffles, each keyed by (window, tag, other), so a
-    hot tag is spread over its neighbours until the final collect.
+    Built from the pairs of each window, which are distinct, so they are
+    shuffled once, to gather each tag's neighbours.
     """
-    windows.check_sizes(size, slide)
-    tagged = distinct_tag_arrays(posts.where(F.col(time_col).isNotNull()), [time_col])
-    pairs = post_pairs(tagged, [time_col])
-    links = pairs.select(
-        time_col,
-        F.explode(F.array(
-            F.struct(F.col("tag_a").alias("tag"), F.col("tag_b").alias("other")),
-            F.struct(F.col("tag_b").alias("tag"), F.col("tag_a").alias("other")),
-        )).alias("link"),
-    ).select(time_col, "link.tag", "link.other")
-    panes = links.groupBy(windows.pane(time_col, slide, links.isStreaming), "tag", "other").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_window = windows.by_window(panes, size, slide, ["tag", "other"]).agg(F.count(F.lit(1)).alias("n"))
-    grouped = per_window.groupBy("win", "tag").agg(F.array_sort(F.collect_list("other")).alias("others"))
-    return grouped.select(
-        windows.pane_end(grouped, "win").alias("window_end"), "tag", "others",
-        F.size("others").cast("bigint").alias("n"),
-    )
+    return first_degree(sliding_pair_counts(posts, size, slide, time_col))
 
 
 def first_degree(pair_counts: DataFrame) -> DataFrame:

@@ -108,35 +108,35 @@ def by_window(panes: DataFrame, size: int, slide: int, keys: list[str]):
 STRETCH_ENDS = 3600
 
 
-def sums_of_spans(spans: DataFrame, key: str, slide: int, columns: list[str]) -> DataFrame:
-    """Sums of ``columns`` over the spans that hold each window end: (win, key, *columns).
+def sums_of_spans(spans: DataFrame, keys: list[str], slide: int, columns: list[str]) -> DataFrame:
+    """Sums of ``columns`` over the spans that hold each window end: (win, *keys, *columns).
 
-    A span is a row of ``key`` with the window ends from ``first`` to
+    A span is a row of ``keys`` with the window ends from ``first`` to
     ``last``, both multiples of ``slide``.  Each is shuffled as two changes,
     or as four if it reaches into the next stretch.
     """
     stretch, step = F.lit(STRETCH_ENDS * slide), F.lit(slide)
     part = F.explode(F.sequence(F.floor(F.col("first") / stretch), F.floor(F.col("last") / stretch)))
-    parted = spans.select(key, "first", "last", *columns, part.alias("part"))
+    parted = spans.select(*keys, "first", "last", *columns, part.alias("part"))
     enters = F.greatest("first", F.col("part") * stretch)
     leaves = F.least(F.col("last") + step, (F.col("part") + 1) * stretch)
     changes = parted.select(
-        key, "part", *columns,
+        *keys, "part", *columns,
         F.explode(F.array(
             F.struct(enters.alias("at"), F.lit(1).alias("sign")), F.struct(leaves.alias("at"), F.lit(-1).alias("sign"))
         )).alias("change"),
-    ).select(key, "part", *columns, "change.*")
+    ).select(*keys, "part", *columns, "change.*")
     # All changes at one end are peers, and the last of them has the time until the next change.
-    in_order = Window.partitionBy(key, "part").orderBy("at")
+    in_order = Window.partitionBy(*keys, "part").orderBy("at")
     running = changes.select(
-        key, "at", F.lead("at").over(in_order).alias("until"), F.sum("sign").over(in_order).alias("_open"),
+        *keys, "at", F.lead("at").over(in_order).alias("until"), F.sum("sign").over(in_order).alias("_open"),
         *(F.sum(F.col(c) * F.col("sign")).over(in_order).alias(c) for c in columns),
     ).where((F.col("_open") > 0) & (F.col("until") > F.col("at")))
     ends = F.explode(F.sequence(F.col("at"), F.col("until") - step, step.cast("bigint")))
-    return running.select(ends.alias("win"), key, *columns)
+    return running.select(ends.alias("win"), *keys, *columns)
 
 
-def _covering(size: int, slide: int) -> list[Column]:
+def covering(size: int, slide: int) -> list[Column]:
     """The first and the last end of the windows that cover a pane."""
     return [F.col("pane").alias("first"), (F.col("pane") + F.lit(size - slide)).alias("last")]
 
@@ -197,7 +197,7 @@ def sliding_sums(panes: DataFrame, key: str, size: int, slide: int, columns: lis
     if panes.isStreaming or size == slide:
         windows = by_window(panes, size, slide, [key]).agg(*[F.sum(c).alias(c) for c in columns])
     else:
-        windows = sums_of_spans(panes.select(key, *_covering(size, slide), *columns), key, slide, columns)
+        windows = sums_of_spans(panes.select(key, *covering(size, slide), *columns), [key], slide, columns)
     return finish(windows, key, {c: F.col(c) for c in columns})
 
 
@@ -229,10 +229,10 @@ def sliding_exact_users(occ: DataFrame, size: int, slide: int, time_col: str = "
     )
     if not occ.isStreaming:
         by_author = Window.partitionBy("tag", "screen_name").orderBy("pane")
-        first, last = _covering(size, slide)
+        first, last = covering(size, slide)
         until = F.least(last, F.lead("pane").over(by_author) - F.lit(slide))
         spans = per_pane.select("tag", "screen_name", first, until.alias("last")).groupBy("tag", "first", "last")
-        users = sums_of_spans(spans.agg(F.count("screen_name").alias("n")), "tag", slide, ["n"])
+        users = sums_of_spans(spans.agg(F.count("screen_name").alias("n")), ["tag"], slide, ["n"])
         return finish(users, "tag", {"score": F.col("n")})
     per_window = by_window(per_pane, size, slide, ["tag", "screen_name"]).agg(F.count(F.lit(1)).alias("n"))
     counted = per_window.groupBy("win", "tag").agg(F.count("screen_name").alias("n"))
