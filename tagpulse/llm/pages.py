@@ -14,6 +14,7 @@ import re
 from collections import Counter, deque
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,10 @@ ITEMS = set("li tr td th dt dd".split())
 
 #: Elements that hold the article, and those that hold what surrounds it.
 CONTENT = {"article", "main"}
-BOILERPLATE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "address"}
+BOILERPLATE = {"nav", "header", "footer", "aside", "menu", "dialog", "button", "address"}
+
+#: Elements deeper than this are read as if they stood beside each other, as browsers do.
+DEEPEST = 512
 
 #: Words in class, id and role attributes of elements that surround or interrupt an article.
 BOILERPLATE_WORDS = set(
@@ -61,22 +65,38 @@ FRAME_SHARE = 0.6
 
 CONTENT_WORDS = set("article body content entry main post story text".split())
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S
-)
+#: An attribute, read as browsers do: a quote counts only right after the equals sign.
+_ATTRIBUTE = r"""[^\s/>=<][^\s/>=<]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+#: What a "<" begins without being closed, or with another "<" between attributes, is text and no tag.
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/><]*+)((?:[\s/=]++|{_ATTRIBUTE})*+)>|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)", re.S)
+_NAMED = re.compile(r"""([^\s/>=<][^\s/>=<]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in RAW}
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_UNSEEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+
+
+def _attributes(markup: str) -> dict[str, str]:
+    """Attributes by name in small letters; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _NAMED.findall(markup):
+        found.setdefault(name.lower(), "".join(values).lower())
+    return found
+
+
+def _unseen(attributes: dict[str, str]) -> bool:
+    return (
+        attributes.get("hidden", "until-found") != "until-found" or attributes.get("aria-hidden") == "true"
+        or re.search(r"display\s*:\s*none", attributes.get("style", "")) is not None
+    )
 
 
 @dataclass
 class Element:
-    """An open element: whether it is of an article (1), around it (-1) or neither, and if it may be a frame."""
+    """An open element: whether it is of an article (1), around it (-1) or neither, if it may be a frame, and if it is in an article."""
 
     tag: str
     number: int
     kind: int = 0
     frame: bool = False
+    in_article: bool = False
 
 
 @dataclass
@@ -128,17 +148,18 @@ class _Reader:
                     break
                 if self.open[i].tag not in INLINE:
                     break
-        if tag in VOID:
+        if tag in VOID or len(self.open) >= DEEPEST:
             return
-        element = Element(tag, number)
-        names = {
-            word for found in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())
-        } if attributes else set()
-        in_article = any(e.kind > 0 for e in self.open)
-        if tag in BOILERPLATE and not (tag == "header" and in_article) or attributes and _UNSEEN.search(attributes):
+        element = Element(tag, number, in_article=bool(self.open) and (self.open[-1].in_article or self.open[-1].kind > 0))
+        found = _attributes(attributes) if attributes else {}
+        names = {word for name in ("class", "id", "role") for word in re.split(r"[^a-z]+", found.get(name, ""))}
+        if tag in BOILERPLATE and not (tag == "header" and element.in_article) or _unseen(found):
             element.kind = -1
         elif tag in ("html", "body"):
             element.kind = 0
+        elif tag == "form":
+            # Some sites put the whole page into a form.
+            element.kind, element.frame = -1, True
         elif names & BOILERPLATE_WORDS:
             element.kind, element.frame = -1, names & BOILERPLATE_WORDS <= FRAME_WORDS
         elif tag in CONTENT or names & CONTENT_WORDS:
@@ -219,42 +240,72 @@ def costs(block: Block) -> tuple[int, int]:
 
 
 def minimum_cut(terminals: list[tuple[int, int]], ties: list[tuple[int, int, int]]) -> list[bool]:
-    """Which nodes are on the source's side of a minimum cut.
+    """Which nodes are on the source's side of a minimum cut; of several such cuts, the one with the fewest.
 
     ``terminals`` has each node's capacity from the source and to the sink,
-    ``ties`` (node, node, capacity in either direction).  Flow is sent along
-    shortest paths until none is left.
+    ``ties`` (node, node, capacity in either direction).  A node that is
+    drawn to one side by more than all its ties is settled, and its ties then
+    draw its neighbours.  Flow is only needed between the nodes left over.
     """
-    n = len(terminals)
-    source, sink = n, n + 1
-    links: list[dict[int, int]] = [{} for _ in range(n + 2)]
-    for node, (content, boilerplate) in enumerate(terminals):
-        # Only the difference matters: the smaller of both flows straight through.
-        if content > boilerplate:
-            links[source][node], links[node][source] = content - boilerplate, 0
-        elif boilerplate > content:
-            links[node][sink], links[sink][node] = boilerplate - content, 0
+    drawn = [content - boilerplate for content, boilerplate in terminals]
+    links: list[dict[int, int]] = [{} for _ in terminals]
     for a, b, capacity in ties:
         links[a][b] = links[a].get(b, 0) + capacity
         links[b][a] = links[b].get(a, 0) + capacity
+    held = [sum(own.values()) for own in links]
+    side: list[bool | None] = [None] * len(terminals)
+    queue = deque(range(len(terminals)))
+    while queue:
+        node = queue.popleft()
+        if side[node] is None and (drawn[node] > held[node] or -drawn[node] >= held[node]):
+            side[node] = drawn[node] > held[node]
+            for other, capacity in links[node].items():
+                drawn[other] += capacity if side[node] else -capacity
+                held[other] -= capacity
+                del links[other][node]
+                queue.append(other)
+    left = [node for node, own in enumerate(side) if own is None]
+    for node, reached in zip(left, _reached(drawn, links, left)):
+        side[node] = reached
+    return [bool(own) for own in side]
+
+
+def _reached(drawn: list[int], links: list[dict[int, int]], nodes: list[int]) -> list[bool]:
+    """Which nodes the source still reaches after all flow, sent along paths of growing length."""
     while True:
-        reached, queue = {source: source}, deque([source])
-        while queue and sink not in reached:
+        # Steps from the source, for all nodes at once.
+        steps = {node: 0 for node in nodes if drawn[node] > 0}
+        queue, found = deque(steps), False
+        while queue:
             node = queue.popleft()
+            found |= drawn[node] < 0
             for other, capacity in links[node].items():
-                if capacity and other not in reached:
-                    reached[other] = node
+                if capacity and other not in steps:
+                    steps[other] = steps[node] + 1
                     queue.append(other)
-        if sink not in reached:
-            return [node in reached for node in range(n)]
-        path, node = [], sink
-        while node != source:
-            path.append((reached[node], node))
-            node = reached[node]
-        flow = min(links[a][b] for a, b in path)
-        for a, b in path:
-            links[a][b] -= flow
-            links[b][a] += flow
+        if not found:
+            return [node in steps for node in nodes]
+        untried = {node: iter(list(links[node])) for node in steps}
+        for start in [node for node, step in steps.items() if not step]:
+            path = [start]
+            while path and drawn[start] > 0:
+                node = path[-1]
+                if drawn[node] < 0:
+                    flow = min(drawn[start], -drawn[node], *(links[a][b] for a, b in pairwise(path)))
+                    for a, b in pairwise(path):
+                        links[a][b] -= flow
+                        links[b][a] += flow
+                    drawn[start] -= flow
+                    drawn[node] += flow
+                    # What is full from here on is left behind.
+                    full = next((k for k, (a, b) in enumerate(pairwise(path), 1) if not links[a][b]), len(path))
+                    del path[full:]
+                    continue
+                ahead = next((o for o in untried[node] if links[node][o] and steps.get(o) == steps[node] + 1), None)
+                if ahead is None:
+                    path.pop()
+                else:
+                    path.append(ahead)
 
 
 def main_text(html: str | None) -> str:
@@ -277,7 +328,7 @@ def _main_text(pages: pa.Array) -> pa.Array:
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:
-    """``pages`` with the main text of each row; a null page has an empty one."""
+    """``pages`` with the main text of each row as column ``into``, in place of one of that name; a null page has an empty one."""
     return pages.withColumn(into, _main_text(html))
 
 

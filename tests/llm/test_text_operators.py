@@ -1,5 +1,6 @@
 import hashlib
 import random
+import time
 from collections import Counter
 from itertools import combinations, product
 
@@ -43,9 +44,38 @@ def test_hidden_elements_leave_the_article(before, after):
     assert pages.main_text(f"{before}<article><p>{article}</p></article>{after}") == article
 
 
+ARTICLE = "This article has enough words in its only paragraph to be taken for the main text."
+
+
+@pytest.mark.parametrize("page", [
+    """<article><p class="x"">@</p></article>""", "<article><p title=don't>@</p></article>", "<article><p title='a>b' x=\"<p>\">@",
+    """<article class="overflow hidden-xs"><p>@</p></article>""", """<article><p data-hidden-by="x" style=color:red>@</p></article>""",
+    "<article><p hidden>no</p><p HIDDEN=hidden>no</p><p aria-hidden=true>no</p><p style='display : none'>no</p><p>@</p></article>",
+    "<body><form action=/><nav><a href=a>A</a></nav><article><p>@</p></article></form>", "<article><p>@</p></article><a href=",
+])
+def test_attributes_are_read_as_browsers_do(page):
+    found = pages.main_text(page.replace("@", ARTICLE))
+    assert found.removesuffix(" <a href=") == ARTICLE
+
+
+def test_comparisons_in_a_text_are_no_markup():
+    text = f'if a<b and "c" then 1 < 2 & x<y. {ARTICLE}'
+    assert pages.main_text(f"<article><p>{text}</p></article>") == text
+
+
+@pytest.mark.parametrize("part", [
+    "<div><p>some words of a short block</p></div>", "<a ", "<a b=\"", "<a b='", "<!", "</ ", "<b>", "<b></i>", "<div>", "<script>", "<a =", "<svg>",
+])
+def test_time_grows_with_the_length_of_a_page(part):
+    # A time that grew with the square of it would take minutes.
+    began = time.process_time()
+    pages.main_text(part * (200_000 // len(part)))
+    assert time.process_time() - began < 15
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
-    for _ in range(60):
+    for _ in range(300):
         n = rng.randint(1, 7)
         terminals = [(rng.randint(0, 9), rng.randint(0, 9)) for _ in range(n)]
         ties = [(a, b, rng.randint(0, 5)) for a, b in combinations(range(n), 2) if rng.random() < 0.6]
