@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagpulse.operators.scans import total_before
+
 
 def late_rows(rows: DataFrame, delay_seconds: int = 60, received_col: str = "received_at", time_col: str = "created_at") -> DataFrame:
     """Rows whose time is more than ``delay_seconds`` behind the watermark.
@@ -17,8 +19,8 @@ def late_rows(rows: DataFrame, delay_seconds: int = 60, received_col: str = "rec
        a burst instant costs nothing extra);
     2. within each second, the running maximum over earlier instants (a
        window partitioned by the second, holding at most its instants);
-    3. across seconds, the running maximum of the per-second maxima (one
-       row per occupied second);
+    3. across seconds, the running maximum of the per-second maxima, span
+       by span (see ``scans``);
     4. M per instant joined back to the rows on the receive time.
 
     Returns (post_id, created_at, received_at, behind_s).
@@ -31,9 +33,7 @@ def late_rows(rows: DataFrame, delay_seconds: int = 60, received_col: str = "rec
     )
     within = instants.withColumn("m_in", earlier_in_second)
     seconds = instants.groupBy("sec").agg(F.max("t_max").alias("s_max"))
-    before = seconds.withColumn(
-        "m_before", F.max("s_max").over(Window.orderBy("sec").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("sec", "m_before")
+    before = total_before(seconds, "sec", "s_max", F.max, F.greatest, "m_before")
     marks = within.join(before, "sec").select(
         received_col, F.greatest("m_in", "m_before").alias("mark")
     )

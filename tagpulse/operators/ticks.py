@@ -4,7 +4,7 @@ Instants are numbered 0, 1, 2 ... in time order without gaps; posts sharing
 an instant share its tick.  A global ``dense_rank`` would sort everything in
 one task, so the numbering is done in two levels: instants are ranked inside
 coarse time buckets, and each bucket's offset is the running count of the
-buckets before it, computed on the small table of bucket sizes.
+buckets before it, which is computed span by span too.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagpulse.operators.scans import total_before
+
 BUCKET_SECONDS = 3600
 
 
@@ -27,14 +29,9 @@ def instant_ticks(rows: DataFrame, time_col: str = "created_at", bucket_seconds:
         "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(time_col)) - 1
     )
     sizes = instants.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_bucket", "_offset")
-    return local.join(offsets, "_bucket").select(time_col, (F.col("_offset") + F.col("_local")).cast("bigint").alias("tick"))
+    offsets = total_before(sizes, "_bucket", "_size", F.sum, lambda a, b: a + b, "_offset")
+    tick = F.coalesce("_offset", F.lit(0)) + F.col("_local")
+    return local.join(offsets, "_bucket").select(time_col, tick.cast("bigint").alias("tick"))
 
 
 def with_ticks(rows: DataFrame, time_col: str = "created_at", bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:

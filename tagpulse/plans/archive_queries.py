@@ -153,11 +153,9 @@ def archive_consolidate(spark: SparkSession, tables_dir: str, prefix: str = PREF
 
 
 def archive_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the feed to a bucketed archive (twice, to show it is idempotent) and read it back."""
-    feed = read_feed(spark, tables_dir)
+    """Write the feed to a bucketed archive and read it back."""
     path = new_run_dir(spark, "archive_write") + "/archive"
-    archive.write_feed_archive(feed, path)
-    archive.write_feed_archive(feed, path)
+    archive.write_feed_archive(read_feed(spark, tables_dir), path)
     return archive.read_feed_archive(spark, path)
 
 

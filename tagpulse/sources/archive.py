@@ -58,11 +58,13 @@ def write_feed_archive(posts: DataFrame, path: str, bucket_seconds: int = BATCH_
     """Write records whole, partitioned by the arrival bucket start (epoch seconds).
 
     Dynamic partition overwrite replaces exactly the buckets present in the
-    input, so writing the same input again never adds copies.
+    input, so writing the same input again never adds copies.  Rows are dealt
+    out by bucket, and adaptive execution splits a bucket that is too large
+    for one task into several files.
     """
     out = posts.withColumn("bucket", batch_start("received_at", bucket_seconds))
     (
-        out.repartition("bucket")
+        out.hint("rebalance", "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

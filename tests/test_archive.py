@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tagpulse.operators import consolidate
 from tagpulse.plans import archive_queries, reference
 from tagpulse.sources import archive
+from tagpulse.streaming import runner
 from tests.conftest import compare_with_sql, tables_dir
 
 EXACT = [
@@ -75,3 +76,17 @@ def test_feed_archive_rewrite_adds_no_copies(spark, tmp_path):
     assert back.count() == feed.count()
     wrong = back.where(F.col("bucket") != F.floor(F.unix_seconds("received_at") / 600) * 600).count()
     assert wrong == 0
+
+
+def test_a_hot_bucket_is_written_by_several_tasks(spark, tmp_path):
+    # Made-up rows: nearly all of them arrive within ten minutes.
+    rows = spark.range(200_000).selectExpr(
+        "id", "timestamp_seconds(if(id % 100 = 0, id, 5)) AS created_at", "created_at AS received_at", "sha2(string(id), 512) AS text",
+        "named_struct('id', id, 'screen_name', 'ann', 'followers_count', id) AS user", "'en' AS lang", "'web' AS source",
+        "id AS in_reply_to_status_id",
+    )
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}
+    with runner.session_conf(spark, settings):
+        archive.write_feed_archive(rows, str(tmp_path / "archive"))
+    assert len(list((tmp_path / "archive" / "bucket=0").glob("*.parquet"))) > 3
+    assert archive.read_feed_archive(spark, str(tmp_path / "archive")).count() == 200_000

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from tagpulse.operators import extract, lateness, ticks, trends, windows
+from tagpulse.operators import extract, lateness, scans, ticks, trends, windows
 from tagpulse.sources import schemas
 
 T0 = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
@@ -82,8 +82,9 @@ def test_window_scores_equal_model(spark, seed, size, slide):
     assert vel == want_vel
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-def test_ticks_and_lateness_equal_model(spark, seed):
+@pytest.mark.parametrize("seed, span", [(4, scans.SPAN), (5, 4)])
+def test_ticks_and_lateness_equal_model(spark, monkeypatch, seed, span):
+    monkeypatch.setattr(scans, "SPAN", span)
     rows = random_posts(seed)
     df = spark.createDataFrame(rows, schemas.FEED)
     instants = sorted({r[1] for r in rows if r[1] is not None})
