@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,48 +23,60 @@ def earliest_copy(rows: DataFrame, key: str = "id", order: list[str] | None = No
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in order + others]).select(*rows.columns)
 
 
-def _versions(spark, table: str, committed_only: bool = True) -> list[int]:
+# An hour of post ids, whose upper bits count milliseconds.
+HOUR_OF_IDS = 3_600_000 << 22
+
+
+def _manifests(spark: SparkSession, table: str, committed_only: bool = True) -> list[int]:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    folder = jvm.org.apache.hadoop.fs.Path(f"{table}/manifests")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
         return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not (name.startswith("v=") and name[2:].isdigit()):
-            continue
-        if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        found.append(int(name[2:]))
-    return sorted(found)
-
-
-def read_consolidated(spark, table: str) -> DataFrame:
-    """The latest committed version of a consolidated table."""
-    versions = _versions(spark, table)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {table}")
-    return spark.read.parquet(f"{table}/v={versions[-1]}")
-
-
-def upsert_earliest(spark, new_rows: DataFrame, table: str, key: str = "id") -> int:
+    paths = [status.getPath() for status in fs.listStatus(folder)]
+    return sorted(
+        int(path.getName()) for path in paths
+        if not committed_only or fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    )
+
+
+def ranges_of(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folder that holds each id range of a consolidated table now."""
+    numbers = _manifests(spark, table)
+    rows = spark.read.parquet(f"{table}/manifests/{numbers[-1]}").collect() if numbers else []
+    return {row.ids: f"{table}/runs/{row.run}/ids={row.ids}" for row in rows}
+
+
+def read_consolidated(spark: SparkSession, table: str) -> DataFrame:
+    """All rows of a consolidated table."""
+    folders = ranges_of(spark, table)
+    if not folders:
+        raise FileNotFoundError(f"nothing was consolidated into {table}")
+    return spark.read.parquet(*folders.values())
+
+
+def upsert_earliest(spark: SparkSession, new_rows: DataFrame, table: str, key: str = "id", width: int = HOUR_OF_IDS) -> list[int]:
     """Merge ``new_rows`` into the consolidated ``table`` by ``key``, earliest copy winning.
 
-    Each run writes a new version folder ``v=<n>`` from the latest committed
-    version and the new rows; a version counts only once its write has
-    committed (``_SUCCESS``), so a failed run leaves the table as it was and
-    can simply be repeated.  Nothing is overwritten or removed: a new number
-    is taken past every folder present, committed or not.  Re-running on
-    rows already merged gives the same rows.  Returns the new version number.
+    The table is kept by ranges of ``width`` ids.  Only the ranges that the
+    new rows fall into are read and written anew, into a folder of this run;
+    a manifest then says which folder holds each range.  The manifest counts
+    once its write has committed, so a failed run leaves the table as it was
+    and can be repeated, and readers see all of a run or nothing.  Merging
+    the same rows again gives the same table.  Returns the ranges written.
     """
-    versions = _versions(spark, table)
-    merged = new_rows
-    if versions:
-        current = spark.read.parquet(f"{table}/v={versions[-1]}")
-        merged = current.unionByName(new_rows.select(*current.columns))
-    result = earliest_copy(merged, key)
-    present = _versions(spark, table, committed_only=False)
-    version = (present[-1] + 1) if present else 0
-    result.write.mode("errorifexists").parquet(f"{table}/v={version}")
-    return version
+    ids = F.coalesce(F.floor(F.col(key) / F.lit(width)), F.lit(-1)).cast("bigint")
+    touched = sorted(row.ids for row in new_rows.select(ids.alias("ids")).distinct().collect())
+    if not touched:
+        return []
+    held = ranges_of(spark, table)
+    merged, old = new_rows, [held[number] for number in touched if number in held]
+    if old:
+        merged = merged.unionByName(spark.read.parquet(*old).select(*new_rows.columns))
+    run = uuid.uuid4().hex
+    dealt = earliest_copy(merged, key).withColumn("ids", ids).hint("rebalance", "ids")
+    dealt.write.partitionBy("ids").parquet(f"{table}/runs/{run}")
+    runs = {number: folder.split("/")[-2] for number, folder in held.items()} | dict.fromkeys(touched, run)
+    number = max(_manifests(spark, table, committed_only=False), default=-1) + 1
+    spark.createDataFrame(sorted(runs.items()), "ids BIGINT, run STRING").coalesce(1).write.parquet(f"{table}/manifests/{number}")
+    return touched

@@ -136,19 +136,9 @@ def replay_top_authors_60_ticks(spark: SparkSession, tables_dir: str, prefix: st
 
 
 def archive_consolidate(spark: SparkSession, tables_dir: str, prefix: str = PREFIX) -> DataFrame:
-    """One row per post id, the copy of the earliest batch, merged into a table.
-
-    The batches are upserted in two runs, the first half of the batches and
-    then the rest, to show that merging later batches gives the same rows as
-    one run over all of them.
-    """
-    rows = _batches(spark, tables_dir, prefix)
+    """One row per post id, the copy of the earliest batch, merged into a table."""
     table = new_run_dir(spark, "archive_consolidate") + "/consolidated"
-    cut = rows.agg(F.percentile_approx(F.unix_seconds("batch_time"), 0.5).alias("m")).first()["m"]
-    first = rows.where(F.unix_seconds("batch_time") <= cut) if cut is not None else rows
-    rest = rows.where(F.unix_seconds("batch_time") > cut) if cut is not None else rows.limit(0)
-    consolidate.upsert_earliest(spark, first, table)
-    consolidate.upsert_earliest(spark, rest, table)
+    consolidate.upsert_earliest(spark, _batches(spark, tables_dir, prefix), table)
     return consolidate.read_consolidated(spark, table)
 
 

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +68,25 @@ def test_consolidate_upsert_is_idempotent(spark, tmp_path):
     assert once.exceptAll(twice).count() == 0
 
 
+@pytest.mark.parametrize("crash", [False, True])
+def test_later_batches_rewrite_only_the_ids_they_touch(spark, tmp_path, crash):
+    rows = archive.select_batches(archive_queries.read_archived(spark, tables_dir("odd")))
+    table, times = str(tmp_path / "table"), sorted(row[0] for row in rows.select("batch_time").distinct().collect())
+    consolidate.upsert_earliest(spark, rows.where(F.col("batch_time") != times[-20]), table)
+    before = consolidate.ranges_of(spark, table)
+    late = rows.where(F.col("batch_time") == times[-20])
+    if crash:
+        consolidate.upsert_earliest(spark, late, table)
+        os.remove(f"{table}/manifests/1/_SUCCESS")
+        assert consolidate.ranges_of(spark, table) == before
+    touched = consolidate.upsert_earliest(spark, late, table)
+    after = consolidate.ranges_of(spark, table)
+    assert 0 < len(touched) < len(before) and {n for n in after if before.get(n) != after[n]} == set(touched)
+    found, best = consolidate.read_consolidated(spark, table), consolidate.earliest_copy(rows)
+    assert found.count() == best.count()
+    assert found.exceptAll(best).count() == 0
+
+
 def test_feed_archive_rewrite_adds_no_copies(spark, tmp_path):
     folder = tables_dir("sf0.001")
     feed = archive_queries.read_feed(spark, folder)
