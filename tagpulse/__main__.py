@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding feed_posts.parquet and the other tables")
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet")
-    run.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append", "overwrite"],
+    run.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append"],
                      help="what to do when --out exists (default: fail)")
     args = parser.parse_args(argv)
     queries = catalog()

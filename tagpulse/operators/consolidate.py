@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.sources.parts import current_parts, replace_parts
+
 
 def earliest_copy(rows: DataFrame, key: str = "id", order: list[str] | None = None) -> DataFrame:
     """For each ``key``, the whole row that is smallest by ``order``, then by its other columns.
@@ -27,56 +27,26 @@ def earliest_copy(rows: DataFrame, key: str = "id", order: list[str] | None = No
 HOUR_OF_IDS = 3_600_000 << 22
 
 
-def _manifests(spark: SparkSession, table: str, committed_only: bool = True) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{table}/manifests")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    paths = [status.getPath() for status in fs.listStatus(folder)]
-    return sorted(
-        int(path.getName()) for path in paths
-        if not committed_only or fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
-    )
-
-
-def ranges_of(spark: SparkSession, table: str) -> dict[int, str]:
-    """The folder that holds each id range of a consolidated table now."""
-    numbers = _manifests(spark, table)
-    rows = spark.read.parquet(f"{table}/manifests/{numbers[-1]}").collect() if numbers else []
-    return {row.ids: f"{table}/runs/{row.run}/ids={row.ids}" for row in rows}
-
-
 def read_consolidated(spark: SparkSession, table: str) -> DataFrame:
     """All rows of a consolidated table."""
-    folders = ranges_of(spark, table)
+    folders = current_parts(spark, table)
     if not folders:
         raise FileNotFoundError(f"nothing was consolidated into {table}")
     return spark.read.parquet(*folders.values())
 
 
-def upsert_earliest(spark: SparkSession, new_rows: DataFrame, table: str, key: str = "id", width: int = HOUR_OF_IDS) -> list[int]:
+def upsert_earliest(spark: SparkSession, new_rows: DataFrame, table: str, key: str = "id", width: int = HOUR_OF_IDS) -> list[str]:
     """Merge ``new_rows`` into the consolidated ``table`` by ``key``, earliest copy winning.
 
     The table is kept by ranges of ``width`` ids.  Only the ranges that the
-    new rows fall into are read and written anew, into a folder of this run;
-    a manifest then says which folder holds each range.  The manifest counts
-    once its write has committed, so a failed run leaves the table as it was
-    and can be repeated, and readers see all of a run or nothing.  Merging
-    the same rows again gives the same table.  Returns the ranges written.
+    new rows fall into are read and written anew (see ``sources.parts``).
+    Merging the same rows again gives the same table.  Returns the ranges
+    written.
     """
     ids = F.coalesce(F.floor(F.col(key) / F.lit(width)), F.lit(-1)).cast("bigint")
-    touched = sorted(row.ids for row in new_rows.select(ids.alias("ids")).distinct().collect())
-    if not touched:
-        return []
-    held = ranges_of(spark, table)
+    touched = [str(row.ids) for row in new_rows.select(ids.alias("ids")).distinct().collect()]
+    held = current_parts(spark, table)
     merged, old = new_rows, [held[number] for number in touched if number in held]
     if old:
         merged = merged.unionByName(spark.read.parquet(*old).select(*new_rows.columns))
-    run = uuid.uuid4().hex
-    dealt = earliest_copy(merged, key).withColumn("ids", ids).hint("rebalance", "ids")
-    dealt.write.partitionBy("ids").parquet(f"{table}/runs/{run}")
-    runs = {number: folder.split("/")[-2] for number, folder in held.items()} | dict.fromkeys(touched, run)
-    number = max(_manifests(spark, table, committed_only=False), default=-1) + 1
-    spark.createDataFrame(sorted(runs.items()), "ids BIGINT, run STRING").coalesce(1).write.parquet(f"{table}/manifests/{number}")
-    return touched
+    return replace_parts(earliest_copy(merged, key).withColumn("ids", ids), table, "ids")

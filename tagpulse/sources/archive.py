@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tagpulse.operators.batches import BATCH_SECONDS, batch_start
 from tagpulse.sources import schemas
+from tagpulse.sources.parts import current_parts, replace_parts
 
 
 def batch_filter(prefix: str, start: int | None = None, end: int | None = None,
@@ -57,29 +58,22 @@ FEED_ARCHIVE = T.StructType(schemas.FEED.fields + [T.StructField("bucket", T.Lon
 def write_feed_archive(posts: DataFrame, path: str, bucket_seconds: int = BATCH_SECONDS) -> None:
     """Write records whole, partitioned by the arrival bucket start (epoch seconds).
 
-    Dynamic partition overwrite replaces exactly the buckets present in the
-    input, so writing the same input again never adds copies.  Rows are dealt
-    out by bucket, and adaptive execution splits a bucket that is too large
-    for one task into several files.
+    Exactly the buckets present in the input take the place of those written
+    before (see ``parts``), so writing the same input again never adds copies.
     """
-    out = posts.withColumn("bucket", batch_start("received_at", bucket_seconds))
-    (
-        out.hint("rebalance", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    replace_parts(posts.withColumn("bucket", batch_start("received_at", bucket_seconds)), path, "bucket")
 
 
 def read_feed_archive(spark: SparkSession, path: str, start: int | None = None, end: int | None = None) -> DataFrame:
-    """Read a bucketed feed archive; an optional bucket range prunes partitions."""
-    df = spark.read.schema(FEED_ARCHIVE).parquet(path)
-    if start is not None:
-        df = df.where(F.col("bucket") >= start)
-    if end is not None:
-        df = df.where(F.col("bucket") < end)
-    return df
+    """Read a bucketed feed archive; only the buckets of an optional range are listed and read."""
+    folders = [
+        folder for bucket, folder in current_parts(spark, path).items()
+        if (start is None or int(bucket) >= start) and (end is None or int(bucket) < end)
+    ]
+    if not folders:
+        return spark.createDataFrame([], FEED_ARCHIVE)
+    found = spark.read.schema(FEED_ARCHIVE).option("basePath", f"{path}/runs").parquet(*folders)
+    return found.select(FEED_ARCHIVE.fieldNames())
 
 
 def batch_dir_name(prefix: str, batch_end_seconds: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.operators import consolidate
 from tagpulse.plans import archive_queries, reference
-from tagpulse.sources import archive
+from tagpulse.sources import archive, parts
 from tagpulse.streaming import runner
 from tests.conftest import compare_with_sql, tables_dir
 
@@ -73,14 +73,14 @@ def test_later_batches_rewrite_only_the_ids_they_touch(spark, tmp_path, crash):
     rows = archive.select_batches(archive_queries.read_archived(spark, tables_dir("odd")))
     table, times = str(tmp_path / "table"), sorted(row[0] for row in rows.select("batch_time").distinct().collect())
     consolidate.upsert_earliest(spark, rows.where(F.col("batch_time") != times[-20]), table)
-    before = consolidate.ranges_of(spark, table)
+    before = parts.current_parts(spark, table)
     late = rows.where(F.col("batch_time") == times[-20])
     if crash:
         consolidate.upsert_earliest(spark, late, table)
         os.remove(f"{table}/manifests/1/_SUCCESS")
-        assert consolidate.ranges_of(spark, table) == before
+        assert parts.current_parts(spark, table) == before
     touched = consolidate.upsert_earliest(spark, late, table)
-    after = consolidate.ranges_of(spark, table)
+    after = parts.current_parts(spark, table)
     assert 0 < len(touched) < len(before) and {n for n in after if before.get(n) != after[n]} == set(touched)
     found, best = consolidate.read_consolidated(spark, table), consolidate.earliest_copy(rows)
     assert found.count() == best.count()
@@ -99,6 +99,22 @@ def test_feed_archive_rewrite_adds_no_copies(spark, tmp_path):
     assert wrong == 0
 
 
+def test_a_rewritten_bucket_takes_the_place_of_the_old_one(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    feed = archive_queries.read_feed(spark, tables_dir("sf0.001"))
+    assert archive.read_feed_archive(spark, path).count() == 0
+    archive.write_feed_archive(feed, path)
+    stored = set((tmp_path / "archive").rglob("*.parquet"))
+    buckets = sorted(row.bucket for row in archive.read_feed_archive(spark, path).select("bucket").distinct().collect())
+    one = archive.read_feed_archive(spark, path, buckets[1], buckets[2]).drop("bucket").limit(1)
+    archive.write_feed_archive(one, path)
+    counts = {row.bucket: row["count"] for row in archive.read_feed_archive(spark, path).groupBy("bucket").count().collect()}
+    assert sorted(counts) == buckets and counts[buckets[1]] == 1
+    assert archive.read_feed_archive(spark, path, buckets[2]).count() == sum(counts[b] for b in buckets[2:])
+    # What was stored before is still there.
+    assert stored <= set((tmp_path / "archive").rglob("*.parquet"))
+
+
 def test_a_hot_bucket_is_written_by_several_tasks(spark, tmp_path):
     # Made-up rows: nearly all of them arrive within ten minutes.
     rows = spark.range(200_000).selectExpr(
@@ -109,5 +125,5 @@ def test_a_hot_bucket_is_written_by_several_tasks(spark, tmp_path):
     settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}
     with runner.session_conf(spark, settings):
         archive.write_feed_archive(rows, str(tmp_path / "archive"))
-    assert len(list((tmp_path / "archive" / "bucket=0").glob("*.parquet"))) > 3
+    assert len(list((tmp_path / "archive").glob("runs/*/bucket=0/*.parquet"))) > 3
     assert archive.read_feed_archive(spark, str(tmp_path / "archive")).count() == 200_000
