@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -60,3 +60,29 @@ def episodes(board: DataFrame, slide: int) -> DataFrame:
         F.min("rank").alias("best_rank"),
         F.max("score").alias("peak_score"),
     ).drop("_stretch")
+
+
+def breakouts(scores: DataFrame, baseline: DataFrame, key: str = "tag") -> DataFrame:
+    """Keys that a window uses more often than the baseline does: (window_end, key, score, occurrences, baseline).
+
+    ``scores`` has (window_end, key, score) with counts of whole windows,
+    ``baseline`` (key, score) with those of an earlier time.  The score is the
+    log-likelihood ratio of one common rate against two: it grows with how
+    much more often the key is used, and with how sure that is.  A key that
+    the baseline lacks counts as unused there.
+    """
+    totals = scores.groupBy("window_end").agg(F.sum("score").alias("n"))
+    m = baseline.agg(F.sum("score")).first()[0] or 0
+    before = baseline.select(key, F.col("score").alias("b"))
+    both = scores.withColumnRenamed("score", "a").join(totals, "window_end").join(before, key, "left").na.fill(0, ["b"])
+
+    def part(count: Column, of: Column) -> Column:
+        expected = of * (F.col("a") + F.col("b")) / (F.col("n") + F.lit(m))
+        return F.when(count > 0, count * F.ln(count / expected)).otherwise(0.0)
+
+    # Counts of long times are too large to be multiplied as whole numbers.
+    more = F.col("a").cast("decimal(19)") * F.lit(m).cast("decimal(19)") > F.col("b").cast("decimal(19)") * F.col("n").cast("decimal(19)")
+    score = 2 * (part(F.col("a"), F.col("n").cast("double")) + part(F.col("b"), F.lit(float(m))))
+    return both.where(more).select(
+        "window_end", key, score.alias("score"), F.col("a").alias("occurrences"), F.col("b").alias("baseline")
+    )

@@ -13,7 +13,8 @@ from tagpulse.operators import (
 from tagpulse.plans.feed_scores import SIZE, SLIDE, TOP, _posts, tag_volume_30s, window_top_k
 from tagpulse.session import new_run_dir
 from tagpulse.sources import report, topic
-from tagpulse.sources.tables import read_feed, read_keyword_lists
+from tagpulse.sources.archive import select_batches
+from tagpulse.sources.tables import read_archived, read_feed, read_keyword_lists
 
 
 def tag_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,6 +140,15 @@ def reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.reply_threads(read_feed(spark, tables_dir))
 
 
+def breakout_tags(spark: SparkSession, tables_dir: str, prefix: str = "cap", k: int = TOP) -> DataFrame:
+    """Per 10 minutes, the ``k`` tags used most surprisingly often compared with the earlier capture."""
+    volume = windows.tumbling_count(extract.occurrences(_posts(spark, tables_dir), ["created_at"]), "tag", 600)
+    earlier = extract.occurrences(select_batches(read_archived(spark, tables_dir), prefix), [])
+    baseline = earlier.groupBy("tag").agg(F.count(F.lit(1)).alias("score"))
+    top = ranking.rank_within(trends.breakouts(volume, baseline), ["window_end"], k=k)
+    return top.select("window_end", "rank", "tag", "score", "occurrences", "baseline")
+
+
 # Queries of this module that run over a folder of tables.
 QUERIES = (
     "tag_velocity",
@@ -159,4 +169,5 @@ QUERIES = (
     "late_post_audit",
     "trending_episodes",
     "reply_threads",
+    "breakout_tags",
 )

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tagpulse.operators import trends
 from tagpulse.plans import feed_scores, feed_trends, reference
 from tests.conftest import compare_with_sql, duck_for, tables_dir
 
@@ -165,3 +166,19 @@ def test_reply_threads_match_union_find(spark, scale):
     want = {t: (len(p), len(a), min(s, default=None), max(s, default=None)) for t, (p, a, s) in want.items()}
     found = feed_trends.reply_threads(spark, folder).withColumns({c: F.unix_micros(c) for c in ("first_at", "last_at")})
     assert {r.thread_id: tuple(r)[1:] for r in found.collect()} == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_breakouts_match_reference_sql(spark, scale):
+    folder = tables_dir(scale)
+    # Logarithms may differ in their last digits.
+    found = feed_trends.breakout_tags(spark, folder).withColumn("score", F.round("score", 6))
+    compare_with_sql(found, reference.sql("breakout_tags"), folder)
+
+
+def test_breakouts_are_ranked_by_surprise_and_not_by_use(spark):
+    now = spark.createDataFrame([(600, "#daily", 50), (600, "#new", 20), (600, "#rare", 1)], "window_end BIGINT, tag STRING, score BIGINT")
+    earlier = spark.createDataFrame([("#daily", 900), ("#rare", 90), ("#gone", 10)], "tag STRING, score BIGINT")
+    found = {row.tag: row for row in trends.breakouts(now, earlier).collect()}
+    assert set(found) == {"#new"} and (found["#new"].occurrences, found["#new"].baseline) == (20, 0)
+    assert trends.breakouts(now, earlier.limit(0)).count() == 0
