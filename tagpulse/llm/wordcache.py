@@ -31,18 +31,23 @@ class WordEncoder:
 
     ``definition`` is the text of a tokenizer file.  ``drops_spaces`` says
     that the tokenizer ignores white space; otherwise a single space belongs
-    to the word after it.  Special tokens inside a text count as plain text.
+    to the word after it.  A special token written in a text, such as
+    ``<|endoftext|>``, gets its own id; with ``specials_as_text`` it is read
+    as plain text instead, so that no text can pass for the end of a document.
     Broadcast an instance: a worker then keeps its words from task to task.
     """
 
-    def __init__(self, definition: str, drops_spaces: bool, remembered: int = REMEMBERED_WORDS):
+    def __init__(
+        self, definition: str, drops_spaces: bool, specials_as_text: bool = False, remembered: int = REMEMBERED_WORDS
+    ):
         self.definition, self.drops_spaces, self.remembered = definition, drops_spaces, remembered
+        self.specials_as_text = specials_as_text
         self._model = self._first = self._later = None
 
     @classmethod
-    def from_file(cls, path: str, drops_spaces: bool) -> WordEncoder:
+    def from_file(cls, path: str, drops_spaces: bool, specials_as_text: bool = False) -> WordEncoder:
         with open(path, encoding="utf-8") as file:
-            return cls(file.read(), drops_spaces)
+            return cls(file.read(), drops_spaces, specials_as_text)
 
     def __getstate__(self):
         return self.__dict__ | {"_model": None, "_first": None, "_later": None}
@@ -84,13 +89,19 @@ class WordEncoder:
             from tokenizers import Tokenizer
 
             self._model = Tokenizer.from_str(self.definition)
-            self._model.encode_special_tokens = True
+            self._model.encode_special_tokens = self.specials_as_text
+            added = self._model.get_added_tokens_decoder().values()
+            self._specials = [] if self.specials_as_text else [token.content for token in added]
             self._first, self._later = {}, {}
-        split = [self._split(text) for text in texts]
+        # A special token ends the word it stands in, so the library takes texts that have one as they are.
+        special = {i: text for i, text in enumerate(texts) if any(token in text for token in self._specials)}
+        split = [self._split("" if i in special else text) for i, text in enumerate(texts)]
         begun = self._learn({text[0] for text in split}, self._first, "")
         new = self._learn(set(chain.from_iterable(split)), self._later, "" if self.drops_spaces else " ")
         get = self._later.__getitem__
         found = [self._first[text[0]] + b"".join(map(get, text[1:])) for text in split]
+        for i, text in special.items():
+            found[i] = array("I", self._model.encode(text, add_special_tokens=False).ids).tobytes()
         for known, added in ((self._first, begun), (self._later, new)):
             if len(known) > self.remembered:
                 for word in added:

@@ -11,20 +11,21 @@ from tests.llm.rows import ODD_TEXTS, documents, sentences
 BYTES, WORDS = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("word_bpe_49k.json")
 
 
-def library_ids(path, texts):
+def library_ids(path, texts, specials_as_text=False):
     model = Tokenizer.from_file(path)
-    model.encode_special_tokens = True
+    model.encode_special_tokens = specials_as_text
     return [found.ids for found in model.encode_batch([text or "" for text in texts], add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("specials_as_text", [False, True])
 @pytest.mark.parametrize("path, drops_spaces", [(BYTES, False), (WORDS, True)])
-def test_word_by_word_encoding_equals_the_library(path, drops_spaces):
+def test_word_by_word_encoding_equals_the_library(path, drops_spaces, specials_as_text):
     rng = random.Random(1)
-    parts = [" ", "  ", "\n", "\t", "a", "b", "'s", "É", "!", "1", "\x1c", "▁", "̈", "中"]
+    parts = [" ", "  ", "\n", "\t", "a", "b", "'s", "É", "!", "1", "\x1c", "▁", "̈", "中", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(3000)]
-    encoder = WordEncoder.from_file(path, drops_spaces)
+    encoder = WordEncoder.from_file(path, drops_spaces, specials_as_text)
     encoder.remembered = 50
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == library_ids(path, texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == library_ids(path, texts, specials_as_text)
 
 
 @pytest.mark.parametrize("bits", [1, 7, 8, 15, 16, 17, 31, 32])
