@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tagpulse.plans import archive_queries, feed_scores, feed_trends, landed_queries
+from tagpulse.plans import archive_queries, feed_scores, feed_trends, history_queries, landed_queries
 from tagpulse.session import build_session
 from tagpulse.streaming import jobs
 
@@ -20,7 +20,7 @@ from tagpulse.streaming import jobs
 def catalog() -> dict:
     """Every runnable query by name."""
     found = {}
-    for module in (feed_scores, feed_trends, archive_queries, landed_queries, jobs):
+    for module in (feed_scores, feed_trends, archive_queries, history_queries, landed_queries, jobs):
         for name in getattr(module, "QUERIES", ()):
             found[name] = getattr(module, name)
     return found

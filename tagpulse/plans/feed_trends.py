@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators import (
-    batches, cooccurrence, extract, keyword_index, keywords, lateness, ranking, sketches, threads, trends, windows,
+    batches, cooccurrence, extract, influence, keyword_index, keywords, lateness, ranking, sketches, threads, trends,
+    windows,
 )
 from tagpulse.plans.feed_scores import SIZE, SLIDE, TOP, _posts, tag_volume_30s, window_top_k
 from tagpulse.session import new_run_dir
@@ -140,6 +141,11 @@ def reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.reply_threads(read_feed(spark, tables_dir))
 
 
+def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's authors by influence: who is replied to by authors that are much replied to."""
+    return influence.author_influence(read_feed(spark, tables_dir))
+
+
 def breakout_tags(spark: SparkSession, tables_dir: str, prefix: str = "cap", k: int = TOP) -> DataFrame:
     """Per 10 minutes, the ``k`` tags used most surprisingly often compared with the earlier capture."""
     volume = windows.tumbling_count(extract.occurrences(_posts(spark, tables_dir), ["created_at"]), "tag", 600)
@@ -169,5 +175,6 @@ QUERIES = (
     "late_post_audit",
     "trending_episodes",
     "reply_threads",
+    "author_influence",
     "breakout_tags",
 )
