@@ -117,8 +117,10 @@ def test_chat_digests_hash_what_was_said(spark):
 
 @pytest.mark.parametrize("texts", [[], ["x"], ODD_TEXTS, ["hot"] * 60 + ["b"] * 5 + ["c"] * 5 + [str(i) for i in range(50)]])
 def test_shards_are_even_and_keep_small_groups_together(spark, texts):
-    table = documents(spark, texts).drop("shard")
-    rows = shards.deal_into_shards(table, F.col("text"), 4).collect()
+    table = documents(spark, texts).withColumns({name: F.lit("x") for name in ("hub", "row", "number", "doc", "Slot")})
+    dealt = shards.deal_into_shards(table, F.col("text"), 4)
+    assert sorted(dealt.columns) == sorted([*table.drop("Slot").columns, "slot"])
+    rows = dealt.collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
     slots = {shard: sorted(r.slot for r in rows if r.shard == shard) for shard in range(4)}
     assert all(found == list(range(len(found))) for found in slots.values())
@@ -127,6 +129,19 @@ def test_shards_are_even_and_keep_small_groups_together(spark, texts):
         assert sum(len({r.shard for r in rows if r.text == group}) for group in "bc") <= 3
 
 
+@pytest.mark.parametrize("n_single", [0, 300])
+def test_groups_stay_together_where_every_shard_is_full(spark, n_single):
+    texts = [str(i // 4) for i in range(4000)] + [f"single {i}" for i in range(n_single)]
+    rows = shards.deal_into_shards(documents(spark, texts), F.col("text"), 8).collect()
+    sizes = Counter(r.shard for r in rows)
+    assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) <= 1
+    places = {}
+    for r in rows:
+        places.setdefault(r.text, set()).add(r.shard)
+    split = sum(len(found) > 1 for found in places.values())
+    assert split < 100, split
+
+
 def test_near_duplicates_match_brute_force(spark):
     texts = ODD_TEXTS + sentences(20)
     texts += [texts[20] + " x", texts[20] + " y", texts[20] + " x y"] + sentences(1, words=4000, seed=5)
