@@ -3,15 +3,17 @@
 A byte-pair model merges the best-scored pair of neighbouring pieces until
 none is left.  Here each candidate merge that comes up is skipped with some
 probability, so that a model sees a word in varied pieces, also within one
-text.  The draws come from a generator seeded by the seed and the row's id:
-another seed gives another segmentation, and the same seed the same one, also
-when a task is repeated.  Every segmentation decodes to the text.
+text.  A hash of the seed, the row's id, the word's place in the text and the
+number of the merge decides on each skip: another seed gives another
+segmentation, and the same seed the same one, also when a task is repeated.
+Every segmentation decodes to the text.
 """
 
 from __future__ import annotations
 
-from itertools import chain
-from zlib import crc32
+import re
+from array import array
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +26,29 @@ from tagpulse.llm.wordcache import tokenizer_path
 #: How the model writes a space.
 SPACE = "▁"
 
-#: Texts are handed to the model in parts of about so many characters, which keeps its agenda of merges short.
-PART_CHARS = 100
+#: Merges of a word whose skips are drawn at once, and words that are drawn for at once.
+DRAWN_MERGES, DRAWN_WORDS = 32, 4096
 
+#: Segmentations that a worker remembers: the first it meets, which include those of common words.
+REMEMBERED = 300_000
 
-def _parts(text: str) -> list[str]:
-    """``text`` cut at single spaces after a word; the model puts the space that is left out before each part."""
-    found, start = [], 0
-    while (cut := text.find(" ", start + PART_CHARS)) >= 0:
-        while text[cut - 1] == " ":
-            cut = text.find(" ", cut + 1)
-            if cut < 0:
-                return [*found, text[start:]]
-        if cut + 1 == len(text):
-            break
-        found.append(text[start:cut])
-        start = cut + 1
-    return [*found, text[start:]]
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """A well-spread 64-bit hash of each number (the finisher of SplitMix64)."""
+    numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ (numbers >> np.uint64(31))
 
 
 class PieceModel:
     """Encodes and decodes with a byte-pair SentencePiece model that has a piece for every byte.
 
-    Broadcast an instance: a worker then loads the model once.
+    Broadcast an instance: a worker then keeps its words from task to task.
     """
 
     def __init__(self, model: bytes, dropout: float, seed: int):
         self.model, self.dropout, self.seed = model, dropout, seed
-        self._library = None
+        self._pieces = None
         self._load()
 
     @classmethod
@@ -60,7 +57,7 @@ class PieceModel:
             return cls(file.read(), dropout, seed)
 
     def __getstate__(self):
-        return {"model": self.model, "dropout": self.dropout, "seed": self.seed, "_library": None}
+        return {"model": self.model, "dropout": self.dropout, "seed": self.seed, "_pieces": None}
 
     def _load(self) -> None:
         from sentencepiece import SentencePieceProcessor
@@ -68,43 +65,91 @@ class PieceModel:
         read = SentencePieceProcessor(model_proto=self.model)
         ids = range(read.get_piece_size())
         plain = [i for i in ids if not (read.is_control(i) or read.is_unknown(i) or read.is_byte(i) or read.is_unused(i))]
-        self._pieces = {read.id_to_piece(i) for i in plain}
-        if any(SPACE in piece.lstrip(SPACE) for piece in self._pieces):
+        if any(SPACE in read.id_to_piece(i).lstrip(SPACE) for i in plain):
             raise ValueError("pieces of this model run over the end of a word")
+        self._pieces = {read.id_to_piece(i).replace(SPACE, " "): i for i in plain}
+        self._costs = {piece: -read.get_score(i) for piece, i in self._pieces.items()}
         self._bytes = {int(read.id_to_piece(i)[3:-1], 16): i for i in ids if read.is_byte(i)}
         written = [b""] * len(ids)
-        for i in plain:
-            written[i] = read.id_to_piece(i).replace(SPACE, " ").encode()
+        for piece, i in self._pieces.items():
+            written[i] = piece.encode()
         for byte, i in self._bytes.items():
             written[i] = bytes([byte])
         self._written = pa.array(written, pa.binary())
-        self._library = read
-
-    def _byte_ids(self, text: str) -> str:
-        return "".join(chr(self._bytes[byte]) for byte in text.encode())
+        self._known: dict[tuple[str, int], tuple[bytes, int]] = {}
+
+    def _skips(self, key: int, words: np.ndarray, merges: int) -> list[int]:
+        """For each word by its place, which of DRAWN_MERGES merges from ``merges`` on are skipped, as bits."""
+        text = _mixed(np.array([key % 2**64, self.seed % 2**64], np.uint64)) * np.array([1, 3], np.uint64)
+        places = _mixed(text.sum(dtype=np.uint64) + words.astype(np.uint64))
+        numbers = np.arange(merges + 1, merges + DRAWN_MERGES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        skipped = _mixed(places[:, None] + numbers) >> np.uint64(32) < np.uint64(self.dropout * 2**32)
+        return np.packbits(skipped, axis=1, bitorder="little").view("<u4").ravel().tolist()
+
+    def _cut(self, word: str, skips: int, key: int, place: int) -> tuple[bytes, int, int]:
+        """The ids of a word, the skips that took effect and the number of merges that came up."""
+        held, end = list(word), len(word)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        costs = self._costs
+        agenda = [(costs[pair], i, pair) for i in range(end - 1) if (pair := word[i : i + 2]) in costs]
+        heapify(agenda)
+        merges = used = 0
+        while agenda:
+            _, left, piece = heappop(agenda)
+            right = after[left]
+            if not held[left] or right == end or held[left] + held[right] != piece:
+                continue  # One of the two has been merged with another piece.
+            if merges and not merges % DRAWN_MERGES:
+                skips |= self._skips(key, np.array([place]), merges)[0] << merges
+            merges += 1
+            if skips >> (merges - 1) & 1:
+                used |= 1 << (merges - 1)
+                continue
+            held[left], held[right] = piece, ""
+            after[left] = following = after[right]
+            if following < end:
+                before[following] = left
+                pair = piece + held[following]
+                if pair in costs:
+                    heappush(agenda, (costs[pair], left, pair))
+            if (previous := before[left]) >= 0:
+                pair = held[previous] + piece
+                if pair in costs:
+                    heappush(agenda, (costs[pair], previous, pair))
+        ids = array("i")
+        for piece in filter(None, held):
+            if piece in self._pieces:
+                ids.append(self._pieces[piece])
+            else:
+                ids.extend(self._bytes[byte] for byte in piece.encode())
+        return ids.tobytes(), used, merges
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
-        """The ids of a whole text; none for an empty one.  Texts with different keys get draws of their own."""
-        from sentencepiece import set_random_generator_seed
-
-        if self._library is None:
+        """The ids of a whole text; none for an empty one.  Texts with different keys get skips of their own."""
+        if self._pieces is None:
             self._load()
-        literal = None
-        if SPACE in text:
-            # The model would read this character as a space: another that neither the text nor the model has stands for it.
-            literal = next(c for c in map(chr, range(0x10FFFD, 0xF0000, -1)) if c not in text and c not in self._pieces)
-            text = text.replace(SPACE, literal)
-        # The library encodes a list in a new thread, whose generator starts from this seed; the largest number means none.
-        set_random_generator_seed(min(crc32(key.to_bytes(8, "little", signed=True), self.seed), 2**32 - 2))
-        found = self._library.encode(_parts(text), num_threads=1, enable_sampling=True, nbest_size=-1, alpha=self.dropout)
-        ids = chain.from_iterable(found)
-        if literal:
-            ids = map(ord, "".join(map(chr, ids)).replace(self._byte_ids(literal), self._byte_ids(SPACE)))
-        return np.fromiter(ids, np.int32)
+        # The model puts a space before the text, and no piece has a space after another character.
+        words = re.findall(" +[^ ]*", f" {text}") if text else []
+        known, found = self._known, []
+        for start in range(0, len(words), DRAWN_WORDS):
+            some = words[start : start + DRAWN_WORDS]
+            for place, (word, skips) in enumerate(zip(some, self._skips(key, np.arange(start, start + len(some)), 0)), start):
+                # Each skip changes which merges come up after it, so they are followed one by one.
+                followed = 0
+                while (cut := known.get((word, followed))) and (rest := skips & cut[1] & ~followed):
+                    followed |= rest & -rest
+                if cut:
+                    found.append(cut[0])
+                    continue
+                ids, used, merges = self._cut(word, skips, key, place)
+                if merges <= DRAWN_MERGES and len(known) < REMEMBERED:
+                    known[word, used] = ids, (1 << merges) - 1
+                found.append(ids)
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` were made of."""
-        if self._library is None:
+        if self._pieces is None:
             self._load()
         if not len(ids):
             return ""
