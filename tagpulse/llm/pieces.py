@@ -12,8 +12,9 @@ Every segmentation decodes to the text.
 from __future__ import annotations
 
 import re
-from array import array
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,20 @@ from tagpulse.llm.wordcache import tokenizer_path
 #: How the model writes a space.
 SPACE = "▁"
 
-#: Merges of a word whose skips are drawn at once, and words that are drawn for at once.
-DRAWN_MERGES, DRAWN_WORDS = 32, 4096
+#: A word is a run of spaces and what follows up to the next space.
+WORD_START = re.compile("(?<! ) ")
 
-#: Segmentations that a worker remembers: the first it meets, which include those of common words.
-REMEMBERED = 300_000
+#: Merges of a long word whose skips are drawn at once.
+DRAWN_MERGES = 32
+
+#: Words with more characters are merged one by one, since their merges outnumber those of other words.
+LONG_WORD = 64
+
+#: Texts are encoded in groups of about so many characters, and longer ones in parts, which bounds the memory.
+GROUP_CHARS = 1 << 18
+
+#: Comes after the rank of every merge: there is nothing to merge here.
+NO_MERGE = 1 << 62
 
 
 def _mixed(numbers: np.ndarray) -> np.ndarray:
@@ -40,10 +50,59 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ (numbers >> np.uint64(31))
 
 
+def _parts(text: str | None) -> Iterator[tuple[str, int]]:
+    """A text in parts of about GROUP_CHARS characters, cut where a word starts, and the number of words before each."""
+    if not text:
+        return
+    # The model puts a space before the text.
+    text, start, words = f" {text}", 0, 0
+    while len(text) - start > GROUP_CHARS and (found := WORD_START.search(text, start + GROUP_CHARS)):
+        yield text[start : found.start()], words
+        words += sum(1 for _ in WORD_START.finditer(text, start, found.start()))
+        start = found.start()
+    yield text[start:], words
+
+
+class PairTable:
+    """Finds what pairs of symbols merge into, many at once, in a hash table with open addressing."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray, none: int):
+        self.none, bits = none, max(4, (4 * len(merged)).bit_length())
+        self._shift, self._last = np.uint64(64 - bits), (1 << bits) - 1
+        self._keys, self._merged = np.full(1 << bits, -1), np.full(1 << bits, none)
+        keys = left << 32 | right
+        at = self._home(keys)
+        while len(keys):
+            free = self._keys[at] < 0
+            self._keys[at[free]] = keys[free]
+            held = self._keys[at] == keys
+            self._merged[at[held]] = merged[held]
+            keys, merged, at = keys[~held], merged[~held], at[~held] + 1 & self._last
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self._shift).view(np.int64)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The symbol that each pair merges into, or ``none``."""
+        keys = left << 32 | right
+        at = self._home(keys)
+        held = self._keys[at]
+        found = np.where(held == keys, self._merged[at], self.none)
+        others = np.flatnonzero((held != keys) & (held >= 0))
+        while len(others):
+            at[others] = at[others] + 1 & self._last
+            held = self._keys[at[others]]
+            same = held == keys[others]
+            found[others[same]] = self._merged[at[others[same]]]
+            others = others[~same & (held >= 0)]
+        return found
+
+
 class PieceModel:
     """Encodes and decodes with a byte-pair SentencePiece model that has a piece for every byte.
 
-    Broadcast an instance: a worker then keeps its words from task to task.
+    Many words are merged at once, each by its own best merge in every step.
+    Broadcast an instance: a worker then loads the model once.
     """
 
     def __init__(self, model: bytes, dropout: float, seed: int):
@@ -76,34 +135,54 @@ class PieceModel:
         for byte, i in self._bytes.items():
             written[i] = bytes([byte])
         self._written = pa.array(written, pa.binary())
-        self._known: dict[tuple[str, int], tuple[bytes, int]] = {}
-
-    def _skips(self, key: int, words: np.ndarray, merges: int) -> list[int]:
-        """For each word by its place, which of DRAWN_MERGES merges from ``merges`` on are skipped, as bits."""
-        text = _mixed(np.array([key % 2**64, self.seed % 2**64], np.uint64)) * np.array([1, 3], np.uint64)
-        places = _mixed(text.sum(dtype=np.uint64) + words.astype(np.uint64))
-        numbers = np.arange(merges + 1, merges + DRAWN_MERGES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        skipped = _mixed(places[:, None] + numbers) >> np.uint64(32) < np.uint64(self.dropout * 2**32)
-        return np.packbits(skipped, axis=1, bitorder="little").view("<u4").ravel().tolist()
-
-    def _cut(self, word: str, skips: int, key: int, place: int) -> tuple[bytes, int, int]:
-        """The ids of a word, the skips that took effect and the number of merges that came up."""
+        self._load_symbols()
+
+    def _load_symbols(self) -> None:
+        """Numbers the characters of all pieces and the pieces, for merging many words at once."""
+        names = list(dict.fromkeys([*"".join(self._pieces), *self._pieces]))
+        number = {name: i for i, name in enumerate(names)}
+        # The last number stands for all other characters.
+        other = len(names)
+        self._symbols = np.full(0x110000, other)
+        for name in filter(lambda name: len(name) == 1, names):
+            self._symbols[ord(name)] = number[name]
+        self._symbol_ids = np.array([*(self._pieces.get(name, -1) for name in names), -1], np.int32)
+        ranks = np.unique([self._costs.get(name, np.inf) for name in names], return_inverse=True)[1]
+        self._ranks = np.array([*(ranks.astype(np.int64) << 32), NO_MERGE])
+        pairs = [
+            (number[piece[:i]], number[piece[i:]], number[piece])
+            for piece in self._pieces for i in range(1, len(piece)) if piece[:i] in number and piece[i:] in number
+        ]
+        self._pairs = PairTable(*np.array(pairs, np.int64).reshape(-1, 3).T, other)
+        self._byte_ids = np.array([self._bytes.get(byte, -1) for byte in range(256)], np.int32)
+
+    def _places(self, keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """A hash for each word by the key of its text and its place there."""
+        seed = _mixed(np.array([self.seed % 2**64], np.uint64)) * np.uint64(3)
+        return _mixed(_mixed(keys) + seed + words.astype(np.uint64))
+
+    def _skipped(self, places: np.ndarray, merges: np.ndarray) -> np.ndarray:
+        """Whether each word's merge of that number, from 1, is skipped."""
+        hashes = _mixed(places + merges.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        return hashes >> np.uint64(32) < np.uint64(self.dropout * 2**32)
+
+    def _cut(self, word: str, place: np.ndarray) -> list[int]:
+        """The ids of one word, from an agenda of its merges."""
         held, end = list(word), len(word)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         costs = self._costs
         agenda = [(costs[pair], i, pair) for i in range(end - 1) if (pair := word[i : i + 2]) in costs]
         heapify(agenda)
-        merges = used = 0
+        merges = 0
         while agenda:
             _, left, piece = heappop(agenda)
             right = after[left]
             if not held[left] or right == end or held[left] + held[right] != piece:
                 continue  # One of the two has been merged with another piece.
-            if merges and not merges % DRAWN_MERGES:
-                skips |= self._skips(key, np.array([place]), merges)[0] << merges
+            if not merges % DRAWN_MERGES:
+                skips = self._skipped(place, np.arange(merges + 1, merges + DRAWN_MERGES + 1)).tolist()
             merges += 1
-            if skips >> (merges - 1) & 1:
-                used |= 1 << (merges - 1)
+            if skips[(merges - 1) % DRAWN_MERGES]:
                 continue
             held[left], held[right] = piece, ""
             after[left] = following = after[right]
@@ -116,36 +195,130 @@ class PieceModel:
                 pair = held[previous] + piece
                 if pair in costs:
                     heappush(agenda, (costs[pair], previous, pair))
-        ids = array("i")
+        ids = []
         for piece in filter(None, held):
             if piece in self._pieces:
                 ids.append(self._pieces[piece])
             else:
                 ids.extend(self._bytes[byte] for byte in piece.encode())
-        return ids.tobytes(), used, merges
-
-    def encode(self, text: str, key: int = 0) -> np.ndarray:
-        """The ids of a whole text; none for an empty one.  Texts with different keys get skips of their own."""
+        return ids
+
+    def _merge(self, symbols: np.ndarray, starts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The symbols after all merges; -1 where one has been merged into the symbol before.
+
+        Every word takes its own best merge in each step.  No piece has a
+        space after another character, so none reaches into the next word.
+        The last symbol must be one that merges with nothing.
+        """
+        result, held = symbols.copy(), np.arange(len(symbols))
+        makes = np.append(self._pairs.find(symbols[:-1], symbols[1:]), self._pairs.none)
+        # The rank of the merge of each symbol with the next, and its place, so that the first of equal ones comes first.
+        best = self._ranks[makes] | held
+        # The first has the last, which never merges, before it.
+        after, before = held + 1, np.roll(held, 1)
+        merges = 0
+        while len(starts):
+            first = np.minimum.reduceat(best, starts)
+            going = first < NO_MERGE
+            if 4 * np.count_nonzero(going) < 3 * len(going):
+                # Only words with merges left are kept, without the symbols that are gone.
+                result[held] = symbols
+                keep = np.repeat(going, np.diff(starts, append=len(symbols))) & (symbols >= 0)
+                keep[-1] = True
+                counts = np.add.reduceat(keep, starts, dtype=np.int64)[going]
+                starts, places = np.cumsum(counts) - counts, places[going]
+                symbols, held, makes = symbols[keep], held[keep], makes[keep]
+                order = np.arange(len(symbols))
+                best = best[keep] >> 32 << 32 | order
+                after, before = order + 1, np.roll(order, 1)
+                continue
+            merges += 1
+            left = first[going] & 0xFFFFFFFF
+            skipped = self._skipped(places[going], np.array([merges]))
+            best[left[skipped]] = NO_MERGE
+            left = left[~skipped]
+            right = after[left]
+            following, previous = after[right], before[left]
+            symbols[left], symbols[right], best[right] = makes[left], -1, NO_MERGE
+            after[left], before[following] = following, left
+            changed = np.concatenate([left, previous])
+            makes[changed] = found = self._pairs.find(symbols[changed], symbols[np.concatenate([following, left])])
+            best[changed] = self._ranks[found] | changed
+        result[held] = symbols
+        return result
+
+    def _encode_parts(self, parts: list[tuple[str, int, int]]) -> list[np.ndarray]:
+        """The ids of parts of texts, each with the text's key and the number of words before it."""
+        joined = "\0".join([*(text for text, _, _ in parts), ""])
+        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        ends = np.cumsum([len(text) + 1 for text, _, _ in parts])
+        begins = np.append(0, ends[:-1])
+        symbols = self._symbols[points]
+        symbols[ends - 1] = self._pairs.none
+        space = points == 32
+        opens = space.copy()
+        opens[1:] &= ~space[:-1]
+        opens[begins] = True
+        starts = np.flatnonzero(opens)
+        firsts = np.searchsorted(starts, begins)
+        words = np.diff(firsts, append=len(starts))
+        numbers = np.arange(len(starts)) + np.repeat([before for _, _, before in parts] - firsts, words)
+        keys = np.array([key % 2**64 for _, key, _ in parts], np.uint64)
+        places = self._places(np.repeat(keys, words), numbers)
+
+        lengths = np.diff(starts, append=len(points))
+        long = np.flatnonzero(lengths > LONG_WORD)
+        cut = []
+        for word in long:
+            start, stop = starts[word], starts[word] + lengths[word]
+            stop -= stop in ends
+            cut.append(self._cut(joined[start:stop], places[word : word + 1]))
+            symbols[start : start + lengths[word]] = self._pairs.none
+        symbols = self._merge(symbols, starts, places)
+
+        ids = self._symbol_ids[symbols]
+        # A character without a piece is written as its bytes.
+        size = 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)
+        counts = np.where(symbols < 0, 0, np.where(ids < 0, size, 1))
+        counts[ends - 1] = 0
+        for word, own in zip(long, cut):
+            start = starts[word]
+            counts[start : start + lengths[word]] = 0
+            counts[start], ids[start] = len(own), -2
+        written = points[(ids == -1) & (counts > 0)].tobytes().decode("utf-32-le").encode()
+        found = np.repeat(ids, counts)
+        found[found == -1] = self._byte_ids[np.frombuffer(written, np.uint8)]
+        found[found == -2] = np.fromiter(chain.from_iterable(cut), np.int32)
+        return np.split(found, np.cumsum(np.add.reduceat(counts, begins))[:-1])
+
+    def encode_all(self, texts: Iterable[str | None], keys: Iterable[int]) -> list[np.ndarray]:
+        """The ids of each whole text; none for an empty or null one.  Texts with different keys get skips of their own."""
         if self._pieces is None:
             self._load()
-        # The model puts a space before the text, and no piece has a space after another character.
-        words = re.findall(" +[^ ]*", f" {text}") if text else []
-        known, found = self._known, []
-        for start in range(0, len(words), DRAWN_WORDS):
-            some = words[start : start + DRAWN_WORDS]
-            for place, (word, skips) in enumerate(zip(some, self._skips(key, np.arange(start, start + len(some)), 0)), start):
-                # Each skip changes which merges come up after it, so they are followed one by one.
-                followed = 0
-                while (cut := known.get((word, followed))) and (rest := skips & cut[1] & ~followed):
-                    followed |= rest & -rest
-                if cut:
-                    found.append(cut[0])
-                    continue
-                ids, used, merges = self._cut(word, skips, key, place)
-                if merges <= DRAWN_MERGES and len(known) < REMEMBERED:
-                    known[word, used] = ids, (1 << merges) - 1
-                found.append(ids)
-        return np.frombuffer(b"".join(found), np.int32)
+        found: list[list[np.ndarray]] = []
+        group, owners, chars = [], [], 0
+
+        def finish() -> None:
+            for owner, ids in zip(owners, self._encode_parts(group) if group else []):
+                found[owner].append(ids)
+            group.clear()
+            owners.clear()
+
+        for text, key in zip(texts, keys):
+            found.append([])
+            for part, before in _parts(text):
+                group.append((part, key, before))
+                owners.append(len(found) - 1)
+                chars += len(part)
+                if chars >= GROUP_CHARS:
+                    finish()
+                    chars = 0
+        finish()
+        return [ids[0] if len(ids) == 1 else np.concatenate([np.empty(0, np.int32), *ids]) for ids in found]
+
+    def encode(self, text: str, key: int = 0) -> np.ndarray:
+        """The ids of one whole text."""
+        return self.encode_all([text], [key])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` were made of."""
@@ -165,7 +338,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, doc_id: str = "doc_id", te
 
     @F.arrow_udf("array<int>")
     def encode(keys: pa.Array, texts: pa.Array) -> pa.Array:
-        found = [shared.value.encode(t.as_py() or "", key) for key, t in zip(keys.to_pylist(), texts)]
+        found = shared.value.encode_all((text.as_py() for text in texts), keys.to_pylist())
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
 

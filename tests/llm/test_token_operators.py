@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -123,3 +124,14 @@ def test_pieces_of_any_text_decode_to_it():
     for size in [*range(40), *[400] * 200]:
         text = "".join(rng.choices(characters, k=size))
         assert model.decode(model.encode(text)) == text
+
+
+def test_merging_many_words_at_once_equals_merging_each_alone(monkeypatch):
+    monkeypatch.setattr(pieces, "GROUP_CHARS", 500)
+    model = pieces.PieceModel.from_file(tokenizer_path("piece_bpe_32k.model"), dropout=0.2, seed=1)
+    texts = [*ODD_TEXTS, *sentences(30), "international" * 9 + " 中  é " * 200, "  a  ", " "]
+    together = [ids.tolist() for ids in model.encode_all(texts, range(len(texts)))]
+    for key, (text, ids) in enumerate(zip(texts, together, strict=True)):
+        words = re.findall(" +[^ ]*", f" {text}") if text else []
+        places = model._places(np.full(len(words), key, np.uint64), np.arange(len(words)))
+        assert ids == [i for at, word in enumerate(words) for i in model._cut(word, places[at : at + 1])]
