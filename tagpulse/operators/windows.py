@@ -141,6 +141,28 @@ def covering(size: int, slide: int) -> list[Column]:
     return [F.col("pane").alias("first"), (F.col("pane") + F.lit(size - slide)).alias("last")]
 
 
+def spans_of_largest(panes: DataFrame, keys: list[str], size: int, slide: int, value: str) -> DataFrame:
+    """The windows in which each pane has the largest ``value`` of its keys: (*keys, first, last, value).
+
+    Of equal values the latest counts.  ``panes`` has one row for each pane
+    and keys.  A pane is compared with those that share a window with it, at
+    most ``size / slide - 1`` on each side.
+    """
+    by_time = Window.partitionBy(*keys).orderBy("pane")
+    reach, pair = size - slide, F.struct("pane", F.col(value).alias("value"))
+    near = panes.select(
+        *keys, "pane", value,
+        F.collect_list(pair).over(by_time.rangeBetween(-reach, -slide)).alias("earlier"),
+        F.collect_list(pair).over(by_time.rangeBetween(slide, reach)).alias("later"),
+    )
+    larger = F.array_max(F.transform(F.filter("earlier", lambda o: o.value > F.col(value)), lambda o: o.pane))
+    as_large = F.array_min(F.transform(F.filter("later", lambda o: o.value >= F.col(value)), lambda o: o.pane))
+    # greatest and least leave out nulls.
+    first = F.greatest("pane", larger + F.lit(size)).alias("first")
+    last = F.least(F.col("pane") + F.lit(reach), as_large - F.lit(slide)).alias("last")
+    return near.select(*keys, first, last, value).where(F.col("first") <= F.col("last"))
+
+
 def pane_counts(rows: DataFrame, key: str, width: int, time_col: str = "created_at") -> DataFrame:
     """Rows per (pane, key): columns pane, key, n."""
     return (
@@ -243,13 +265,21 @@ def sliding_reach(occ: DataFrame, size: int, slide: int, time_col: str = "create
     """Summed followers of the distinct authors per (window, tag): (window_end, tag, score).
 
     An author counts once per window, with the most followers seen on the
-    window's posts.  Authors are reduced per pane first, and every level but
-    the last is keyed by the author, so a hot tag is spread over many tasks.
+    window's posts.  On a table each pane of an author therefore counts only
+    for the windows in which no other pane of the author has more (or as many,
+    later): they follow one another, so no pane is copied to its windows.
+    Authors are reduced per pane first, and every level but the last is keyed
+    by the author, so a hot tag is spread over many tasks.
     """
     check_sizes(size, slide)
     most = F.max("followers_count").alias("followers_count")
     keys = ["tag", "screen_name"]
     per_pane = _timed(occ, time_col).groupBy(pane(time_col, slide, occ.isStreaming), *keys).agg(most)
+    if not occ.isStreaming:
+        followers = F.when(F.col("screen_name").isNotNull(), F.coalesce("followers_count", F.lit(0))).otherwise(0)
+        panes = per_pane.select(*keys, "pane", followers.alias("n"))
+        spans = spans_of_largest(panes, keys, size, slide, "n").groupBy("tag", "first", "last").agg(F.sum("n").alias("n"))
+        return finish(sums_of_spans(spans, ["tag"], slide, ["n"]), "tag", {"score": F.col("n")})
     per_author = by_window(per_pane, size, slide, keys).agg(most)
     reach = F.sum(F.when(F.col("screen_name").isNotNull(), F.coalesce("followers_count", F.lit(0))).otherwise(0))
     return finish(per_author.groupBy("win", "tag").agg(reach.alias("n")), "tag", {"score": F.col("n")})

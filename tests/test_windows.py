@@ -30,3 +30,18 @@ def test_scores_equal_counting_every_window(spark, monkeypatch, size, slide, str
     assert counts == {(*key, len(names)) for key, names in held.items()}
     users = {tuple(row) for row in windows.sliding_exact_users(table, size, slide).collect()}
     assert users == {(*key, len(set(names) - {None})) for key, names in held.items()}
+
+
+def test_largest_value_of_each_window_comes_from_one_pane(spark):
+    rng = random.Random(5)
+    panes = {(key, 2 * rng.randint(0, 60)): rng.randint(0, 4) for key in "ab" for _ in range(40)}
+    rows = spark.createDataFrame([(*at, n) for at, n in panes.items()], "tag STRING, pane BIGINT, n BIGINT")
+    found = [
+        ((r.tag, end), r.n)
+        for r in windows.spans_of_largest(rows, ["tag"], 30, 2, "n").collect() for end in range(r.first, r.last + 1, 2)
+    ]
+    largest = {}
+    for (key, pane), n in panes.items():
+        for end in range(pane, pane + 30, 2):
+            largest[key, end] = max(n, largest.get((key, end), 0))
+    assert sorted(found) == sorted(largest.items())
