@@ -55,10 +55,34 @@ def sliding_pair_counts(posts: DataFrame, size: int, slide: int, time_col: str =
 def sliding_first_degree(posts: DataFrame, size: int, slide: int, time_col: str = "created_at") -> DataFrame:
     """Per (window, tag): the sorted distinct tags sharing a post with it, and their number.
 
-    Built from the pairs of each window, which are distinct, so they are
-    shuffled once, to gather each tag's neighbours.
+    On a table the neighbours are gathered once per pane, and the windows are
+    put together from the panes that they cover where these already are, so
+    nothing is shuffled for every window.
     """
-    return first_degree(sliding_pair_counts(posts, size, slide, time_col))
+    if posts.isStreaming:
+        return first_degree(sliding_pair_counts(posts, size, slide, time_col))
+    windows.check_sizes(size, slide)
+    tagged = distinct_tag_arrays(posts.where(F.col(time_col).isNotNull()), [time_col]).where(F.size("tags") > 1)
+    each = tagged.select(windows.end_seconds(time_col, slide).alias("pane"), "tags", F.explode("tags").alias("tag"))
+    linked = each.select("pane", "tag", F.explode(F.array_remove("tags", F.col("tag"))).alias("other"))
+    panes = linked.groupBy("pane", "tag").agg(F.collect_set("other").alias("others"))
+
+    # A tag used all the time is split into stretches; panes near an end are needed in two of them.
+    stretch, reach = F.lit(windows.STRETCH_ENDS * slide), size - slide
+    part = F.explode(F.sequence(F.floor(F.col("pane") / stretch), F.floor((F.col("pane") + F.lit(reach)) / stretch)))
+    parted = panes.select("pane", "tag", "others", part.alias("part"))
+    by_time = Window.partitionBy("tag", "part").orderBy("pane")
+    held = parted.select(
+        "tag", F.collect_list(F.struct("pane", "others")).over(by_time.rangeBetween(-reach, 0)).alias("held"),
+        F.greatest("pane", F.col("part") * stretch).alias("first"),
+        F.least(
+            F.col("pane") + F.lit(reach), F.lead("pane").over(by_time) - F.lit(slide), (F.col("part") + 1) * stretch - F.lit(slide)
+        ).alias("last"),
+    ).where(F.col("first") <= F.col("last"))
+    ends = held.select("tag", "held", F.explode(F.sequence("first", "last", F.lit(slide).cast("bigint"))).alias("window_end"))
+    covered = F.filter("held", lambda pane: pane.pane > F.col("window_end") - F.lit(size))
+    others = F.array_sort(F.array_distinct(F.flatten(F.transform(covered, lambda pane: pane.others))))
+    return ends.select("window_end", "tag", others.alias("others")).withColumn("n", F.size("others").cast("bigint"))
 
 
 def first_degree(pair_counts: DataFrame) -> DataFrame:
