@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from tagpulse.operators import extract, windows
 from tagpulse.plans import reference
 from tagpulse.sources import schemas
 from tagpulse.streaming import jobs, runner
+from tagpulse.streaming.dedup import earliest_rows
 from tests.conftest import compare_with_sql, tables_dir
 
 STREAMED = [
@@ -244,3 +246,16 @@ def test_tables_stored_as_folders_stream_whole(spark, tmp_path):
     want = jobs.stream_sliding_scores(spark, source)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_rows_wait_for_earlier_copies_outside_of_memory():
+    def batches():
+        for i in range(40):
+            yield pa.RecordBatch.from_pydict({"id": [i, i // 2], "received_at": [i, 100 + i], "text": ["x" * 500_000, "y" * 500_000]})
+
+    before, most, kept = pa.total_allocated_bytes(), 0, []
+    for batch in earliest_rows("id", "received_at")(batches()):
+        most = max(most, pa.total_allocated_bytes() - before)
+        kept += batch.select(["id", "received_at"]).to_pylist()
+    assert kept == [{"id": i, "received_at": i} for i in range(40)]
+    assert most < 8_000_000
