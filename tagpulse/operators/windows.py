@@ -174,12 +174,12 @@ def pane_counts(rows: DataFrame, key: str, width: int, time_col: str = "created_
 
 def sliding_count(
     rows: DataFrame, key: str, size: int, slide: int, time_col: str = "created_at",
-    score: str = "score",
+    score: str = "score", together: bool = False,
 ) -> DataFrame:
-    """Rows per key over each window: (window_end, key, score)."""
+    """Rows per key over each window: (window_end, key, score); for ``together`` see ``sliding_sums``."""
     check_sizes(size, slide)
     panes = pane_counts(rows, key, slide, time_col)
-    return sliding_sums(panes.withColumnRenamed("n", score), key, size, slide, [score])
+    return sliding_sums(panes.withColumnRenamed("n", score), key, size, slide, [score], together)
 
 
 def tumbling_count(
@@ -213,9 +213,46 @@ def pane_author_metrics(
     )
 
 
-def sliding_sums(panes: DataFrame, key: str, size: int, slide: int, columns: list[str]) -> DataFrame:
-    """Sum pane columns over each sliding window: (window_end, key, *columns)."""
+# How many windows are kept in one row of state at most.
+WINDOWS_TOGETHER = 16
+
+
+def sums_together(panes: DataFrame, key: str, size: int, slide: int, columns: list[str]) -> DataFrame:
+    """Sums over sliding windows of a stream that keeps several windows that follow each other in one row of state.
+
+    A pane enters two or three of these rows instead of ``size / slide``.
+    The windows of a row are emitted at once, when the last of them is
+    complete: up to ``size - slide`` seconds after the first.
+    """
+    together = min(size // slide, WINDOWS_TOGETHER)
+    span, step = size + (together - 1) * slide, together * slide
+    block = F.window(F.col("pane"), duration(span), duration(step)).alias("block")
+    spread = panes.select(block, key, window_end_seconds("pane").alias("_end"), *columns)
+    after = F.col("_end") - F.unix_seconds("block.start")
+    held = [(after > i * slide) & (after <= i * slide + size) for i in range(together)]
+    sums = [F.sum(F.when(inside, F.col(c))).alias(f"_{c}_{i}") for i, inside in enumerate(held) for c in columns]
+    blocks = spread.groupBy("block", key).agg(*sums)
+    found = F.array(*(
+        F.struct(
+            (F.unix_seconds("block.start") + F.lit(i * slide + size)).alias("window_end"),
+            *(F.col(f"_{c}_{i}").cast("bigint").alias(c) for c in columns),
+        ) for i in range(together)
+    ))
+    rows = blocks.select(key, F.inline(found)).where(F.coalesce(*columns).isNotNull())
+    return rows.select("window_end", key, *columns)
+
+
+def sliding_sums(
+    panes: DataFrame, key: str, size: int, slide: int, columns: list[str], together: bool = False
+) -> DataFrame:
+    """Sum pane columns over each sliding window: (window_end, key, *columns).
+
+    ``together`` lets the windows of a stream wait for each other, which
+    takes much less state (see ``sums_together``).
+    """
     check_sizes(size, slide)
+    if panes.isStreaming and together and size > slide:
+        return sums_together(panes, key, size, slide, columns)
     if panes.isStreaming or size == slide:
         windows = by_window(panes, size, slide, [key]).agg(*[F.sum(c).alias(c) for c in columns])
     else:
@@ -223,14 +260,17 @@ def sliding_sums(panes: DataFrame, key: str, size: int, slide: int, columns: lis
     return finish(windows, key, {c: F.col(c) for c in columns})
 
 
-def sliding_author_metrics(occ: DataFrame, size: int, slide: int, time_col: str = "created_at") -> DataFrame:
+def sliding_author_metrics(
+    occ: DataFrame, size: int, slide: int, time_col: str = "created_at", together: bool = False
+) -> DataFrame:
     """(window_end, tag, volume, users, activeness) over each sliding window.
 
     ``users`` is the per-pane distinct author count summed over the window's
-    panes: an author using a tag in every pane counts once per pane.
+    panes: an author using a tag in every pane counts once per pane.  For
+    ``together`` see ``sliding_sums``.
     """
     panes = pane_author_metrics(occ, slide, time_col)
-    return sliding_sums(panes, "tag", size, slide, ["volume", "users", "activeness"])
+    return sliding_sums(panes, "tag", size, slide, ["volume", "users", "activeness"], together)
 
 
 def sliding_exact_users(occ: DataFrame, size: int, slide: int, time_col: str = "created_at") -> DataFrame:

@@ -34,6 +34,15 @@ def with_late_meter(windowed: DataFrame, timed: DataFrame, slide: int, time_col:
     return windowed.unionByName(none.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in windowed.schema)))
 
 
+def may_wait(spark: SparkSession, delay: str, size: int) -> bool:
+    """Whether windows may be emitted a few at once: where late posts are waited for so long that ``size`` seconds hardly matter.
+
+    Only then are many windows open at a time.
+    """
+    seconds = spark.sql(f"SELECT unix_seconds(timestamp_seconds(0) + INTERVAL '{delay}')").first()[0]
+    return seconds >= 60 * size
+
+
 def tag_scores(posts: DataFrame, clock: DataFrame, size: int, slide: int, delay: str,
                time_col: str = "created_at") -> DataFrame:
     """(window_end, tag, score) of tag volume on a stream, one row per completed window and tag."""
@@ -42,7 +51,7 @@ def tag_scores(posts: DataFrame, clock: DataFrame, size: int, slide: int, delay:
     if size == slide:
         counts = windows.tumbling_count(occ, "tag", size, time_col=time_col)
     else:
-        counts = windows.sliding_count(occ, "tag", size, slide, time_col=time_col)
+        counts = windows.sliding_count(occ, "tag", size, slide, time_col=time_col, together=may_wait(posts.sparkSession, delay, size))
     return with_late_meter(counts, timed, slide, time_col)
 
 
@@ -62,7 +71,9 @@ def trending_metrics(posts: DataFrame, clock: DataFrame, size: int, slide: int,
     """(window_end, tag, volume, users, activeness) on a stream, per completed window."""
     timed = with_clock(posts.select(time_col, "screen_name", "text"), clock, time_col, delay)
     occ = extract.occurrences(timed, [time_col, "screen_name"], with_weight=True)
-    return with_late_meter(windows.sliding_author_metrics(occ, size, slide, time_col=time_col), timed, slide, time_col)
+    together = may_wait(posts.sparkSession, delay, size)
+    metrics = windows.sliding_author_metrics(occ, size, slide, time_col, together)
+    return with_late_meter(metrics, timed, slide, time_col)
 
 
 def stamp_processing_time(posts: DataFrame, col: str = "processed_at") -> DataFrame:

@@ -78,6 +78,24 @@ def test_stream_equals_table_across_restarts_and_late_rows(spark, tmp_path):
     assert spark.read.parquet(job.path("scores")).count() == want.count()
 
 
+@pytest.mark.parametrize("size", [4, 30, 60])
+def test_windows_that_wait_for_late_posts_share_their_state(spark, tmp_path, size):
+    feed, rows = str(tmp_path / "feed"), [_post(1, 0, "#a #b"), _post(2, 45, "#a #a"), _post(3, 61, "#c")]
+    job = jobs.Job(spark, "test_shared", root=str(tmp_path / "job"))
+    _write(spark, feed, rows)
+    results = [jobs.scores_job(job, runner.read_stream(spark, feed, schemas.FEED), size, 2, delay="2 hours")]
+    job.close_input()
+    results.append(jobs.scores_job(job, runner.read_stream(spark, feed, schemas.FEED), size, 2, delay="2 hours"))
+    posts = extract.flatten_posts(spark.createDataFrame(rows, schemas.FEED))
+    want = windows.sliding_count(extract.occurrences(posts, ["created_at"]), "tag", size, 2)
+    got = spark.read.parquet(job.path("scores"))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+    # Four panes of tags: each in a row of its own and in three rows of windows at most, not in one for every window.
+    operators = [op for r in results for p in r.progress for op in p["stateOperators"] if op["operatorName"] != "dedupe"]
+    assert sum(op["numRowsUpdated"] for op in operators) <= 4 + 4 * 3
+
+
 def test_golden_window_of_ten_posts(spark, tmp_path):
     rows = [
         _post(1, 0, "#a #b hello"), _post(2, 1, "#a #a #c"), _post(3, 1, "Launch day #a", "bob"),
