@@ -23,10 +23,14 @@ from tagpulse.streaming.delivery import Ledger
 
 DELAY = "5 hours"
 
+#: Size of the files that one micro-batch of a backlog takes in.  Each micro-batch goes through all open windows, so
+#: one for every small file would take far longer.
+BACKLOG_BYTES = 256 << 20
 
-def feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+
+def feed_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """``feed_posts`` of a table folder read as a stream with the declared feed schema."""
-    return runner.table_stream(spark, tables_dir, "feed_posts", schemas.FEED, max_files)
+    return runner.table_stream(spark, tables_dir, "feed_posts", schemas.FEED, max_files, max_bytes)
 
 
 class Job:
@@ -239,7 +243,7 @@ def stream_checkpoint_resume(spark: SparkSession, tables_dir: str, k: int = 10)
     for close in (False, False, True):
         if close:
             job.close_input()
-        scores_job(job, feed_stream(spark, tables_dir, max_files=1), 30, 2)
+        scores_job(job, feed_stream(spark, tables_dir, max_bytes=BACKLOG_BYTES), 30, 2)
         scores.rank_completed(spark, job.path("scores"), job.path("leaderboard"), k)
     return scores.read_board(spark, job.path("leaderboard")).select("window_end", "rank", "tag", "score", "total")
 
@@ -295,7 +299,7 @@ def _trending_run(job: Job, tables_dir: str, k: int, **how) -> DataFrame:
     for close in (False, True):
         if close:
             job.close_input()
-        trending_job(job, feed_stream(job.spark, tables_dir, max_files=1), **how)
+        trending_job(job, feed_stream(job.spark, tables_dir, max_bytes=BACKLOG_BYTES), **how)
         ledger = deliver_trending(job, k)
     return ledger.read("leaderboards")
 

@@ -96,6 +96,17 @@ def test_windows_that_wait_for_late_posts_share_their_state(spark, tmp_path, siz
     assert sum(op["numRowsUpdated"] for op in operators) <= 4 + 4 * 3
 
 
+def test_small_files_of_a_backlog_share_a_micro_batch(spark, tmp_path, monkeypatch):
+    feed = f"{tmp_path}/feed_posts.parquet"
+    for i in range(4):
+        _write(spark, feed, [_post(i, i, "#a")])
+    runs, scores_job = [], jobs.scores_job
+    monkeypatch.setattr(jobs, "scores_job", lambda *a, **k: runs.append(scores_job(*a, **k)))
+    board = jobs.stream_checkpoint_resume(spark, str(tmp_path))
+    assert board.agg(F.max("score")).first()[0] == 4
+    assert [p["numInputRows"] // 2 for p in runs[0].progress if p["numInputRows"]] == [4]
+
+
 def test_golden_window_of_ten_posts(spark, tmp_path):
     rows = [
         _post(1, 0, "#a #b hello"), _post(2, 1, "#a #a #c"), _post(3, 1, "Launch day #a", "bob"),
