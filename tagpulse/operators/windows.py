@@ -108,12 +108,12 @@ def by_window(panes: DataFrame, size: int, slide: int, keys: list[str]):
 STRETCH_ENDS = 3600
 
 
-def sums_of_spans(spans: DataFrame, keys: list[str], slide: int, columns: list[str]) -> DataFrame:
-    """Sums of ``columns`` over the spans that hold each window end: (win, *keys, *columns).
+def runs_of_spans(spans: DataFrame, keys: list[str], slide: int, columns: list[str]) -> DataFrame:
+    """Sums of ``columns`` over the spans that hold each window end, as runs of equal sums: (*keys, first, last, *columns).
 
-    A span is a row of ``keys`` with the window ends from ``first`` to
-    ``last``, both multiples of ``slide``.  Each is shuffled as two changes,
-    or as four if it reaches into the next stretch.
+    A span, like a run, is a row of ``keys`` with the window ends from
+    ``first`` to ``last``, both multiples of ``slide``.  Each is shuffled as
+    two changes, or as four if it reaches into the next stretch.
     """
     stretch, step = F.lit(STRETCH_ENDS * slide), F.lit(slide)
     part = F.explode(F.sequence(F.floor(F.col("first") / stretch), F.floor(F.col("last") / stretch)))
@@ -132,8 +132,43 @@ def sums_of_spans(spans: DataFrame, keys: list[str], slide: int, columns: list[s
         *keys, "at", F.lead("at").over(in_order).alias("until"), F.sum("sign").over(in_order).alias("_open"),
         *(F.sum(F.col(c) * F.col("sign")).over(in_order).alias(c) for c in columns),
     ).where((F.col("_open") > 0) & (F.col("until") > F.col("at")))
-    ends = F.explode(F.sequence(F.col("at"), F.col("until") - step, step.cast("bigint")))
-    return running.select(ends.alias("win"), *keys, *columns)
+    return running.select(*keys, F.col("at").alias("first"), (F.col("until") - step).alias("last"), *columns)
+
+
+def ends_of_runs(runs: DataFrame, keys: list[str], slide: int, columns: list[str]) -> DataFrame:
+    """A row for each window end of each run: (win, *keys, *columns)."""
+    ends = F.explode(F.sequence("first", "last", F.lit(slide).cast("bigint")))
+    return runs.select(ends.alias("win"), *keys, *columns)
+
+
+def sums_of_spans(spans: DataFrame, keys: list[str], slide: int, columns: list[str]) -> DataFrame:
+    """The sums of ``runs_of_spans`` for each window end: (win, *keys, *columns)."""
+    return ends_of_runs(runs_of_spans(spans, keys, slide, columns), keys, slide, columns)
+
+
+# Window ends that share one lower bound for the scores of their leaders.
+BOUND_ENDS = 64
+
+
+def leading_runs(runs: DataFrame, keys: list[str], slide: int, score: str, k: int) -> DataFrame:
+    """Runs without those that can't be among the ``k`` highest scores of any window: (*keys, first, last, score).
+
+    How many keys have which score is known from runs alone, so the k-th
+    highest score of each window is found before any run is copied to its
+    windows.  Ties with it stay.
+    """
+    alike = runs.groupBy(score, "first", "last").agg(F.count(F.lit(1)).alias("_n"))
+    counts = sums_of_spans(alike, [score], slide, ["_n"])
+    down = Window.partitionBy("win").orderBy(F.col(score).desc())
+    leading = counts.withColumn("_higher", F.sum("_n").over(down) - F.col("_n")).where(F.col("_higher") < k)
+    width = F.lit(BOUND_ENDS * slide)
+    bounds = leading.groupBy(F.floor(F.col("win") / width).alias("_block")).agg(F.min(score).alias("_least"))
+
+    blocks = F.explode(F.sequence(F.floor(F.col("first") / width), F.floor(F.col("last") / width)))
+    cut = runs.select(*keys, "first", "last", score, blocks.alias("_block")).join(bounds, "_block").where(F.col(score) >= F.col("_least"))
+    first = F.greatest("first", F.col("_block") * width).alias("first")
+    last = F.least("last", (F.col("_block") + 1) * width - F.lit(slide)).alias("last")
+    return cut.select(*keys, first, last, score)
 
 
 def covering(size: int, slide: int) -> list[Column]:
@@ -182,6 +217,19 @@ def sliding_count(
     return sliding_sums(panes.withColumnRenamed("n", score), key, size, slide, [score], together)
 
 
+def sliding_leaders(rows: DataFrame, key: str, size: int, slide: int, k: int, time_col: str = "created_at") -> DataFrame:
+    """The scores of ``sliding_count`` on a table that can be among the ``k`` highest of their window: (window_end, key, score).
+
+    For leaderboards over windows of many slides, where nearly all scores are
+    far too low and copying them to every window would be most of the work.
+    """
+    check_sizes(size, slide)
+    panes = pane_counts(rows, key, slide, time_col).withColumnRenamed("n", "score")
+    runs = runs_of_spans(panes.select(key, *covering(size, slide), "score"), [key], slide, ["score"])
+    leaders = ends_of_runs(leading_runs(runs, [key], slide, "score", k), [key], slide, ["score"])
+    return finish(leaders, key, {"score": F.col("score")})
+
+
 def tumbling_count(
     rows: DataFrame, key: str, size: int, time_col: str = "created_at", score: str = "score"
 ) -> DataFrame:

@@ -130,7 +130,7 @@ def replay_tag_volume_60_ticks(spark: SparkSession, tables_dir: str, prefix: str
 def replay_top_authors_60_ticks(spark: SparkSession, tables_dir: str, prefix: str = PREFIX, k: int = 10) -> DataFrame:
     """The ``k`` most active authors over the last 60 ticks at every tick."""
     posts = _ticked_posts(spark, tables_dir, prefix).where(F.col("screen_name").isNotNull())
-    scores = windows.sliding_count(posts, "screen_name", 60, 1, time_col="tick_time")
+    scores = windows.sliding_leaders(posts, "screen_name", 60, 1, k, time_col="tick_time")
     top = ranking.rank_within(scores, ["window_end"], key="screen_name", k=k)
     return top.select("window_end", "rank", "screen_name", "score")
 

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tagpulse.operators import windows
+from tagpulse.operators import ranking, windows
 
 SCHEMA = "created_at TIMESTAMP, tag STRING, screen_name STRING"
 
@@ -45,3 +45,23 @@ def test_largest_value_of_each_window_comes_from_one_pane(spark):
         for end in range(pane, pane + 30, 2):
             largest[key, end] = max(n, largest.get((key, end), 0))
     assert sorted(found) == sorted(largest.items())
+
+
+@pytest.mark.parametrize("stretch, bound", [(3600, 64), (7, 5)])
+def test_leaders_of_each_window_are_found_among_few_scores(spark, monkeypatch, stretch, bound):
+    monkeypatch.setattr(windows, "STRETCH_ENDS", stretch)
+    monkeypatch.setattr(windows, "BOUND_ENDS", bound)
+    rng = random.Random(stretch)
+    start = 1_709_510_400
+    # Three busy authors, many who post once or twice, and a quiet time with fewer authors than places.
+    rows = [(start + rng.randrange(300), rng.choice("abc") if n % 2 else f"author {rng.randrange(400)}") for n in range(900)]
+    rows += [(start + 2000, "a"), (start + 2001, "b")]
+    table = spark.createDataFrame([(dt.datetime.fromtimestamp(at, dt.timezone.utc), name) for at, name in rows], "created_at TIMESTAMP, name STRING")
+    every = windows.sliding_count(table, "name", 60, 1)
+    leaders = windows.sliding_leaders(table, "name", 60, 1, 3).cache()
+
+    def best(scores):
+        return {tuple(row) for row in ranking.rank_within(scores, ["window_end"], key="name", k=3).collect()}
+
+    assert best(leaders) == best(every)
+    assert leaders.count() < every.count() / 5
