@@ -211,10 +211,16 @@ def sliding_count(
     rows: DataFrame, key: str, size: int, slide: int, time_col: str = "created_at",
     score: str = "score", together: bool = False,
 ) -> DataFrame:
-    """Rows per key over each window: (window_end, key, score); for ``together`` see ``sliding_sums``."""
+    """Rows per key over each window: (window_end, key, score).
+
+    ``together`` lets the windows of a stream wait for each other, which
+    takes much less state (see ``sums_together``).
+    """
     check_sizes(size, slide)
+    if rows.isStreaming and together and size > slide:
+        return sums_together(_timed(rows, time_col), time_col, key, size, slide, {score: F.lit(1)})
     panes = pane_counts(rows, key, slide, time_col)
-    return sliding_sums(panes.withColumnRenamed("n", score), key, size, slide, [score], together)
+    return sliding_sums(panes.withColumnRenamed("n", score), key, size, slide, [score])
 
 
 def sliding_leaders(rows: DataFrame, key: str, size: int, slide: int, k: int, time_col: str = "created_at") -> DataFrame:
@@ -239,6 +245,15 @@ def tumbling_count(
     return finish(counted, key, {score: F.col("n")})
 
 
+def pane_authors(occ: DataFrame, width: int, time_col: str = "created_at", key: str = "tag") -> DataFrame:
+    """What each author adds to each pane and tag: (pane, tag, screen_name, n, w), with occurrences and their weight."""
+    return (
+        _timed(occ, time_col)
+        .groupBy(pane(time_col, width, occ.isStreaming), key, "screen_name")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"))
+    )
+
+
 def pane_author_metrics(
     occ: DataFrame, width: int, time_col: str = "created_at", key: str = "tag"
 ) -> DataFrame:
@@ -249,12 +264,7 @@ def pane_author_metrics(
     Works on streams, where ``count_distinct`` is not supported.
     ``occ`` needs columns time_col, tag, screen_name and weight.
     """
-    by_author = (
-        _timed(occ, time_col)
-        .groupBy(pane(time_col, width, occ.isStreaming), key, "screen_name")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"))
-    )
-    return by_author.groupBy("pane", key).agg(
+    return pane_authors(occ, width, time_col, key).groupBy("pane", key).agg(
         F.sum("n").alias("volume"),
         F.count("screen_name").alias("users"),
         F.sum("w").alias("activeness"),
@@ -265,17 +275,20 @@ def pane_author_metrics(
 WINDOWS_TOGETHER = 16
 
 
-def sums_together(panes: DataFrame, key: str, size: int, slide: int, columns: list[str]) -> DataFrame:
+def sums_together(rows: DataFrame, time_col: str, key: str, size: int, slide: int, columns: dict[str, Column]) -> DataFrame:
     """Sums over sliding windows of a stream that keeps several windows that follow each other in one row of state.
 
-    A pane enters two or three of these rows instead of ``size / slide``.
-    The windows of a row are emitted at once, when the last of them is
-    complete: up to ``size - slide`` seconds after the first.
+    ``rows`` may be posts, with their time, or panes: either enters two or
+    three of these rows instead of ``size / slide``, and is added up there
+    before it is shuffled, so posts need no state by pane.  The windows of a
+    row are emitted at once, when the last of them is complete: up to
+    ``size - slide`` seconds after the first.  Until then a late post counts.
     """
     together = min(size // slide, WINDOWS_TOGETHER)
     span, step = size + (together - 1) * slide, together * slide
-    block = F.window(F.col("pane"), duration(span), duration(step)).alias("block")
-    spread = panes.select(block, key, window_end_seconds("pane").alias("_end"), *columns)
+    block = F.window(F.col(time_col), duration(span), duration(step)).alias("block")
+    end = window_end_seconds(time_col) if time_col == "pane" else end_seconds(time_col, slide)
+    spread = rows.select(block, key, end.alias("_end"), *(value.alias(c) for c, value in columns.items()))
     after = F.col("_end") - F.unix_seconds("block.start")
     held = [(after > i * slide) & (after <= i * slide + size) for i in range(together)]
     sums = [F.sum(F.when(inside, F.col(c))).alias(f"_{c}_{i}") for i, inside in enumerate(held) for c in columns]
@@ -286,21 +299,13 @@ def sums_together(panes: DataFrame, key: str, size: int, slide: int, columns: li
             *(F.col(f"_{c}_{i}").cast("bigint").alias(c) for c in columns),
         ) for i in range(together)
     ))
-    rows = blocks.select(key, F.inline(found)).where(F.coalesce(*columns).isNotNull())
-    return rows.select("window_end", key, *columns)
+    found_rows = blocks.select(key, F.inline(found)).where(F.coalesce(*columns).isNotNull())
+    return found_rows.select("window_end", key, *columns)
 
 
-def sliding_sums(
-    panes: DataFrame, key: str, size: int, slide: int, columns: list[str], together: bool = False
-) -> DataFrame:
-    """Sum pane columns over each sliding window: (window_end, key, *columns).
-
-    ``together`` lets the windows of a stream wait for each other, which
-    takes much less state (see ``sums_together``).
-    """
+def sliding_sums(panes: DataFrame, key: str, size: int, slide: int, columns: list[str]) -> DataFrame:
+    """Sum pane columns over each sliding window: (window_end, key, *columns)."""
     check_sizes(size, slide)
-    if panes.isStreaming and together and size > slide:
-        return sums_together(panes, key, size, slide, columns)
     if panes.isStreaming or size == slide:
         windows = by_window(panes, size, slide, [key]).agg(*[F.sum(c).alias(c) for c in columns])
     else:
@@ -315,10 +320,15 @@ def sliding_author_metrics(
 
     ``users`` is the per-pane distinct author count summed over the window's
     panes: an author using a tag in every pane counts once per pane.  For
-    ``together`` see ``sliding_sums``.
+    ``together`` see ``sliding_count``.
     """
+    if occ.isStreaming and together and size > slide:
+        check_sizes(size, slide)
+        users = F.col("screen_name").isNotNull().cast("bigint")
+        sums = {"volume": F.col("n"), "users": users, "activeness": F.col("w")}
+        return sums_together(pane_authors(occ, slide, time_col), "pane", "tag", size, slide, sums)
     panes = pane_author_metrics(occ, slide, time_col)
-    return sliding_sums(panes, "tag", size, slide, ["volume", "users", "activeness"], together)
+    return sliding_sums(panes, "tag", size, slide, ["volume", "users", "activeness"])
 
 
 def sliding_exact_users(occ: DataFrame, size: int, slide: int, time_col: str = "created_at") -> DataFrame:

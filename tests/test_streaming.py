@@ -96,6 +96,14 @@ def test_windows_that_wait_for_late_posts_share_their_state(spark, tmp_path, siz
     assert sum(op["numRowsUpdated"] for op in operators) <= 4 + 4 * 3
 
 
+def test_tag_volume_that_waits_for_late_posts_has_no_state_by_pane(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    _write(spark, feed, [_post(1, 0, "#a"), _post(2, 40, "#b")])
+    job = jobs.Job(spark, "volume", root=str(tmp_path / "job"))
+    result = jobs.scores_job(job, runner.read_stream(spark, feed, schemas.FEED), 30, 2, delay="2 hours")
+    assert [op["operatorName"] for op in result.progress[0]["stateOperators"]].count("stateStoreSave") == 1
+
+
 def test_small_files_of_a_backlog_share_a_micro_batch(spark, tmp_path, monkeypatch):
     feed = f"{tmp_path}/feed_posts.parquet"
     for i in range(4):
