@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.operators import extract, keywords, landed, ranking
+from tagpulse.operators import extract, keywords, landed, ranking, windows
 from tagpulse.operators.batches import BATCH_SECONDS, batch_counts, batch_end, ingest_rate
 from tagpulse.session import new_run_dir
 from tagpulse.sources import report, schemas, topic
@@ -128,18 +128,17 @@ def scores_job(job: Job, raw: DataFrame, size: int, slide: int, delay: str = DEL
 
 
 def trending_job(job: Job, raw: DataFrame, delay: str = DELAY, processing_time: bool = False) -> runner.RunResult:
-    """Volume, per-pane users and activeness of 30 s windows, appended to ``scores``.
+    """The tags and author of every post, appended to ``tagged``; ``deliver_trending`` makes boards of them.
 
-    With ``processing_time`` the windows are cut by the engine's micro-batch
-    time instead of the posts' creation time.
+    With ``processing_time`` posts count at the time of the engine's
+    micro-batch instead of their creation time.
     """
     posts = posts_of(raw)
     if processing_time:
-        posts = scores.stamp_processing_time(posts)
-        df = scores.trending_metrics(posts, job.clock_stream(), 30, 2, delay, time_col="processed_at")
+        df = scores.tagged_posts(scores.stamp_processing_time(posts), job.clock_stream(), delay, "processed_at")
     else:
-        df = scores.trending_metrics(posts, job.clock_stream(), 30, 2, delay)
-    return job.start(df, "scores", metered=True)
+        df = scores.tagged_posts(posts, job.clock_stream(), delay)
+    return job.start(df, "tagged", metered=True)
 
 
 def keyword_job(job: Job, raw: DataFrame, regex: str | None, delay: str = DELAY) -> runner.RunResult:
@@ -255,52 +254,57 @@ METRICS = [
 ]
 
 
-def trending_boards(metrics: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
-    """Leaderboards of the three metrics of whole windows with totals, and their report lines.
+def trending_boards(metrics: DataFrame, k: int = 10) -> DataFrame:
+    """Leaderboards of the three metrics of whole windows, with totals.
 
     The distinct-tag total of a window is the same for every metric, so it
     is counted once and joined to each metric's top ``k``.
     """
-    from tagpulse.operators.windows import window_totals
-
-    totals = window_totals(metrics)
-    boards, lines = [], []
-    for metric, header, entry in METRICS:
+    totals = windows.window_totals(metrics)
+    boards = []
+    for metric, _, _ in METRICS:
         s = metrics.select("window_end", "tag", F.col(metric).alias("score"))
         board = ranking.rank_within(s, ["window_end"], k=k).join(totals, "window_end").withColumn("metric", F.lit(metric))
         boards.append(board.select("metric", "window_end", "rank", "tag", "score", "total"))
-        metric_totals = totals.withColumn("metric", F.lit(metric))
-        lines.append(report.report_lines(board, metric_totals, header, entry, extra=["metric"]))
-    union = boards[0].unionByName(boards[1]).unionByName(boards[2])
-    all_lines = lines[0].unionByName(lines[1]).unionByName(lines[2])
-    return union, all_lines
+    return boards[0].unionByName(boards[1]).unionByName(boards[2])
+
+
+def trending_lines(boards: DataFrame) -> DataFrame:
+    """The report lines of stored ``trending_boards``."""
+    lines = []
+    for metric, header, entry in METRICS:
+        board = boards.where(F.col("metric") == metric)
+        lines.append(report.report_lines(board, board.where("rank = 1"), header, entry, extra=["metric"]))
+    return lines[0].unionByName(lines[1]).unionByName(lines[2])
 
 
-def deliver_trending(job: Job, k: int = 10) -> Ledger:
-    """Writes boards and report lines of the windows that the trending job completed since the last call.
+def deliver_trending(job: Job, k: int = 10, delay: str = DELAY) -> Ledger:
+    """Writes boards and report lines of the windows of the trending job that were completed since the last call.
 
+    A window is complete once a post was created ``delay`` after its end.
     The job may be running.  Each window is delivered once; see ``delivery``.
     """
     ledger = Ledger(job.spark, job.path("delivered"))
     last = ledger.last()
-    new = scores.new_windows(job.spark, job.path("scores"), last.upto if last else None)
-    if new:
-        metrics, upto = new
-        boards, lines = trending_boards(metrics, k)
+    since = last.upto if last else None
+    tagged = scores.table_or_none(job.spark, job.path("tagged"))
+    upto = scores.complete_upto(tagged, delay) if tagged is not None else None
+    if upto is not None and (since is None or upto > since):
         step = ledger.new_step()
-        step.write("leaderboards", boards)
-        step.write("report_lines", lines)
+        metrics = step.write("scores", scores.trending_metrics(tagged, 30, 2, since, upto))
+        boards = step.write("leaderboards", trending_boards(metrics, k))
+        step.write("report_lines", trending_lines(boards))
         step.finish(upto)
     return ledger
 
 
-def _trending_run(job: Job, tables_dir: str, k: int, **how) -> DataFrame:
+def _trending_run(job: Job, tables_dir: str, k: int, delay: str = DELAY, **how) -> DataFrame:
     """Runs the job over the feed, restarts it once to close the input, and delivers after each run."""
     for close in (False, True):
         if close:
             job.close_input()
-        trending_job(job, feed_stream(job.spark, tables_dir, max_bytes=BACKLOG_BYTES), **how)
-        ledger = deliver_trending(job, k)
+        trending_job(job, feed_stream(job.spark, tables_dir, max_bytes=BACKLOG_BYTES), delay, **how)
+        ledger = deliver_trending(job, k, delay)
     return ledger.read("leaderboards")
 
 

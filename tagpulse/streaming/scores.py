@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions.keywords import matches
+from tagpulse.functions.tags import tag_array, tag_count
 from tagpulse.operators import extract, ranking, windows
 from tagpulse.streaming.runner import with_clock
 
@@ -66,14 +67,32 @@ def keyword_tag_scores(posts: DataFrame, clock: DataFrame, regex: str | None, si
     return tag_scores(masked, clock, size, size, delay)
 
 
-def trending_metrics(posts: DataFrame, clock: DataFrame, size: int, slide: int, delay: str,
-                     time_col: str = "created_at") -> DataFrame:
-    """(window_end, tag, volume, users, activeness) on a stream, per completed window."""
+def tagged_posts(posts: DataFrame, clock: DataFrame, delay: str, time_col: str = "created_at") -> DataFrame:
+    """(counted_at, screen_name, tags) of every post of a stream, tagless ones and clock rows included.
+
+    Nothing waits in the stream's state: ``trending_metrics`` adds up the
+    windows of the table that this is written to.  Posts that come later than
+    ``delay`` are counted in the progress.
+    """
     timed = with_clock(posts.select(time_col, "screen_name", "text"), clock, time_col, delay)
-    occ = extract.occurrences(timed, [time_col, "screen_name"], with_weight=True)
-    together = may_wait(posts.sparkSession, delay, size)
-    metrics = windows.sliding_author_metrics(occ, size, slide, time_col, together)
-    return with_late_meter(metrics, timed, slide, time_col)
+    tagged = timed.select(F.col(time_col).alias("counted_at"), "screen_name", tag_array("text").alias("tags"))
+    return with_late_meter(tagged, timed, 2, time_col)
+
+
+def complete_upto(tagged: DataFrame, delay: str) -> int | None:
+    """The second up to which the windows of ``tagged_posts`` are complete, ``delay`` before the latest post; None without posts."""
+    return tagged.select(F.unix_seconds(F.max("counted_at") - F.expr(f"INTERVAL '{delay}'"))).first()[0]
+
+
+def trending_metrics(tagged: DataFrame, size: int, slide: int, since: int | None, upto: int) -> DataFrame:
+    """(window_end, tag, volume, users, activeness) of the windows that end after ``since``, up to ``upto``."""
+    due = F.col("window_end") <= upto
+    tagged = tagged.where(F.col("counted_at") < F.timestamp_seconds(F.lit(upto)))
+    if since is not None:
+        due = due & (F.col("window_end") > since)
+        tagged = tagged.where(F.col("counted_at") >= F.timestamp_seconds(F.lit(since - size)))
+    occ = tagged.select("counted_at", "screen_name", tag_count("tags").alias("weight"), F.explode("tags").alias("tag"))
+    return windows.sliding_author_metrics(occ, size, slide, "counted_at").where(due)
 
 
 def stamp_processing_time(posts: DataFrame, col: str = "processed_at") -> DataFrame:

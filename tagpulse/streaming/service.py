@@ -83,7 +83,7 @@ class TrendService:
         posts = extract.flatten_posts(recent, ["received_at"])
         occ = extract.occurrences(posts, ["received_at", "screen_name"], with_weight=True)
         metrics = step.write("scores", windows.sliding_author_metrics(occ, SIZE, SLIDE, "received_at").where(done))
-        boards, lines = jobs.trending_boards(metrics, self.k)
+        boards = step.write("leaderboards", jobs.trending_boards(metrics, self.k))
 
         tracked = keywords.keyword_filter(recent, self.keyword_lists, self.stream)
         tagged = extract.occurrences(tracked, ["received_at"])
@@ -108,7 +108,7 @@ class TrendService:
         together = outputs[0].select(columns).unionByName(outputs[1].select(columns)).unionByName(outputs[2].select(columns))
         step.write("outputs", together.withColumn("file_no", F.lit(files).cast("bigint")))
         heads = best.select("window_end", "total").distinct()
-        lines = lines.unionByName(
+        lines = jobs.trending_lines(boards).unionByName(
             report.report_lines(best, heads, report.PUBLISH_HEADER, None).withColumn("metric", F.lit("topic"))
         ).unionByName(report.rate_lines(rates).withColumn("metric", F.lit("rate")))
         step.write("report_lines", lines.withColumnRenamed("metric", "output"))

@@ -104,6 +104,30 @@ def test_tag_volume_that_waits_for_late_posts_has_no_state_by_pane(spark, tmp_pa
     assert [op["operatorName"] for op in result.progress[0]["stateOperators"]].count("stateStoreSave") == 1
 
 
+def test_trending_windows_do_not_wait_in_the_state(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    job = jobs.Job(spark, "trending", root=str(tmp_path / "job"))
+    assert jobs.deliver_trending(job, delay="1 minute").read("leaderboards") is None
+    found = []
+    # The last post has no tags, but shows that the windows a minute before it are complete.
+    for posts in [_post(1, 0, "#a #b"), _post(2, 1, "#a", "bob")], [_post(3, 50, "#c"), _post(4, 70, "quiet")]:
+        _write(spark, feed, posts)
+        result = jobs.trending_job(job, runner.read_stream(spark, feed, schemas.FEED), delay="1 minute")
+        assert {op["operatorName"] for p in result.progress for op in p["stateOperators"]} == {"dedupe"}
+        boards = jobs.deliver_trending(job, delay="1 minute").read("leaderboards")
+        found.append({(r.metric, r.window_end - E0_FEED, r.tag): (r.rank, r.score, r.total) for r in boards.collect()})
+    assert found[0] == {} and {end for _, end, _ in found[1]} == {2, 4, 6, 8, 10}
+    assert found[1]["users", 2, "#a"] == (1, 2, 2) and found[1]["activeness", 10, "#b"] == (2, 2, 2)
+    job.close_input()
+    jobs.trending_job(job, runner.read_stream(spark, feed, schemas.FEED), delay="1 minute")
+    ledger = jobs.deliver_trending(job, delay="1 minute")
+    boards = ledger.read("leaderboards").where("metric = 'volume'")
+    ends = [r.window_end - E0_FEED for r in boards.where("rank = 1").orderBy("window_end").collect()]
+    assert ends == [*range(2, 32, 2), *range(52, 82, 2)]
+    lines = ledger.read("report_lines").where(f"metric = 'volume' AND window_end = {E0_FEED + 2}").orderBy("line_no").collect()
+    assert [r.line for r in lines] == ["Top Volume Hashtags in past 30 seconds (2 total):", "#a (2 tweets)", "#b (1 tweets)"]
+
+
 def test_small_files_of_a_backlog_share_a_micro_batch(spark, tmp_path, monkeypatch):
     feed = f"{tmp_path}/feed_posts.parquet"
     for i in range(4):
