@@ -131,14 +131,14 @@ def trending_job(job: Job, raw: DataFrame, delay: str = DELAY, processing_time:
     """The tags and author of every post, appended to ``tagged``; ``deliver_trending`` makes boards of them.
 
     With ``processing_time`` posts count at the time of the engine's
-    micro-batch instead of their creation time.
+    micro-batch instead of their creation time, and none is late.
     """
     posts = posts_of(raw)
     if processing_time:
-        df = scores.tagged_posts(scores.stamp_processing_time(posts), job.clock_stream(), delay, "processed_at")
+        df = scores.tagged_posts(scores.stamp_processing_time(posts), job.clock_stream(), time_col="processed_at")
     else:
         df = scores.tagged_posts(posts, job.clock_stream(), delay)
-    return job.start(df, "tagged", metered=True)
+    return job.start(df, "tagged", metered=not processing_time)
 
 
 def keyword_job(job: Job, raw: DataFrame, regex: str | None, delay: str = DELAY) -> runner.RunResult:

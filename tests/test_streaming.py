@@ -128,6 +128,19 @@ def test_trending_windows_do_not_wait_in_the_state(spark, tmp_path):
     assert [r.line for r in lines] == ["Top Volume Hashtags in past 30 seconds (2 total):", "#a (2 tweets)", "#b (1 tweets)"]
 
 
+def test_posts_counted_at_processing_time_need_no_state(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    _write(spark, feed, [_post(1, 0, "#a #b"), _post(2, 9000, "#a", "bob"), _post(3, None, "#a", "bob")])
+    job = jobs.Job(spark, "processing", root=str(tmp_path / "job"))
+    result = jobs.trending_job(job, runner.read_stream(spark, feed, schemas.FEED), processing_time=True)
+    assert result.input_rows == 3 and not any(p["stateOperators"] for p in result.progress)
+    job.close_input()
+    jobs.trending_job(job, runner.read_stream(spark, feed, schemas.FEED), processing_time=True)
+    boards = jobs.deliver_trending(job, delay="0 seconds").read("leaderboards").where("tag = '#a'")
+    # Whenever they were created, all posts of a micro-batch are in the same windows.
+    assert {(r.metric, r.score) for r in boards.collect()} == {("volume", 3), ("users", 2), ("activeness", 4)}
+
+
 def test_small_files_of_a_backlog_share_a_micro_batch(spark, tmp_path, monkeypatch):
     feed = f"{tmp_path}/feed_posts.parquet"
     for i in range(4):
