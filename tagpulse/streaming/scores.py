@@ -8,6 +8,9 @@ so the leaderboard step ranks the windows of that table that it has not
 ranked yet and adds them in a step that counts once complete.  Completed windows
 arrive in window order (the watermark only moves forward), so "not ranked
 yet" is simply "later than the last ranked window".
+
+The trending boards keep no scores in the state of a stream: it writes the tags
+of each post, and windows are added up from these once they are complete.
 """
 
 from __future__ import annotations
